@@ -64,3 +64,7 @@ def feed_partitions(feed: DataFrame) -> DataFrame:
     """Offsets present per log partition (what ``latest`` resolves against)."""
     return feed.groupBy("log_partition").agg(F.min("log_offset").alias("first"),
                                              F.max("log_offset").alias("last"))
+
+
+# Reference SQL (DuckDB): with no start offsets every row is read.
+LOG_REPLAY_FROM_OFFSET_SQL = "SELECT seq, log_partition, log_offset, payload FROM purchase_feed"

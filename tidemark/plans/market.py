@@ -37,3 +37,41 @@ def industry_leaderboard_text(spark: SparkSession, base: str, n: int = market.DE
 
 def industry_share_volume(spark: SparkSession, base: str) -> DataFrame:
     return market.industry_share_volume(share_volume_by_symbol(spark, base))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what the
+# jobs above return; tests compare the Spark results with it.
+TRADES_ONCE_SQL = "(SELECT DISTINCT seq, log_time, symbol, sector, industry, shares, sharePrice, customerId, transactionTimestamp, purchase FROM trades)"
+
+SHARE_VOLUME_ROWS_SQL = f"SELECT seq, symbol, shares, industry FROM {TRADES_ONCE_SQL}"
+
+SHARE_VOLUME_BY_SYMBOL_SQL = f"""
+SELECT symbol, CAST(sum(shares) AS BIGINT) AS shares, first(industry ORDER BY log_time, seq) AS industry
+FROM {TRADES_ONCE_SQL} WHERE symbol IS NOT NULL GROUP BY symbol"""
+
+TRADE_ROLLUP_BY_SYMBOL_SQL = f"""
+SELECT symbol, CAST(sum(shares) AS BIGINT) AS shares,
+       first(sector ORDER BY log_time, seq) AS sector,
+       first(industry ORDER BY log_time, seq) AS industry,
+       first(sharePrice ORDER BY log_time, seq) AS sharePrice,
+       first(customerId ORDER BY log_time, seq) AS customerId,
+       first(transactionTimestamp ORDER BY log_time, seq) AS transactionTimestamp,
+       first(purchase ORDER BY log_time, seq) AS purchase
+FROM {TRADES_ONCE_SQL} WHERE symbol IS NOT NULL GROUP BY symbol"""
+
+TOP_SYMBOLS_BY_INDUSTRY_SQL = f"""
+SELECT industry, CAST(rank AS INTEGER) AS rank, symbol, shares FROM (
+  SELECT industry, symbol, shares,
+         row_number() OVER (PARTITION BY industry ORDER BY shares DESC, symbol ASC) AS rank
+  FROM ({SHARE_VOLUME_BY_SYMBOL_SQL}) WHERE industry IS NOT NULL)
+WHERE rank <= 5"""
+
+INDUSTRY_LEADERBOARD_TEXT_SQL = f"""
+SELECT industry,
+       string_agg(chr(10) || rank || ')' || symbol || ':' || format('{{:,}}', shares) || chr(10), '' ORDER BY rank)
+         AS leaderboard
+FROM ({TOP_SYMBOLS_BY_INDUSTRY_SQL}) GROUP BY industry"""
+
+INDUSTRY_SHARE_VOLUME_SQL = f"""
+SELECT industry, CAST(sum(shares) AS BIGINT) AS shares, count(*) AS symbols
+FROM ({SHARE_VOLUME_BY_SYMBOL_SQL}) WHERE industry IS NOT NULL GROUP BY industry"""

@@ -193,3 +193,117 @@ def time_keyed_log_sink(spark: SparkSession, base: str, out_dir: str | None = No
     target = out_dir or f"{new_run_dir(spark, 'time_keyed_log_sink')}/purchases"
     log.write_log(records, target)
     return log.read_log(spark, target)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) stating what the
+# jobs above return; tests compare the Spark results with it.
+PURCHASES_ONCE_SQL = """(SELECT DISTINCT seq, log_time, firstName, lastName, customerId, creditCardNumber,
+  itemPurchased, department, employeeId, quantity, price, purchaseDate, zipCode, storeId FROM purchases)"""
+
+REWARD_KEY_SQL = "coalesce(lastName, 'null') || ',' || coalesce(firstName, 'null')"
+POINTS_SQL = "CAST(trunc(price * quantity) AS BIGINT)"
+ROUTE_SQL = ("CASE WHEN lower(department) = 'coffee' THEN 'coffee' "
+             "WHEN lower(department) = 'electronics' THEN 'electronics' END")
+
+PURCHASE_DEDUP_SQL = f"SELECT * FROM {PURCHASES_ONCE_SQL}"
+
+MASKED_PURCHASES_SQL = f"""
+SELECT seq, customerId,
+       CASE WHEN len(string_split(regexp_replace(creditCardNumber, '-+$', ''), '-')) < 4 THEN 'xxxx'
+            ELSE 'xxxx-xxxx-xxxx-' || string_split(regexp_replace(creditCardNumber, '-+$', ''), '-')[4] END
+         AS maskedCard,
+       itemPurchased, department, employeeId, quantity, price, purchaseDate
+FROM {PURCHASES_ONCE_SQL} WHERE creditCardNumber IS NOT NULL"""
+
+PURCHASE_PATTERNS_SQL = f"""
+SELECT seq, zipCode, itemPurchased AS item, purchaseDate AS date, price * quantity AS amount
+FROM {PURCHASES_ONCE_SQL}"""
+
+PURCHASE_REWARDS_SQL = f"""
+SELECT seq, {REWARD_KEY_SQL} AS rewardKey, price * quantity AS purchaseTotal,
+       {POINTS_SQL} AS currentRewardPoints, {POINTS_SQL} AS totalRewardPoints,
+       CAST(0 AS INTEGER) AS daysFromLastPurchase
+FROM {PURCHASES_ONCE_SQL}"""
+
+PURCHASES_OVER_PRICE_SQL = f"""
+SELECT seq, customerId, itemPurchased, quantity, price, purchaseDate FROM {PURCHASES_ONCE_SQL} WHERE price > 5.0"""
+
+EMPLOYEE_PURCHASES_SQL = f"""
+SELECT seq, employeeId, storeId, itemPurchased, purchaseDate FROM {PURCHASES_ONCE_SQL}
+WHERE lower(employeeId) = '48971'"""
+
+EMPLOYEE_AUDIT_RECORDS_SQL = f"""
+SELECT seq, purchaseDate, employeeId, itemPurchased FROM {PURCHASES_ONCE_SQL} WHERE lower(employeeId) = '48971'"""
+
+PURCHASES_KEYED_BY_TIME_SQL = f"""
+SELECT seq, epoch_ms(purchaseDate) AS recordKey, unhex(lpad(hex(epoch_ms(purchaseDate)), 16, '0')) AS keyBytes, price
+FROM {PURCHASES_ONCE_SQL} WHERE price > 5.0 AND purchaseDate IS NOT NULL"""
+
+PURCHASES_KEYED_BY_CUSTOMER_SQL = f"""
+SELECT seq, customerId AS recordKey, department, purchaseDate, price FROM {PURCHASES_ONCE_SQL}"""
+
+DEPARTMENT_ROUTES_SQL = f"""
+SELECT seq, {ROUTE_SQL} AS route, department FROM {PURCHASES_ONCE_SQL} WHERE ({ROUTE_SQL}) IS NOT NULL"""
+
+MASKED_FANOUT_SQL = f"""
+SELECT seq, {ROUTE_SQL} AS output FROM {PURCHASES_ONCE_SQL}
+  WHERE creditCardNumber IS NOT NULL AND ({ROUTE_SQL}) IS NOT NULL
+UNION ALL SELECT seq, 'patterns' FROM {PURCHASES_ONCE_SQL} WHERE creditCardNumber IS NOT NULL
+UNION ALL SELECT seq, 'rewards' FROM {PURCHASES_ONCE_SQL} WHERE creditCardNumber IS NOT NULL
+UNION ALL SELECT seq, 'purchases' FROM {PURCHASES_ONCE_SQL}
+  WHERE creditCardNumber IS NOT NULL AND price > 5.0 AND purchaseDate IS NOT NULL
+UNION ALL SELECT seq, 'audit' FROM {PURCHASES_ONCE_SQL}
+  WHERE creditCardNumber IS NOT NULL AND lower(employeeId) = '48971'"""
+
+PAIRS_SQL = f"""
+SELECT c.seq AS coffeeSeq, e.seq AS electronicsSeq, c.customerId AS customerId,
+       c.purchaseDate AS coffeeTime, e.purchaseDate AS electronicsTime,
+       c.itemPurchased AS coffeeItem, e.itemPurchased AS electronicsItem,
+       c.price AS coffeePrice, e.price AS electronicsPrice
+FROM (SELECT * FROM {PURCHASES_ONCE_SQL} WHERE ({ROUTE_SQL}) = 'coffee') c
+JOIN (SELECT * FROM {PURCHASES_ONCE_SQL} WHERE ({ROUTE_SQL}) = 'electronics') e
+  ON c.customerId = e.customerId
+ AND abs(epoch_us(c.purchaseDate) - epoch_us(e.purchaseDate)) <= 1200000000"""
+
+COFFEE_ELECTRONICS_PAIRS_SQL = f"""
+SELECT coffeeSeq, electronicsSeq, customerId, coffeeTime, electronicsTime FROM ({PAIRS_SQL})"""
+
+CORRELATED_PURCHASES_SQL = f"""
+SELECT coffeeSeq, electronicsSeq, customerId,
+       list_filter([coffeeItem, electronicsItem], lambda x: x IS NOT NULL) AS itemsPurchased,
+       coalesce(coffeePrice, 0.0) + coalesce(electronicsPrice, 0.0) AS totalAmount,
+       coffeeTime AS firstPurchaseTime, electronicsTime AS secondPurchaseTime
+FROM ({PAIRS_SQL})"""
+
+CUSTOMER_PAIR_COUNTS_SQL = f"""
+SELECT customerId, count(*) AS pairs, count(DISTINCT electronicsSeq) AS electronicsPurchases,
+       sum(totalAmount) AS totalAmount
+FROM ({CORRELATED_PURCHASES_SQL}) GROUP BY customerId"""
+
+RUNNING_REWARD_POINTS_SQL = f"""
+SELECT seq, {REWARD_KEY_SQL} AS rewardKey, {POINTS_SQL} AS currentRewardPoints,
+       CAST(sum({POINTS_SQL}) OVER (PARTITION BY {REWARD_KEY_SQL} ORDER BY log_time, seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS totalRewardPoints
+FROM {PURCHASES_ONCE_SQL}"""
+
+REWARD_POINTS_BY_NAME_SQL = f"""
+SELECT {REWARD_KEY_SQL} AS rewardKey, count(*) AS purchases, sum(price * quantity) AS spent,
+       CAST(sum({POINTS_SQL}) AS BIGINT) AS points
+FROM {PURCHASES_ONCE_SQL} GROUP BY 1"""
+
+PATTERN_AMOUNT_BY_ZIP_ITEM_SQL = f"""
+SELECT zipCode, item, count(*) AS purchases, sum(amount) AS amount
+FROM ({PURCHASE_PATTERNS_SQL}) GROUP BY zipCode, item"""
+
+NAMESAKE_REWARD_KEYS_SQL = f"""
+SELECT {REWARD_KEY_SQL} AS rewardKey, count(DISTINCT customerId) AS customers, count(*) AS purchases
+FROM {PURCHASES_ONCE_SQL} GROUP BY 1 HAVING count(DISTINCT customerId) >= 2"""
+
+EVENT_TIME_PURCHASES_SQL = f"""
+SELECT seq, purchaseDate AS eventTime FROM {PURCHASES_ONCE_SQL} WHERE purchaseDate IS NOT NULL"""
+
+ROUTE_METRICS_TAP_SQL = f"""
+SELECT 'coffee' AS metric, count(*) FILTER (WHERE ({ROUTE_SQL}) = 'coffee') AS value FROM {PURCHASES_ONCE_SQL}
+UNION ALL SELECT 'electronics', count(*) FILTER (WHERE ({ROUTE_SQL}) = 'electronics') FROM {PURCHASES_ONCE_SQL}
+UNION ALL SELECT 'purchases', count(*) FILTER (WHERE price > 5.0) FROM {PURCHASES_ONCE_SQL}"""

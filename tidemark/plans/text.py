@@ -25,3 +25,8 @@ def labelled_text_lines(spark: SparkSession, base: str, label: str = DEFAULT_LAB
     target = out_dir or f"{new_run_dir(spark, 'labelled_text_lines')}/lines"
     log.write_text_lines(lines, target)
     return lines
+
+
+# Reference SQL (DuckDB) for the rendered lines with the default label.
+LABELLED_TEXT_LINES_SQL = """
+SELECT seq, '[texts]: ' || coalesce(msg_key, 'null') || ', ' || coalesce(msg_text, 'null') AS line FROM texts"""

@@ -11,3 +11,12 @@ from tidemark.tables import read_table
 def ticker_latest_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """The tick log read as a table: latest price per key, deleted keys absent."""
     return tick_ops.latest_ticks(read_table(spark, base, "ticks"))
+
+
+# Reference SQL (DuckDB): the last row per key in arrival order, tombstones dropped.
+TICKER_LATEST_BY_SYMBOL_SQL = """
+SELECT ticker_key, tick.price AS price, tick.symbol AS symbol, seq FROM (
+  SELECT ticker_key, tick, seq,
+         row_number() OVER (PARTITION BY ticker_key ORDER BY log_time DESC, seq DESC) AS rn
+  FROM ticks WHERE ticker_key IS NOT NULL)
+WHERE rn = 1 AND tick IS NOT NULL"""
