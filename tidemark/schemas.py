@@ -71,3 +71,23 @@ TABLE_SCHEMAS = {
     "purchase_feed": FEED_TABLE,
     "trade_feed": FEED_TABLE,
 }
+
+# Outputs of the streaming jobs.
+SHARE_VOLUME = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("shares", T.LongType()),
+    T.StructField("industry", T.StringType()),
+])
+LATEST_TICK = T.StructType([
+    T.StructField("ticker_key", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("seq", T.LongType()),
+])
+REWARD_ROW = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("rewardKey", T.StringType()),
+    T.StructField("currentRewardPoints", T.LongType()),
+    T.StructField("totalRewardPoints", T.LongType()),
+])
+REWARD_STATE = T.StructType([T.StructField("total", T.LongType())])

@@ -1,0 +1,68 @@
+"""A keyed table maintained from a stream, one Parquet snapshot per micro-batch.
+
+Applying micro-batch ``b`` reads the newest snapshot older than ``b``,
+replaces the changed keys (or deletes them) and writes ``version=b`` in
+overwrite mode. Re-running ``b`` after a failure reads the same older
+snapshot and rewrites the same result, so the table ends as if every batch
+was applied once. Readers take the newest version. Snapshots are written
+whole; the keyed tables kept this way (per symbol, per ticker key) are small
+next to the logs that feed them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self._versions: set[int] | None = None
+
+    def versions(self) -> set[int]:
+        """Versions written so far; listed once, then tracked as batches are applied."""
+        if self._versions is None:
+            try:
+                found = self.spark.read.parquet(self.root).select("version").distinct().collect()
+                self._versions = {int(r[0]) for r in found}
+            except AnalysisException:
+                self._versions = set()
+        return self._versions
+
+    def latest(self, before: int | None = None) -> int | None:
+        older = [v for v in self.versions() if before is None or v < before]
+        return max(older) if older else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        v = self.latest() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/version={v}")
+
+    def apply(self, batch_id: int, upserts: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
+        """Write version ``batch_id``: the previous snapshot with ``upserts`` replacing
+        rows of the same key and ``deleted_keys`` removed. Returns the new snapshot."""
+        previous = self.read(self.latest(before=batch_id))
+        touched = upserts.select(*self.keys)
+        if deleted_keys is not None:
+            touched = touched.unionByName(deleted_keys.select(*self.keys))
+        cols = [f.name for f in self.schema.fields]
+        merged = (previous.join(touched, self.keys, "left_anti").select(*cols)
+                  .unionByName(upserts.select(*cols)))
+        merged.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
+        self.versions().add(batch_id)
+        return self.read(batch_id)
+
+
+def last_emitted(changes: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
+    """Per key, the row of the latest micro-batch that emitted it."""
+    others = [c for c in changes.columns if c not in keys and c != order]
+    last = F.max_by(F.struct(*others), F.col(order)).alias("_last")
+    return changes.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others])
