@@ -76,7 +76,7 @@ def share_volume_upsert(spark: SparkSession, base: str, segments: int = DEFAULT_
     run = Run(spark, "share_volume_upsert")
     replay = run.replay(base, "trades", segments)
     replay.run(lambda: market.start_share_volume_upsert(
-        replay.read_stream(), run.path("volume"), run.checkpoint(), AVAILABLE_NOW))
+        replay.read_stream(), run.path("volume"), run.path("changes"), run.checkpoint(), AVAILABLE_NOW))
     return VersionedTable(spark, run.path("volume"), ["symbol"], market.VOLUME_SCHEMA).read()
 
 
@@ -224,7 +224,7 @@ def purchase_audit_job(spark: SparkSession, base: str, segments: int = DEFAULT_S
 def _reward_points(spark: SparkSession, base: str, job: str, segments: int) -> DataFrame:
     run = Run(spark, job)
     replay = run.replay(base, "purchases", segments)
-    replay.run(lambda: retail.start_reward_points(replay.read_stream(), run.path("rewards"),
+    replay.run(lambda: retail.start_reward_points(replay.read_stream(), run.path("rewards"), run.path("state"),
                                                   run.checkpoint(), AVAILABLE_NOW))
     return _read(spark, run.path("rewards")).select("seq", "rewardKey", "currentRewardPoints", "totalRewardPoints")
 
@@ -296,7 +296,8 @@ def retail_rewards_job(spark: SparkSession, base: str, segments: int = DEFAULT_S
     run = Run(spark, "retail_rewards_job")
     replay = run.replay(base, "purchase_feed", segments)
     replay.run(lambda: retail.start_retail_rewards(_decoded(spark, replay.read_stream(), PURCHASE),
-                                                   run.path("out"), run.checkpoint(), AVAILABLE_NOW))
+                                                   run.path("out"), run.path("state"), run.checkpoint(),
+                                                   AVAILABLE_NOW))
     return _read(spark, run.path("out/rewards")).select(
         "seq", "rewardKey", "purchaseTotal", "currentRewardPoints", "totalRewardPoints", "daysFromLastPurchase")
 

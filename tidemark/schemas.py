@@ -90,4 +90,4 @@ REWARD_ROW = T.StructType([
     T.StructField("currentRewardPoints", T.LongType()),
     T.StructField("totalRewardPoints", T.LongType()),
 ])
-REWARD_STATE = T.StructType([T.StructField("total", T.LongType())])
+REWARD_TOTAL = T.StructType([T.StructField("rewardKey", T.StringType()), T.StructField("total", T.LongType())])

@@ -42,13 +42,15 @@ def start_share_volume_changes(trades: DataFrame, changes_dir: str, checkpoint:
     return start_writer(writer, checkpoint, trigger, "share_volume_changes")
 
 
-def start_share_volume_upsert(trades: DataFrame, table_dir: str, checkpoint: str,
+def start_share_volume_upsert(trades: DataFrame, table_dir: str, changes_dir: str, checkpoint: str,
                               trigger: dict | None = DEFAULT_FLUSH, dedup: bool = True) -> StreamingQuery:
     """Merge each micro-batch's changed totals into a stored per-symbol volume table."""
     table = VersionedTable(trades.sparkSession, table_dir, ["symbol"], VOLUME_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, batch.select("symbol", "shares", "industry"))
+        changed = landed_changes(batch, changes_dir, batch_id)
+        if not changed.isEmpty():
+            table.apply(batch_id, changed)
 
     writer = share_volume_updates(trades, dedup).writeStream.outputMode("update").foreachBatch(upsert)
     return start_writer(writer, checkpoint, trigger, "share_volume_upsert")
@@ -92,7 +94,8 @@ def start_top_symbols(trades: DataFrame, rankings_dir: str, table_dir: str, chan
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = landed_changes(batch, changes_dir, batch_id)
-        write_batch(rerank_changed(table, batch_id, changed, n), rankings_dir, batch_id)
+        if not changed.isEmpty():
+            write_batch(rerank_changed(table, batch_id, changed, n), rankings_dir, batch_id)
 
     writer = share_volume_updates(trades, dedup).writeStream.outputMode("update").foreachBatch(publish)
     return start_writer(writer, checkpoint, trigger, "top_symbols")
@@ -112,6 +115,8 @@ def start_leaderboard(trades: DataFrame, published_dir: str, lines_dir: str, tab
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = landed_changes(batch, changes_dir, batch_id)
+        if changed.isEmpty():
+            return
         texts = market.leaderboard_text(rerank_changed(table, batch_id, changed, n)).persist()
         try:
             write_batch(texts, published_dir, batch_id)

@@ -3,20 +3,17 @@ coffee/electronics join and the fan-out jobs over the raw purchase log."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from tidemark.functions import epoch_millis, labelled_line, long_key_bytes, reward_key, reward_points
 from tidemark.operators import joins, retail
-from tidemark.schemas import PURCHASE, PURCHASE_COLUMNS, REWARD_ROW, REWARD_STATE
+from tidemark.schemas import PURCHASE_COLUMNS, REWARD_ROW, REWARD_TOTAL
 from tidemark.sources import log
 from tidemark.sources.codec import STATUS_BAD, STATUS_RECORD, encode_json
-from tidemark.streaming.common import once_per_seq, start_writer, write_batch
+from tidemark.operators.rewards import running_total_by_key
+from tidemark.sources.snapshots import VersionedTable
+from tidemark.streaming.common import batch_path, once_per_seq, start_writer, write_batch
 
 REWARD_SCHEMA = REWARD_ROW
 DEFAULT_LATENESS_MINUTES = 40
@@ -39,39 +36,62 @@ def start_audit(purchases: DataFrame, audit_dir: str, checkpoint: str,
     return start_writer(writer, checkpoint, trigger, "purchase_audit")
 
 
-def _running_points(extra: list[str]):
-    """State function: the stored total per reward key plus this batch's points in arrival order."""
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["log_time", "seq"], kind="stable")
-        start = state.get[0] if state.exists else 0
-        totals = rows["currentRewardPoints"].cumsum() + start
-        state.update((int(totals.iloc[-1]),))
-        yield rows.assign(totalRewardPoints=totals)[["seq", "rewardKey", "currentRewardPoints",
-                                                     "totalRewardPoints", *extra]]
-    return step
+def _reward_rows(purchases: DataFrame, extra: list[str]) -> DataFrame:
+    return purchases.select("seq", "log_time", reward_key().alias("rewardKey"),
+                            reward_points().alias("currentRewardPoints"), *extra)
 
 
-def reward_points_stream(purchases: DataFrame, dedup: bool = True, extra: list[str] | None = None,
-                         extra_schema: StructType | None = None) -> DataFrame:
-    """One reward row per purchase with the running total of its reward key.
+def apply_reward_batch(rows: DataFrame, totals: VersionedTable, batch_id: int) -> DataFrame:
+    """Reward rows of one micro-batch with running totals that continue the stored ones (cached;
+    the caller unpersists them after writing).
 
-    The total per key is kept in Spark's state store and survives restarts;
-    it never expires. Within a micro-batch a key's rows are ordered by arrival
-    (log time, then seq); micro-batches must follow arrival order.
+    ``rows`` hold seq, log_time, rewardKey and currentRewardPoints (plus any
+    carried columns). Running sums inside the batch use the chunked window of
+    :func:`~tidemark.operators.rewards.running_total_by_key`, so a popular
+    name is spread over many tasks; each key's stored total from earlier
+    batches is added, and the new totals are written as version ``batch_id``
+    of ``totals``. Re-running a batch reads the same older version, so the
+    result is the same.
+    """
+    before = totals.read(totals.latest(before=batch_id)).withColumnRenamed("total", "_before")
+    running = running_total_by_key(rows, "rewardKey", "currentRewardPoints", ("log_time", "seq"), "log_time",
+                                   out="_running")
+    out = (running.join(before, "rewardKey", "left")
+           .withColumn("totalRewardPoints", F.col("_running") + F.coalesce(F.col("_before"), F.lit(0)))
+           .drop("_running", "_before")
+           .persist())
+    # A key's new total is the running total of its last row in arrival order.
+    new_totals = out.groupBy("rewardKey").agg(
+        F.max_by("totalRewardPoints", F.struct("log_time", "seq")).alias("total"))
+    totals.apply(batch_id, new_totals)
+    return out
+
+
+def _landed(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch to its own folder and read it back, cutting its lineage."""
+    write_batch(batch, path, batch_id)
+    return batch.sparkSession.read.parquet(batch_path(path, batch_id))
+
+
+def start_reward_points(purchases: DataFrame, out_dir: str, work_dir: str, checkpoint: str,
+                        trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
+    """One reward row per purchase with its reward key's running total, appended per micro-batch.
+
+    Totals per key are kept from batch to batch in a versioned table below
+    ``work_dir`` and never expire; micro-batches must follow arrival order.
     """
-    extra = extra or []
-    rows = once_per_seq(purchases) if dedup else purchases
-    keyed = rows.select("seq", "log_time", reward_key().alias("rewardKey"),
-                        reward_points().alias("currentRewardPoints"), *extra)
-    schema = REWARD_SCHEMA if not extra else StructType(REWARD_SCHEMA.fields + list(extra_schema.fields))
-    return keyed.groupBy("rewardKey").applyInPandasWithState(
-        _running_points(extra), schema, REWARD_STATE, "append", GroupStateTimeout.NoTimeout)
+    rows = _reward_rows(once_per_seq(purchases) if dedup else purchases, [])
+    totals = VersionedTable(purchases.sparkSession, f"{work_dir}/totals", ["rewardKey"], REWARD_TOTAL)
 
+    def step(batch: DataFrame, batch_id: int) -> None:
+        landed = _landed(batch, f"{work_dir}/batches", batch_id)
+        if landed.isEmpty():
+            return
+        out = apply_reward_batch(landed, totals, batch_id)
+        write_batch(out.select(*REWARD_SCHEMA.fieldNames()), out_dir, batch_id)
+        out.unpersist()
 
-def start_reward_points(purchases: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    writer = (reward_points_stream(purchases).writeStream.format("parquet")
-              .option("path", out_dir).outputMode("append"))
-    return start_writer(writer, checkpoint, trigger, "reward_points")
+    return start_writer(rows.writeStream.foreachBatch(step), checkpoint, trigger, "reward_points")
 
 
 def pairs_stream(purchases: DataFrame, window_minutes: int = joins.DEFAULT_WINDOW_MINUTES,
@@ -171,36 +191,32 @@ def start_retail_fanout(decoded: DataFrame, out_dir: str, checkpoint: str, trigg
     return start_writer(writer, checkpoint, trigger, "retail_fanout")
 
 
-def start_retail_rewards(decoded: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_retail_rewards(decoded: DataFrame, out_dir: str, work_dir: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Masked purchases, their patterns and running reward points per customer name.
 
-    Records without a card are left out. The reward state function carries
-    the masked purchase along, so one stateful pass feeds all three outputs.
+    Records without a card are left out. Every decoded record counts, re-sent
+    ones too; totals continue across micro-batches and restarts.
     """
     records = decoded.where((F.col("status") == STATUS_RECORD) & F.col("creditCardNumber").isNotNull())
-    masked = retail.mask_purchases(records)
-    carried = [c for c in PURCHASE_COLUMNS if c not in ("firstName", "lastName")] + ["firstName", "lastName"]
-    carried_schema = StructType([PURCHASE[c] for c in carried])
-    rewards = reward_points_stream(masked, dedup=False, extra=carried, extra_schema=carried_schema)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(_json_sink(batch, "purchases", PURCHASE_COLUMNS, ("purchaseDate",)),
-                        f"{out_dir}/purchases", batch_id)
-            write_batch(_json_sink(retail.purchase_patterns(batch), "patterns",
-                                   ["zipCode", "item", "date", "amount"], ("date",)), f"{out_dir}/patterns", batch_id)
-            reward_rows = batch.select("seq", "rewardKey", F.col("price") * F.col("quantity").cast("double"),
-                                       "currentRewardPoints", "totalRewardPoints",
-                                       F.lit(0).alias("daysFromLastPurchase")).toDF(
-                "seq", "rewardKey", "purchaseTotal", "currentRewardPoints", "totalRewardPoints",
-                "daysFromLastPurchase")
-            write_batch(reward_rows, f"{out_dir}/rewards", batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = rewards.writeStream.outputMode("append").foreachBatch(write)
-    return start_writer(writer, checkpoint, trigger, "retail_rewards")
+    masked = retail.mask_purchases(records).select("seq", "log_time", *PURCHASE_COLUMNS)
+    totals = VersionedTable(decoded.sparkSession, f"{work_dir}/totals", ["rewardKey"], REWARD_TOTAL)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        landed = _landed(batch, f"{work_dir}/batches", batch_id)
+        if landed.isEmpty():
+            return
+        write_batch(_json_sink(landed, "purchases", PURCHASE_COLUMNS, ("purchaseDate",)),
+                    f"{out_dir}/purchases", batch_id)
+        write_batch(_json_sink(retail.purchase_patterns(landed), "patterns",
+                               ["zipCode", "item", "date", "amount"], ("date",)), f"{out_dir}/patterns", batch_id)
+        rewards = apply_reward_batch(_reward_rows(landed, ["price", "quantity"]), totals, batch_id)
+        write_batch(rewards.select("seq", "rewardKey", (F.col("price") * F.col("quantity").cast("double"))
+                                   .alias("purchaseTotal"), "currentRewardPoints", "totalRewardPoints",
+                                   F.lit(0).alias("daysFromLastPurchase")), f"{out_dir}/rewards", batch_id)
+        rewards.unpersist()
+
+    return start_writer(masked.writeStream.foreachBatch(step), checkpoint, trigger, "retail_rewards")
 
 
 def start_retail_join(decoded: DataFrame, out_dir: str, checkpoints: tuple[str, str],

@@ -60,8 +60,9 @@ def start_latest_upsert(ticks: DataFrame, table_dir: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = changelog_rows(batch).persist()
         try:
-            table.apply(batch_id, rows.where(~F.col("deleted")).select(*LATEST_SCHEMA.fieldNames()),
-                        deleted_keys=rows.where(F.col("deleted")).select("ticker_key"))
+            if not rows.isEmpty():
+                table.apply(batch_id, rows.where(~F.col("deleted")).select(*LATEST_SCHEMA.fieldNames()),
+                            deleted_keys=rows.where(F.col("deleted")).select("ticker_key"))
         finally:
             rows.unpersist()
 
