@@ -10,4 +10,8 @@ def equals_ignore_case(value: Column | str, target: str) -> Column:
     route rows without dropping them by accident.
     """
     value = F.col(value) if isinstance(value, str) else value
+    if target.lower() == target.upper():
+        # Nothing to fold (an id made of digits): plain equality, which Parquet
+        # can use to skip row groups.
+        return F.coalesce(value == F.lit(target), F.lit(False))
     return F.coalesce(F.lower(value) == F.lit(target.lower()), F.lit(False))

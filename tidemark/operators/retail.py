@@ -44,8 +44,11 @@ def purchase_rewards(df: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame
 
 
 def price_above(threshold: float = DEFAULT_PRICE_THRESHOLD) -> Column:
-    """Unit price strictly above ``threshold`` (quantity does not count)."""
-    return F.coalesce(F.col("price") > F.lit(float(threshold)), F.lit(False))
+    """Unit price strictly above ``threshold`` (quantity does not count).
+
+    A plain comparison, so the filter reaches the Parquet scan.
+    """
+    return F.col("price") > F.lit(float(threshold))
 
 
 def purchases_over_price(df: DataFrame, threshold: float = DEFAULT_PRICE_THRESHOLD) -> DataFrame:

@@ -23,7 +23,10 @@ def running_total_by_key(df: DataFrame, key: str, value: str, order: tuple[str,
     unique per row). ``time_col`` must not be null.
     """
     chunk_micros = int(chunk_seconds) * 1_000_000
-    chunked = df.withColumn("_chunk", F.floor(F.unix_micros(F.col(time_col)) / F.lit(chunk_micros)))
+    # Never null (coalesce), so the self-join below infers no extra filter and
+    # both of its branches share one shuffle.
+    chunk = F.floor(F.unix_micros(F.col(time_col)) / F.lit(chunk_micros))
+    chunked = df.withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
     # Co-locate each (key, chunk) once; the window and the chunk totals reuse it.
     chunked = chunked.repartition(key, "_chunk")
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
