@@ -21,8 +21,8 @@ from tidemark.sources.snapshots import VersionedTable, last_emitted
 from tidemark.streaming import ingest, market, retail, text, ticks
 from tidemark.tables import read_table
 
-DEFAULT_SEGMENTS = 3
-RESTART_SEGMENTS = 4
+DEFAULT_SEGMENTS = 2
+RESTART_SEGMENTS = 3
 POSITION = ("seq", "log_partition", "log_offset", "log_time")
 
 

@@ -8,6 +8,7 @@ without changing its plan.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -55,3 +56,43 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def write_text_lines(lines: DataFrame, path: str, line_col: str = "line", mode: str = "overwrite") -> None:
     """Write one text line per row for people to read; line breaks inside a value stay as they are."""
     lines.select(F.col(line_col).alias("value")).write.mode(mode).text(path)
+
+
+def kafka_starting_offsets(topic: str, starts: Mapping[int, int | str] | None) -> str:
+    """``startingOffsets`` option for a Kafka source: ``earliest``, ``latest`` or per-partition offsets.
+
+    Per-partition values use the connector's JSON form, where -2 means
+    earliest and -1 latest; partitions not named start from the earliest.
+    """
+    if not starts:
+        return EARLIEST
+    if isinstance(starts, str):
+        return starts
+    codes = {EARLIEST: -2, LATEST: -1}
+    per_partition = {str(int(p)): codes.get(o, o) if isinstance(o, str) else int(o) for p, o in starts.items()}
+    return json.dumps({topic: per_partition})
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
+               starts: Mapping[int, int | str] | str | None = None, streaming: bool = True) -> DataFrame:
+    """A Kafka topic as a (streaming) DataFrame with the feed's column names:
+    ``log_partition``, ``log_offset``, ``log_time``, ``msg_key`` and ``payload``.
+
+    The feed jobs also expect a record number ``seq``; add one the producer
+    writes (for example a header or payload field) before using them. Needs
+    the Spark Kafka connector on the classpath.
+    """
+    reader = spark.readStream if streaming else spark.read
+    df = (reader.format("kafka")
+          .option("kafka.bootstrap.servers", bootstrap_servers)
+          .option("subscribe", topic)
+          .option("startingOffsets", kafka_starting_offsets(topic, starts))
+          .load())
+    return df.select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
+                     F.col("timestamp").alias("log_time"), F.col("key").alias("msg_key"),
+                     F.col("value").alias("payload"))
+
+
+def to_kafka_envelope(records: DataFrame) -> DataFrame:
+    """Log envelope rows as the Kafka sink takes them (``topic``, ``key``, ``value``)."""
+    return records.select("topic", F.col("recordKey").alias("key"), F.col("recordValue").alias("value"))
