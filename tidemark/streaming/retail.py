@@ -105,14 +105,19 @@ def pairs_stream(purchases: DataFrame, window_minutes: int = joins.DEFAULT_WINDO
     """
     events = purchases.where(F.col("purchaseDate").isNotNull()).withWatermark(
         "purchaseDate", f"{int(lateness_minutes)} minutes")
-    if dedup:
-        events = events.dropDuplicatesWithinWatermark(["seq"])
     routed = events.withColumn("route", retail.route_of())
-    coffee = routed.where(F.col("route") == "coffee").select(
+
+    def side(name: str) -> DataFrame:
+        # Each side of the join drops its own repeats after the route filter
+        # (copies share a department), so its state holds only that route.
+        rows = routed.where(F.col("route") == name)
+        return rows.dropDuplicatesWithinWatermark(["seq"]) if dedup else rows
+
+    coffee = side("coffee").select(
         F.col("seq").alias("coffeeSeq"), F.col("customerId").alias("coffeeCustomer"),
         F.col("purchaseDate").alias("coffeeTime"), F.col("itemPurchased").alias("coffee_itemPurchased"),
         F.col("price").alias("coffee_price"))
-    electronics = routed.where(F.col("route") == "electronics").select(
+    electronics = side("electronics").select(
         F.col("seq").alias("electronicsSeq"), F.col("customerId").alias("electronicsCustomer"),
         F.col("purchaseDate").alias("electronicsTime"), F.col("itemPurchased").alias("electronics_itemPurchased"),
         F.col("price").alias("electronics_price"))
