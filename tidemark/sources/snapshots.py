@@ -11,6 +11,7 @@ next to the logs that feed them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
+_VERSION_DIR = re.compile(r"/version=(\d+)/")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType):
         self.spark = spark
@@ -27,11 +31,12 @@ class VersionedTable:
         self._versions: set[int] | None = None
 
     def versions(self) -> set[int]:
-        """Versions written so far; listed once, then tracked as batches are applied."""
+        """Versions written so far: listed from the folder names once (no data is
+        read), then tracked in memory as batches are applied."""
         if self._versions is None:
             try:
-                found = self.spark.read.parquet(self.root).select("version").distinct().collect()
-                self._versions = {int(r[0]) for r in found}
+                files = self.spark.read.parquet(self.root).inputFiles()
+                self._versions = {int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))}
             except AnalysisException:
                 self._versions = set()
         return self._versions
