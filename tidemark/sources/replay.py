@@ -54,13 +54,15 @@ class OrderedReplay:
         return self._cuts
 
     def segment(self, k: int) -> DataFrame:
+        """Rows of segment ``k``; the bounds compare the time column with constants,
+        so the filter reaches the Parquet scan and skips row groups by their statistics."""
         cuts = self.cuts()
-        t = self._micros()
+        t = F.col(self.time_col)
         cond = F.lit(True)
         if k > 0:
-            cond = cond & (t >= F.lit(cuts[k - 1]))
+            cond = cond & (t >= F.timestamp_micros(F.lit(cuts[k - 1])))
         if k < len(cuts):
-            cond = cond & (t < F.lit(cuts[k]))
+            cond = cond & (t < F.timestamp_micros(F.lit(cuts[k])))
         return self.table.where(cond)
 
     def segment_count(self) -> int:
