@@ -94,6 +94,9 @@ def test_decode_examples(spark):
     assert got[4].status == "record" and got[4].quantity == 3
     assert got[5].status == "null" and got[6].status == "null"
     assert [got[i].status for i in (7, 8, 9, 10, 12)] == ["bad"] * 5
+    assert [got[i].reason for i in (7, 8, 9, 10, 12)] == ["malformed_json", "unreadable_number", "unreadable_date",
+                                                          "malformed_json", "malformed_json"]
+    assert got[1].reason is None and got[5].reason is None
     assert got[11].itemPurchased == "Tom & Jerry"
 
 
@@ -118,6 +121,12 @@ def test_decode_matches_python_decoder(spark, data_dir, folder, table, record):
                     assert got[n] == fields[n], (row.seq, n, got[n], fields[n])
 
 
+def test_quarantine_reasons_count_every_bad_row(spark, sf001):
+    reasons = {(r.feed, r.reason): r.records for r in feeds.feed_quarantine_reasons(spark, sf001).collect()}
+    for feed, quarantine in (("purchase_feed", feeds.purchase_feed_quarantine), ("trade_feed", feeds.trade_feed_quarantine)):
+        assert sum(n for (f, _), n in reasons.items() if f == feed) == quarantine(spark, sf001).count()
+
+
 def test_quarantine_and_ingest_partition_the_non_null_rows(spark, sf001):
     bad = {r.seq for r in feeds.purchase_feed_quarantine(spark, sf001).collect()}
     decoded = feeds.purchase_json_decode(spark, sf001)

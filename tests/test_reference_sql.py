@@ -14,6 +14,7 @@ CASES = [
     (market.top_symbols_by_industry, market.TOP_SYMBOLS_BY_INDUSTRY_SQL),
     (market.industry_leaderboard_text, market.INDUSTRY_LEADERBOARD_TEXT_SQL),
     (market.industry_share_volume, market.INDUSTRY_SHARE_VOLUME_SQL),
+    (market.symbol_industry_conflicts, market.SYMBOL_INDUSTRY_CONFLICTS_SQL),
     (feeds.log_replay_from_offset, feeds.LOG_REPLAY_FROM_OFFSET_SQL),
     (ticks.ticker_latest_by_symbol, ticks.TICKER_LATEST_BY_SYMBOL_SQL),
     (text.labelled_text_lines, text.LABELLED_TEXT_LINES_SQL),

@@ -71,6 +71,21 @@ def leaderboard_text(rankings: DataFrame) -> DataFrame:
                     .alias("leaderboard")))
 
 
+def symbol_industry_conflicts(trades: DataFrame) -> DataFrame:
+    """Symbols traded under more than one non-null industry.
+
+    Volume is attributed to the industry of a symbol's first trade, so these
+    are the symbols whose later trades name another industry. Distinct
+    industries are reduced per (symbol, industry) first, so a busy symbol
+    never sends all its trades to one task.
+    """
+    per_industry = (trades.where(F.col("symbol").isNotNull() & F.col("industry").isNotNull())
+                    .groupBy("symbol", "industry").agg(F.count(F.lit(1)).alias("trades")))
+    return (per_industry.groupBy("symbol")
+            .agg(F.sort_array(F.collect_list("industry")).alias("industries"), F.sum("trades").alias("trades"))
+            .where(F.size("industries") > 1))
+
+
 def industry_share_volume(volumes: DataFrame) -> DataFrame:
     """Shares and symbol count per industry, each symbol in its first trade's industry."""
     return (volumes.where(F.col("industry").isNotNull())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.schemas import PURCHASE, PURCHASE_COLUMNS, TRADE, TRADE_COLUMNS
 from tidemark.session import session_time_zone
@@ -54,6 +54,16 @@ def decoded_trades(spark: SparkSession, feed: DataFrame) -> DataFrame:
     return good.select(*FEED_POSITION, *TRADE_COLUMNS)
 
 
+def feed_quarantine_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Bad payloads of both raw logs counted by reason, to see what producers get wrong."""
+    counts = []
+    for table, record in (("purchase_feed", PURCHASE), ("trade_feed", TRADE)):
+        _, bad = split_decoded(decode_feed(spark, read_table(spark, base, table), record))
+        counts.append(bad.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+                      .select(F.lit(table).alias("feed"), "reason", "records"))
+    return counts[0].unionByName(counts[1])
+
+
 def log_replay_from_offset(spark: SparkSession, base: str,
                            starts: Mapping[int, int | str] | None = None) -> DataFrame:
     """Purchase log rows from chosen start offsets per partition (all from the start by default)."""

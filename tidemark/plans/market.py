@@ -35,6 +35,11 @@ def industry_leaderboard_text(spark: SparkSession, base: str, n: int = market.DE
     return market.leaderboard_text(top_symbols_by_industry(spark, base, n))
 
 
+def symbol_industry_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Symbols whose trades name more than one industry, with how many trades they have."""
+    return market.symbol_industry_conflicts(trades(spark, base, "symbol", "industry"))
+
+
 def industry_share_volume(spark: SparkSession, base: str) -> DataFrame:
     return market.industry_share_volume(share_volume_by_symbol(spark, base))
 
@@ -72,6 +77,11 @@ SELECT industry,
          AS leaderboard
 FROM ({TOP_SYMBOLS_BY_INDUSTRY_SQL}) GROUP BY industry"""
 
+SYMBOL_INDUSTRY_CONFLICTS_SQL = f"""
+SELECT symbol, list_sort(list(DISTINCT industry)) AS industries, count(*) AS trades
+FROM {TRADES_ONCE_SQL} WHERE symbol IS NOT NULL AND industry IS NOT NULL
+GROUP BY symbol HAVING count(DISTINCT industry) > 1"""
+
 INDUSTRY_SHARE_VOLUME_SQL = f"""
 SELECT industry, CAST(sum(shares) AS BIGINT) AS shares, count(*) AS symbols
 FROM ({SHARE_VOLUME_BY_SYMBOL_SQL}) WHERE industry IS NOT NULL GROUP BY industry"""

@@ -18,6 +18,10 @@ from tidemark.functions.dates import format_wire_date, parse_wire_date
 STATUS_RECORD = "record"
 STATUS_NULL = "null"
 STATUS_BAD = "bad"
+# Why a payload is bad, checked in this order.
+REASON_MALFORMED = "malformed_json"
+REASON_NUMBER = "unreadable_number"
+REASON_DATE = "unreadable_date"
 _CORRUPT = "_corrupt_record"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -46,10 +50,12 @@ def _typed(raw: Column, dtype: T.DataType, session_tz: str) -> tuple[Column, Col
 
 def decode_payloads(feed: DataFrame, record: T.StructType, payload: str = "payload",
                     keep: tuple[str, ...] = ("seq",), session_tz: str = "UTC") -> DataFrame:
-    """Add ``status`` and the typed record fields to each feed row.
+    """Add ``status``, ``reason`` and the typed record fields to each feed row.
 
-    ``status`` is ``record``, ``null`` (a delete) or ``bad``; record fields are
-    null unless the status is ``record``. All work is per row in the JVM.
+    ``status`` is ``record``, ``null`` (a delete) or ``bad``; ``reason`` says
+    why a row is bad (not one JSON object, a number field that is not a
+    number, or an unreadable date); record fields are null unless the status
+    is ``record``. All work is per row in the JVM.
     """
     raw_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in record.fields]
                               + [T.StructField(_CORRUPT, T.StringType())])
@@ -60,25 +66,33 @@ def decode_payloads(feed: DataFrame, record: T.StructType, payload: str = "paylo
         F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_raw"),
         F.json_object_keys(text).alias("_keys"),
     )
-    typed, unreadable = [], []
+    typed, bad_numbers, bad_dates = [], [], []
     for field in record.fields:
         value, bad = _typed(F.col(f"_raw.{field.name}"), field.dataType, session_tz)
         typed.append((field.name, value))
-        unreadable.append(bad)
+        (bad_dates if isinstance(field.dataType, T.TimestampType) else bad_numbers).append(bad)
     is_null = F.col(payload).isNull() | (F.trim(F.col("_text")) == F.lit("null"))
     malformed = (F.col("_keys").isNull() | F.col(f"_raw.{_CORRUPT}").isNotNull()
                  | ~F.rtrim(F.col("_text")).endswith("}"))
-    any_unreadable = F.greatest(*unreadable) if len(unreadable) > 1 else unreadable[0]
-    status = (F.when(is_null, F.lit(STATUS_NULL))
-              .when(malformed | F.coalesce(any_unreadable, F.lit(True)), F.lit(STATUS_BAD))
-              .otherwise(F.lit(STATUS_RECORD)))
-    staged = staged.withColumn("status", status)
+    reason = (F.when(is_null, F.lit(None).cast("string"))
+              .when(malformed, F.lit(REASON_MALFORMED))
+              .when(_any(bad_numbers), F.lit(REASON_NUMBER))
+              .when(_any(bad_dates), F.lit(REASON_DATE)))
+    staged = staged.withColumn("reason", reason).withColumn(
+        "status", F.when(is_null, F.lit(STATUS_NULL)).when(F.col("reason").isNotNull(), F.lit(STATUS_BAD))
+        .otherwise(F.lit(STATUS_RECORD)))
     is_record = F.col("status") == F.lit(STATUS_RECORD)
-    return staged.select(*keep, F.col(payload), "status",
+    return staged.select(*keep, F.col(payload), "status", "reason",
                          *[F.when(is_record, value).cast(field.dataType).alias(name)
                            for (name, value), field in zip(typed, record.fields)])
 
 
+def _any(flags: list[Column]) -> Column:
+    if not flags:
+        return F.lit(False)
+    return F.greatest(*flags) if len(flags) > 1 else flags[0]
+
+
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decoded records, bad rows). Deletes (null payloads) are in neither."""
     return (decoded.where(F.col("status") == STATUS_RECORD),
