@@ -44,23 +44,23 @@ def test_rewards_truncate_points_per_purchase_and_key_by_name(spark):
     assert rewards[5].rewardKey == "null,Ann" and rewards[1].rewardKey == "Doe,Ann"
     assert all(rewards[s].daysFromLastPurchase == 0 for s in rewards)
     keyed = retail.purchase_rewards(df, keep=("seq", "log_time"))
-    running = running_total_by_key(keyed, "rewardKey", "currentRewardPoints", ("log_time", "seq"), "log_time",
-                                   out="running", chunk_seconds=1)
+    running = running_total_by_key(keyed, "rewardKey", "currentRewardPoints", ("log_time", "seq"),
+                                   out="running", chunks=3)
     totals = {r.seq: r.running for r in running.collect()}
     assert totals == {1: 29, 2: 10, 3: 57, 4: 57, 5: 5}
     priced = {r.seq for r in retail.purchases_over_price(df).collect()}
     assert priced == {1, 5}
 
 
-def test_running_total_is_the_same_for_any_chunk_width(spark):
+def test_running_total_is_the_same_for_any_chunk_count(spark):
     base = dt.datetime(2026, 11, 2)
     rows = [(i, base + dt.timedelta(minutes=7 * i), "K" if i % 3 else "L", "x", "c", float(i % 5) - 1.0, 2)
             for i in range(200)]
     keyed = retail.purchase_rewards(_purchases(spark, rows), keep=("seq", "log_time"))
     results = []
-    for width in (60, 3600, 86400 * 30):
-        out = running_total_by_key(keyed, "rewardKey", "currentRewardPoints", ("log_time", "seq"), "log_time",
-                                   out="running", chunk_seconds=width)
+    for chunks in (1, 7, 64):
+        out = running_total_by_key(keyed.union(keyed), "rewardKey", "currentRewardPoints", ("log_time", "seq"),
+                                   out="running", chunks=chunks, drop_copies=True)
         results.append(sorted((r.seq, r.running) for r in out.collect()))
     assert results[0] == results[1] == results[2]
     brute, acc = {}, {}

@@ -1,34 +1,36 @@
-"""Running reward points per customer name, in arrival order.
+"""Running totals per key in arrival order, without hot keys.
 
-A plain window partitioned by reward key would send every purchase of a
-popular name to one task. Instead the log is cut into arrival-time chunks:
-running sums are taken within each (key, chunk), chunk totals are summed per
-key (one small row per key and chunk), and each chunk's offset is added back.
-Work per task is bounded by one key's purchases within one chunk.
+A plain window partitioned by key would send every row of a popular key to
+one task. Instead the rows are range-partitioned by arrival order, which
+balances partitions by row count whatever the keys are. Running sums are
+taken within each (key, range partition); each partition's total per key is
+a small row, the totals of earlier partitions are summed per key, and that
+offset is added back. The largest group any task sorts is one key's rows
+within one range partition, so work per task stays bounded as data grows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-DEFAULT_CHUNK_SECONDS = 3600
-
 
 def running_total_by_key(df: DataFrame, key: str, value: str, order: tuple[str, ...],
-                         time_col: str, out: str = "runningTotal",
-                         chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                         out: str = "runningTotal", chunks: int | None = None,
+                         drop_copies: bool = False) -> DataFrame:
     """Add ``out``: sum of ``value`` over rows of the same ``key`` up to and including this one.
 
-    Rows are ordered by ``order`` (which must start with ``time_col`` and be
-    unique per row). ``time_col`` must not be null.
+    Rows are ordered by ``order``, which must be unique per row (copies
+    aside). ``key`` must not be null. ``chunks`` is the number of arrival
+    ranges (default: the session's shuffle partitions). With ``drop_copies``
+    identical rows count once; copies share their ``order`` values, so the
+    range shuffle already brings them together and no extra shuffle is added.
     """
-    chunk_micros = int(chunk_seconds) * 1_000_000
-    # Never null (coalesce), so the self-join below infers no extra filter and
-    # both of its branches share one shuffle.
-    chunk = F.floor(F.unix_micros(F.col(time_col)) / F.lit(chunk_micros))
-    chunked = df.withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("bigint")))
-    # Co-locate each (key, chunk) once; the window and the chunk totals reuse it.
-    chunked = chunked.repartition(key, "_chunk")
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order)
+    if drop_copies:
+        ranged = ranged.distinct()
+    # Range partitions are numbered in arrival order, so the partition id is the chunk.
+    chunked = ranged.withColumn("_chunk", F.spark_partition_id())
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.withColumn("_local", F.sum(value).over(within))
     totals = local.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))

@@ -116,11 +116,10 @@ def customer_pair_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_reward_points(spark: SparkSession, base: str) -> DataFrame:
-    rows = purchases(spark, base, "log_time", "firstName", "lastName", "price", "quantity")
-    keyed = rows.select("seq", "log_time", reward_key().alias("rewardKey"),
-                        reward_points().alias("currentRewardPoints"))
-    totals = running_total_by_key(keyed, "rewardKey", "currentRewardPoints", ("log_time", "seq"),
-                                  "log_time", out="totalRewardPoints")
+    rows = read_table(spark, base, "purchases").select(
+        "seq", "log_time", reward_key().alias("rewardKey"), reward_points().alias("currentRewardPoints"))
+    totals = running_total_by_key(rows, "rewardKey", "currentRewardPoints", ("log_time", "seq"),
+                                  out="totalRewardPoints", drop_copies=True)
     return totals.select("seq", "rewardKey", "currentRewardPoints", "totalRewardPoints")
 
 

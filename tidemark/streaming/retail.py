@@ -46,16 +46,15 @@ def apply_reward_batch(rows: DataFrame, totals: VersionedTable, batch_id: int) -
     the caller unpersists them after writing).
 
     ``rows`` hold seq, log_time, rewardKey and currentRewardPoints (plus any
-    carried columns). Running sums inside the batch use the chunked window of
-    :func:`~tidemark.operators.rewards.running_total_by_key`, so a popular
-    name is spread over many tasks; each key's stored total from earlier
+    carried columns). Running sums inside the batch use the arrival-range
+    chunks of :func:`~tidemark.operators.rewards.running_total_by_key`, so a
+    popular name is spread over many tasks; each key's stored total from earlier
     batches is added, and the new totals are written as version ``batch_id``
     of ``totals``. Re-running a batch reads the same older version, so the
     result is the same.
     """
     before = totals.read(totals.latest(before=batch_id)).withColumnRenamed("total", "_before")
-    running = running_total_by_key(rows, "rewardKey", "currentRewardPoints", ("log_time", "seq"), "log_time",
-                                   out="_running")
+    running = running_total_by_key(rows, "rewardKey", "currentRewardPoints", ("log_time", "seq"), out="_running")
     out = (running.join(before, "rewardKey", "left")
            .withColumn("totalRewardPoints", F.col("_running") + F.coalesce(F.col("_before"), F.lit(0)))
            .drop("_running", "_before")
