@@ -120,11 +120,20 @@ def pairs_stream(purchases: DataFrame, window_minutes: int = joins.DEFAULT_WINDO
         F.col("seq").alias("electronicsSeq"), F.col("customerId").alias("electronicsCustomer"),
         F.col("purchaseDate").alias("electronicsTime"), F.col("itemPurchased").alias("electronics_itemPurchased"),
         F.col("price").alias("electronics_price"))
+    # As in the batch join, times are bucketed by the window width and each
+    # electronics purchase is offered to its bucket and both neighbours, so a
+    # busy customer's join state is spread over (customer, bucket) keys.
+    width = int(window_minutes) * 60 * 1_000_000
+    coffee = coffee.withColumn("_cbucket", F.floor(F.unix_micros("coffeeTime") / F.lit(width)).cast("bigint"))
+    ebucket = F.floor(F.unix_micros("electronicsTime") / F.lit(width)).cast("bigint")
+    electronics = electronics.withColumn("_ebucket", F.explode(F.sequence(ebucket - 1, ebucket + 1)))
     window = F.expr(f"INTERVAL {int(window_minutes)} MINUTES")
     cond = ((F.col("coffeeCustomer") == F.col("electronicsCustomer"))
+            & (F.col("_cbucket") == F.col("_ebucket"))
             & (F.col("electronicsTime") >= F.col("coffeeTime") - window)
             & (F.col("electronicsTime") <= F.col("coffeeTime") + window))
-    return coffee.join(electronics, cond, "inner").withColumnRenamed("coffeeCustomer", "customerId")
+    return (coffee.join(electronics, cond, "inner").drop("_cbucket", "_ebucket")
+            .withColumnRenamed("coffeeCustomer", "customerId"))
 
 
 def start_late_join(purchases: DataFrame, out_dir: str, checkpoint: str,
