@@ -175,3 +175,11 @@ def test_fanout_tags_are_independent(spark):
 
 def test_purchase_schema_field_order_matches_wire_format():
     assert PURCHASE.fieldNames()[:3] == ["firstName", "lastName", "customerId"]
+
+
+def test_cluster_conf_sizes_partitions_from_input():
+    from tidemark.session import cluster_conf
+    conf = cluster_conf(100 * 1024 ** 4, 8000, streaming_state=True)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_conf(1024, 8)["spark.sql.shuffle.partitions"] == "16"
+    assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]

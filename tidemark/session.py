@@ -53,3 +53,26 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared work area."""
     return f"{work_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 ** 2,
+                 streaming_state: bool = False) -> dict[str, str]:
+    """Settings sized for a cluster reading ``input_bytes`` with ``total_cores`` task slots.
+
+    Shuffle partitions are sized so that each holds about
+    ``target_partition_bytes`` of input (AQE coalesces the ones that turn out
+    smaller), never fewer than two waves of tasks. File splits match the same
+    size so scan tasks fit in executor memory. Large streaming state goes to
+    RocksDB instead of the JVM heap.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // int(target_partition_bytes)))
+    conf = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+    if streaming_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return conf
