@@ -134,3 +134,21 @@ def test_quarantine_and_ingest_partition_the_non_null_rows(spark, sf001):
     null = {r.seq for r in decoded.where("status = 'null'").collect()}
     assert not bad & good
     assert bad | good | null == {r.seq for r in decoded.collect()}
+
+
+def test_wire_dates_mean_utc_in_any_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.dates import format_wire_date, parse_wire_date
+    zone = "America/New_York"
+    df = spark.createDataFrame([("Nov 2, 2026, 4:39:06 AM",), ("2026-11-02T04:39:06Z",)], "s string")
+    want = int(dt.datetime(2026, 11, 2, 4, 39, 6, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        rows = df.select(F.unix_micros(parse_wire_date("s", zone)).alias("u"),
+                         format_wire_date(parse_wire_date("s", zone), zone).alias("text")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r.u for r in rows] == [want, want]
+    assert [r.text for r in rows] == ["Nov 2, 2026, 4:39:06 AM"] * 2

@@ -18,10 +18,14 @@ WIRE_DATE_PARSE_FORMATS = (
 NARROW_NO_BREAK_SPACE = "\u202f"
 
 
+_UTC_NAMES = ("UTC", "Z", "+00:00", "Etc/UTC")
+
+
 def _utc_wall_clock_to_instant(ts: Column, session_tz: str) -> Column:
-    # Parsing reads wall-clock text in the session zone; shift it so that the
-    # text is read as UTC whatever the session zone is.
-    return ts if session_tz in ("UTC", "Z", "+00:00", "Etc/UTC") else F.to_utc_timestamp(ts, session_tz)
+    # Parsing reads wall-clock text in the session zone; from_utc_timestamp
+    # takes that wall clock in the session zone and reads it as UTC, so the
+    # text means UTC whatever the session zone is.
+    return ts if session_tz in _UTC_NAMES else F.from_utc_timestamp(ts, session_tz)
 
 
 def parse_wire_date(text: Column | str, session_tz: str = "UTC") -> Column:
@@ -35,6 +39,7 @@ def parse_wire_date(text: Column | str, session_tz: str = "UTC") -> Column:
 def format_wire_date(ts: Column | str, session_tz: str = "UTC") -> Column:
     """Wire text of a timestamp, seconds truncated; null stays null."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    if session_tz not in ("UTC", "Z", "+00:00", "Etc/UTC"):
-        ts = F.from_utc_timestamp(ts, session_tz)
+    if session_tz not in _UTC_NAMES:
+        # date_format renders in the session zone; shift so it shows the UTC wall clock.
+        ts = F.to_utc_timestamp(ts, session_tz)
     return F.date_format(ts, WIRE_DATE_FORMAT)

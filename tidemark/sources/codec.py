@@ -48,8 +48,12 @@ def _typed(raw: Column, dtype: T.DataType, session_tz: str) -> tuple[Column, Col
     return raw, F.lit(False)
 
 
+def _zone(df: DataFrame, session_tz: str | None) -> str:
+    return session_tz or df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
+
+
 def decode_payloads(feed: DataFrame, record: T.StructType, payload: str = "payload",
-                    keep: tuple[str, ...] = ("seq",), session_tz: str = "UTC") -> DataFrame:
+                    keep: tuple[str, ...] = ("seq",), session_tz: str | None = None) -> DataFrame:
     """Add ``status``, ``reason`` and the typed record fields to each feed row.
 
     ``status`` is ``record``, ``null`` (a delete) or ``bad``; ``reason`` says
@@ -57,6 +61,7 @@ def decode_payloads(feed: DataFrame, record: T.StructType, payload: str = "paylo
     number, or an unreadable date); record fields are null unless the status
     is ``record``. All work is per row in the JVM.
     """
+    session_tz = _zone(feed, session_tz)
     raw_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in record.fields]
                               + [T.StructField(_CORRUPT, T.StringType())])
     text = F.col(payload).cast("string")
@@ -100,7 +105,11 @@ def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def encode_json(df: DataFrame, fields: list[str], date_fields: tuple[str, ...] = (),
-                session_tz: str = "UTC") -> Column:
-    """UTF-8 JSON text of ``fields`` in the wire format: dates as wire text, null fields omitted."""
+                session_tz: str | None = None) -> Column:
+    """UTF-8 JSON text of ``fields`` in the wire format: dates as wire text, null fields omitted.
+
+    ``session_tz`` defaults to the zone of ``df``'s session.
+    """
+    session_tz = _zone(df, session_tz)
     cols = [format_wire_date(c, session_tz).alias(c) if c in date_fields else F.col(c) for c in fields]
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "true"})

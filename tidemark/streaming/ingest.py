@@ -13,7 +13,7 @@ POSITION = ("seq", "log_partition", "log_offset", "log_time")
 
 
 def start_feed_ingest(feed: DataFrame, record: StructType, table_dir: str, quarantine_dir: str,
-                      checkpoint: str, trigger: dict | None = None, session_tz: str = "UTC") -> StreamingQuery:
+                      checkpoint: str, trigger: dict | None = None, session_tz: str | None = None) -> StreamingQuery:
     """Decode each micro-batch once; write records to ``table_dir`` and bad rows,
     with their raw bytes, to ``quarantine_dir``. Deletes (null payloads) are
     skipped. Outputs are replaced per batch id, so a restart neither loses nor
