@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import market as market_ops
+from tidemark.plans import market as market_jobs, retail as retail_jobs, ticks as tick_jobs
 from tidemark.schemas import PURCHASE, TRADE
 from tidemark.session import new_run_dir, session_time_zone
 from tidemark.sources.codec import STATUS_BAD, STATUS_RECORD, decode_payloads
@@ -61,16 +62,25 @@ def _volume_changes(spark: SparkSession, base: str, job: str, segments: int) ->
     return last_emitted(_read(spark, run.path("changes")), ["symbol"]).select("symbol", "shares", "industry")
 
 
+# Whatever the micro-batch sizes, each symbol's last emitted total equals the
+# batch total over the whole log.
+STREAM_SHARE_VOLUME_SQL = market_jobs.SHARE_VOLUME_BY_SYMBOL_SQL
+
 def stream_share_volume(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Running share volume per symbol on a trade stream; returns each symbol's latest emitted total."""
     return _volume_changes(spark, base, "stream_share_volume", segments)
 
 
+VOLUME_CHANGELOG_SQL = market_jobs.SHARE_VOLUME_BY_SYMBOL_SQL
+
 def volume_changelog(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The per-symbol volume table's changelog; returns each symbol's last emitted change."""
     return _volume_changes(spark, base, "volume_changelog", segments)
 
 
+# The stored table ends equal to the batch totals.
+SHARE_VOLUME_UPSERT_SQL = market_jobs.SHARE_VOLUME_BY_SYMBOL_SQL
+
 def share_volume_upsert(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The stored per-symbol volume table after merging every micro-batch's changes."""
     run = Run(spark, "share_volume_upsert")
@@ -90,12 +100,17 @@ def _top_symbols(spark: SparkSession, base: str, job: str, segments: int, n: int
         "industry", "rank", "symbol", "shares")
 
 
+# The last published ranking of every industry equals the batch top five.
+STREAM_TOP_SYMBOLS_SQL = market_jobs.TOP_SYMBOLS_BY_INDUSTRY_SQL
+
 def stream_top_symbols(spark: SparkSession, base: str, n: int = market_ops.DEFAULT_TOP_N,
                        segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Live top-n symbols per industry; returns the current ranking of every industry."""
     return _top_symbols(spark, base, "stream_top_symbols", segments, n)
 
 
+LEADERBOARD_RESTART_RESUME_SQL = market_jobs.TOP_SYMBOLS_BY_INDUSTRY_SQL
+
 def leaderboard_restart_resume(spark: SparkSession, base: str, n: int = market_ops.DEFAULT_TOP_N,
                                segments: int = RESTART_SEGMENTS) -> DataFrame:
     """The live top-n stopped after each segment and resumed from its checkpoint."""
@@ -161,17 +176,30 @@ def _tick_changes(spark: SparkSession, base: str, job: str, segments: int) -> Da
     return last_emitted(_read(spark, run.path("changes")), ["ticker_key"])
 
 
+# Per key, the last change: its final row, a delete when that row's tick is null.
+TICKER_CHANGELOG_SQL = """
+SELECT ticker_key, tick IS NULL AS deleted, tick.price AS price, tick.symbol AS symbol FROM (
+  SELECT ticker_key, tick,
+         row_number() OVER (PARTITION BY ticker_key ORDER BY log_time DESC, seq DESC) AS rn
+  FROM ticks WHERE ticker_key IS NOT NULL)
+WHERE rn = 1"""
+
 def ticker_changelog(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The latest-price table's changelog; returns each key's last emitted change (deletes included)."""
     return _tick_changes(spark, base, "ticker_changelog", segments).select("ticker_key", "deleted", "price", "symbol")
 
 
+# The final state equals the tick log read as a table.
+STREAM_LATEST_TICKS_SQL = tick_jobs.TICKER_LATEST_BY_SYMBOL_SQL
+
 def stream_latest_ticks(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The latest tick per key maintained on a live stream; deleted keys absent."""
     changes = _tick_changes(spark, base, "stream_latest_ticks", segments)
     return changes.where(~F.col("deleted")).select("ticker_key", "price", "symbol", "seq")
 
 
+TICKER_LATEST_UPSERT_SQL = tick_jobs.TICKER_LATEST_BY_SYMBOL_SQL
+
 def ticker_latest_upsert(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The stored latest-price table after merging every micro-batch (deletes remove keys)."""
     run = Run(spark, "ticker_latest_upsert")
@@ -203,6 +231,9 @@ def ticker_stream_vs_table_job(spark: SparkSession, base: str, segments: int = D
 
 # ----------------------------------------------------------------- retail
 
+# The route folders read back hold exactly the batch routes.
+STREAM_DEPARTMENT_ROUTES_SQL = retail_jobs.DEPARTMENT_ROUTES_SQL
+
 def stream_department_routes(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Coffee and electronics purchases of a live stream, written as one folder per route."""
     run = Run(spark, "stream_department_routes")
@@ -212,6 +243,9 @@ def stream_department_routes(spark: SparkSession, base: str, segments: int = DEF
     return _read(spark, run.path("routes")).select("seq", "route", "department")
 
 
+# The audit table ends with one row per purchase of the watched employee.
+PURCHASE_AUDIT_JOB_SQL = retail_jobs.EMPLOYEE_AUDIT_RECORDS_SQL
+
 def purchase_audit_job(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The audit table appended by a live stream, once per purchase of the watched employee."""
     run = Run(spark, "purchase_audit_job")
@@ -229,11 +263,16 @@ def _reward_points(spark: SparkSession, base: str, job: str, segments: int) -> D
     return _read(spark, run.path("rewards")).select("seq", "rewardKey", "currentRewardPoints", "totalRewardPoints")
 
 
+# One reward row per purchase, equal to the batch running totals.
+STREAM_REWARD_POINTS_SQL = retail_jobs.RUNNING_REWARD_POINTS_SQL
+
 def stream_reward_points(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Running reward points per customer name kept in stream state; one row per purchase."""
     return _reward_points(spark, base, "stream_reward_points", segments)
 
 
+REWARDS_RESTART_RESUME_SQL = retail_jobs.RUNNING_REWARD_POINTS_SQL
+
 def rewards_restart_resume(spark: SparkSession, base: str, segments: int = RESTART_SEGMENTS) -> DataFrame:
     """The reward stream stopped after each segment and resumed from its checkpoint."""
     return _reward_points(spark, base, "rewards_restart_resume", segments)
