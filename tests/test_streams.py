@@ -12,7 +12,7 @@ from tidemark.operators import ticks as tick_ops
 from tidemark.schemas import TICKS_TABLE
 from tidemark.session import new_run_dir
 from tidemark.sources.replay import AVAILABLE_NOW, OrderedReplay
-from tidemark.sources.snapshots import last_emitted
+from tidemark.sources.snapshots import VersionedTable, last_emitted
 from tidemark.streaming import market, retail, ticks
 
 T0 = dt.datetime(2026, 11, 2, 10, 0, 0)
@@ -69,7 +69,6 @@ def test_tick_table_deletes_across_micro_batches(spark, run_dir):
     changes = spark.read.parquet(f"{run_dir}/changes")
     assert {(r.batch_id, r.ticker_key, r.deleted) for r in changes.collect()} == {
         (0, "A", False), (0, "B", False), (1, "B", True)}
-    from tidemark.sources.snapshots import VersionedTable
     latest = VersionedTable(spark, f"{run_dir}/latest", ["ticker_key"], ticks.LATEST_SCHEMA).read()
     assert [tuple(r) for r in latest.collect()] == [("A", 11.0, "A", 3)]
     assert [tuple(r) for r in tick_ops.latest_ticks(table).collect()] == [("A", 11.0, "A", 3)]
@@ -125,3 +124,24 @@ def test_reward_points_continue_after_restart(spark, run_dir):
     assert len(out) == 60
     assert max(out.values()) == 60 * 4  # one key, 4 points per purchase
     assert out[59] == 240 and out[0] == 4
+
+
+def test_versioned_table_upserts_deletes_retries_and_keeps_two_versions(spark, run_dir):
+    schema = "k string, v bigint"
+    table = VersionedTable(spark, f"{run_dir}/kv", ["k"], spark.createDataFrame([], schema).schema)
+
+    def rows(data):
+        return spark.createDataFrame(data, schema)
+
+    def keys(data):
+        return spark.createDataFrame([(k,) for k in data], "k string")
+
+    table.apply(0, rows([("a", 1), ("b", 2)]))
+    table.apply(1, rows([("b", 3), ("c", 4)]))
+    table.apply(2, rows([("d", 5)]), keys(["a"]))
+    table.apply(2, rows([("d", 5)]), keys(["a"]))  # a retried batch
+    table.apply(3, rows([("a", 6)]))
+    assert sorted(map(tuple, table.read().collect())) == [("a", 6), ("b", 3), ("c", 4), ("d", 5)]
+    assert sorted(map(tuple, table.read(2).collect())) == [("b", 3), ("c", 4), ("d", 5)]
+    reopened = VersionedTable(spark, f"{run_dir}/kv", ["k"], table.schema)
+    assert reopened.versions() == {2, 3}

@@ -5,8 +5,13 @@ replaces the changed keys (or deletes them) and writes ``version=b`` in
 overwrite mode. Re-running ``b`` after a failure reads the same older
 snapshot and rewrites the same result, so the table ends as if every batch
 was applied once. Readers take the newest version. Snapshots are written
-whole; the keyed tables kept this way (per symbol, per ticker key) are small
-next to the logs that feed them.
+whole; the keyed tables kept this way (per symbol, per ticker key, per reward
+key) are small next to the logs that feed them.
+
+Only two versions are ever needed: the newest, and the one it was built from
+(a retry of the newest batch reads it). After each write, a table removes
+the older versions it wrote itself, so storage stays at about two snapshots
+however long the stream runs; versions left by an earlier process are kept.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ class VersionedTable:
         self.keys = list(keys)
         self.schema = schema
         self._versions: set[int] | None = None
+        self._written: list[int] = []
 
     def versions(self) -> set[int]:
         """Versions written so far: listed from the folder names once (no data is
@@ -54,7 +60,8 @@ class VersionedTable:
     def apply(self, batch_id: int, upserts: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
         """Write version ``batch_id``: the previous snapshot with ``upserts`` replacing
         rows of the same key and ``deleted_keys`` removed. Returns the new snapshot."""
-        previous = self.read(self.latest(before=batch_id))
+        base = self.latest(before=batch_id)
+        previous = self.read(base)
         touched = upserts.select(*self.keys)
         if deleted_keys is not None:
             touched = touched.unionByName(deleted_keys.select(*self.keys))
@@ -63,8 +70,26 @@ class VersionedTable:
                   .unionByName(upserts.select(*cols)))
         merged.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
         self.versions().add(batch_id)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        self._drop_written_before(base)
         return self.read(batch_id)
 
+    def _drop_written_before(self, keep_from: int | None) -> None:
+        """Remove versions this table wrote that are older than ``keep_from``."""
+        if keep_from is None:
+            return
+        old = [v for v in self._written if v < keep_from]
+        if not old:
+            return
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for v in old:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/version={v}")
+            path.getFileSystem(conf).delete(path, True)
+            self._written.remove(v)
+            self.versions().discard(v)
+
 
 def last_emitted(changes: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
     """Per key, the row of the latest micro-batch that emitted it."""
