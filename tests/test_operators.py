@@ -183,3 +183,37 @@ def test_cluster_conf_sizes_partitions_from_input():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert cluster_conf(1024, 8)["spark.sql.shuffle.partitions"] == "16"
     assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]
+
+
+def _churn_by_hand(rows):
+    """Per industry: publications, member changes and entries, computed with plain Python."""
+    published = {}
+    for batch, industry, _rank, symbol in rows:
+        published.setdefault(industry, {}).setdefault(batch, set()).add(symbol)
+    out = {}
+    for industry, by_batch in published.items():
+        before, changes, entries = None, 0, 0
+        for batch in sorted(by_batch):
+            members = by_batch[batch]
+            entries += len(members - (before or set()))
+            changes += before is not None and members != before
+            before = members
+        out[industry] = (len(by_batch), changes, entries)
+    return out
+
+
+def test_ranking_churn_equals_a_walk_over_the_publications(spark):
+    rows = [
+        (0, "x", 1, "AAA"), (0, "x", 2, "BBB"),
+        (1, "x", 1, "BBB"), (1, "x", 2, "AAA"),             # same members, new order: no change
+        (3, "x", 1, "CCC"), (3, "x", 2, "AAA"),             # BBB leaves, CCC enters
+        (4, "x", 1, "BBB"), (4, "x", 2, "AAA"),             # BBB re-enters
+        (2, "y", 1, "AAA"),                                 # a symbol ranked in two industries
+        (5, "y", 1, "AAA"), (5, "y", 2, "DDD"),
+        (7, None, 1, "EEE"), (9, None, 1, "FFF"),           # rows without an industry
+    ]
+    df = spark.createDataFrame(rows, "batch_id bigint, industry string, rank int, symbol string")
+    got = {r["industry"]: (r["publications"], r["memberChanges"], r["entries"])
+           for r in market.ranking_churn(df).collect()}
+    assert got == _churn_by_hand(rows)
+    assert got["x"] == (4, 2, 4)

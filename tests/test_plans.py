@@ -1,9 +1,10 @@
-"""Physical plan shape of the batch jobs: no Python on the data path, filters in
-the scan, a partial group limit for top-N and no Cartesian product in the pair join."""
+"""Physical plan shape of the batch jobs (no Python on the data path, filters in
+the scan, a partial group limit for top-N and no Cartesian product in the pair
+join), and the leaderboard churn report checked against the final ranking."""
 
 import pytest
 
-from tidemark.plans import market, retail, ticks
+from tidemark.plans import live, market, retail, ticks
 
 
 def _plan(df):
@@ -39,3 +40,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<seq:bigint,customerId:string,itemPurchased:string,quantity:int,price:double," in plan
     assert "firstName" not in plan
     assert "EqualTo(employeeId,48971)" in _plan(retail.employee_purchases(spark, sf001))
+
+
+def test_leaderboard_churn_is_consistent_with_the_final_ranking(spark, odd_dir):
+    churn = {r["industry"]: r for r in live.leaderboard_churn(spark, odd_dir, segments=4).collect()}
+    final = {}
+    for r in market.top_symbols_by_industry(spark, odd_dir).collect():
+        final.setdefault(r["industry"], set()).add(r["symbol"])
+    assert set(churn) == set(final)
+    for industry, r in churn.items():
+        assert 1 <= r["publications"] <= 4
+        assert r["memberChanges"] < r["publications"]
+        assert r["entries"] >= len(final[industry])

@@ -91,3 +91,28 @@ def industry_share_volume(volumes: DataFrame) -> DataFrame:
     return (volumes.where(F.col("industry").isNotNull())
             .groupBy("industry")
             .agg(F.sum("shares").alias("shares"), F.count(F.lit(1)).alias("symbols")))
+
+
+def ranking_churn(rankings: DataFrame, order: str = "batch_id") -> DataFrame:
+    """How each industry's published ranking changed from one publication to the next.
+
+    ``rankings`` holds the rows a live ranking job published: ``order`` (the
+    commit), industry, rank and symbol. Per industry: ``publications`` counts
+    its commits, ``memberChanges`` the publications whose set of symbols
+    differs from the one before (a re-ordering or a new total alone is not a
+    change), and ``entries`` the symbols that joined the ranking, counting the
+    first publication's members. A publication's members are at most n
+    symbols, and the comparison runs over commits, not trades, so its input
+    grows with the number of commits.
+    """
+    members = (rankings.groupBy("industry", order)
+               .agg(F.array_sort(F.collect_set("symbol")).alias("members")))
+    before = F.lag("members").over(Window.partitionBy("industry").orderBy(order))
+    steps = (members.withColumn("_before", before)
+             .withColumn("_entered", F.when(F.col("_before").isNull(), F.col("members"))
+                         .otherwise(F.array_except("members", "_before"))))
+    changed = F.col("_before").isNotNull() & (F.col("members") != F.col("_before"))
+    return (steps.groupBy("industry")
+            .agg(F.count(F.lit(1)).alias("publications"),
+                 F.count(F.when(changed, True)).alias("memberChanges"),
+                 F.sum(F.size("_entered")).cast("bigint").alias("entries")))

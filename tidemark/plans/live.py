@@ -90,13 +90,18 @@ def share_volume_upsert(spark: SparkSession, base: str, segments: int = DEFAULT_
     return VersionedTable(spark, run.path("volume"), ["symbol"], market.VOLUME_SCHEMA).read()
 
 
-def _top_symbols(spark: SparkSession, base: str, job: str, segments: int, n: int) -> DataFrame:
+def _published_rankings(spark: SparkSession, base: str, job: str, segments: int, n: int) -> DataFrame:
+    """Every ranking the live top-n job published, with the commit (batch id) that published it."""
     run = Run(spark, job)
     replay = run.replay(base, "trades", segments)
     replay.run(lambda: market.start_top_symbols(
         replay.read_stream(), run.path("rankings"), run.path("volume"), run.path("changes"), run.checkpoint(), n,
         AVAILABLE_NOW))
-    return market.newest_per_group(_read(spark, run.path("rankings")), "industry").select(
+    return _read(spark, run.path("rankings"))
+
+
+def _top_symbols(spark: SparkSession, base: str, job: str, segments: int, n: int) -> DataFrame:
+    return market.newest_per_group(_published_rankings(spark, base, job, segments, n), "industry").select(
         "industry", "rank", "symbol", "shares")
 
 
@@ -117,6 +122,17 @@ def leaderboard_restart_resume(spark: SparkSession, base: str, n: int = market_o
     return _top_symbols(spark, base, "leaderboard_restart_resume", segments, n)
 
 
+# Commits of the churn report: each segment of the replayed log is one commit
+# of the live ranking job.
+CHURN_SEGMENTS = 4
+
+
+def leaderboard_churn(spark: SparkSession, base: str, n: int = market_ops.DEFAULT_TOP_N,
+                      segments: int = CHURN_SEGMENTS) -> DataFrame:
+    """Per industry, how often the live top-n changed members between the job's commits."""
+    return market_ops.ranking_churn(_published_rankings(spark, base, "leaderboard_churn", segments, n))
+
+
 def _leaderboard_run(spark: SparkSession, base: str, job: str, segments: int) -> Run:
     run = Run(spark, job)
     replay = run.replay(base, "trade_feed", segments)
