@@ -217,3 +217,22 @@ def test_ranking_churn_equals_a_walk_over_the_publications(spark):
            for r in market.ranking_churn(df).collect()}
     assert got == _churn_by_hand(rows)
     assert got["x"] == (4, 2, 4)
+
+
+def test_minutes_behind_front_equals_a_walk_in_arrival_order(spark):
+    t0 = dt.datetime(2026, 3, 1, 9, 0)
+    rows = []
+    for i in range(60):
+        log_time = t0 + dt.timedelta(minutes=i // 3)                  # three arrivals share each log time
+        event = None if i % 11 == 5 else t0 + dt.timedelta(minutes=(i * 37) % 50, seconds=i % 4 * 15)
+        rows.append((i, log_time, event))
+    df = spark.createDataFrame(rows, "seq bigint, log_time timestamp, purchaseDate timestamp")
+    got = {r["seq"]: r["minutesBehind"]
+           for r in joins.minutes_behind_front(df, "purchaseDate", chunks=5).collect()}
+    want, front = {}, None
+    for seq, _log_time, event in sorted(rows, key=lambda r: (r[1], r[0])):
+        if event is None:
+            continue
+        want[seq] = max((front - event).total_seconds() / 60, 0.0) if front else 0.0
+        front = event if front is None else max(front, event)
+    assert got == want

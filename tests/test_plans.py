@@ -52,3 +52,4 @@ def test_leaderboard_churn_is_consistent_with_the_final_ranking(spark, odd_dir):
         assert 1 <= r["publications"] <= 4
         assert r["memberChanges"] < r["publications"]
         assert r["entries"] >= len(final[industry])
+

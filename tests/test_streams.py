@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import market as market_ops
 from tidemark.operators import ticks as tick_ops
-from tidemark.schemas import TICKS_TABLE
+from tidemark.plans import live
+from tidemark.schemas import TABLE_SCHEMAS, TICKS_TABLE
 from tidemark.session import new_run_dir
 from tidemark.sources.replay import AVAILABLE_NOW, OrderedReplay
 from tidemark.sources.snapshots import VersionedTable, last_emitted
@@ -145,3 +146,23 @@ def test_versioned_table_upserts_deletes_retries_and_keeps_two_versions(spark, r
     assert sorted(map(tuple, table.read(2).collect())) == [("b", 3), ("c", 4), ("d", 5)]
     reopened = VersionedTable(spark, f"{run_dir}/kv", ["k"], table.schema)
     assert reopened.versions() == {2, 3}
+
+
+def test_late_pair_misses_reports_a_purchase_that_arrived_behind_the_front(spark, run_dir):
+    schema = TABLE_SCHEMAS["purchases"]
+    names = schema.fieldNames()
+
+    def row(seq, log_minute, customer, department, event_minute):
+        values = {"seq": seq, "log_time": T0 + dt.timedelta(minutes=log_minute), "customerId": customer,
+                  "department": department, "itemPurchased": department, "price": 1.0, "quantity": 1,
+                  "purchaseDate": T0 + dt.timedelta(minutes=event_minute)}
+        return tuple(values.get(n) for n in names)
+
+    rows = [row(1, 0, "A", "coffee", 0), row(2, 1, "B", "electronics", 60),
+            # second segment: A's electronics purchase arrives after B's moved the front to minute 60
+            row(3, 90, "A", "electronics", 5), row(4, 91, "C", "coffee", 70), row(5, 92, "C", "electronics", 75)]
+    base = f"{run_dir}/tables"
+    spark.createDataFrame(rows, schema).write.parquet(f"{base}/purchases.parquet")
+    misses = live.late_pair_misses(spark, base, lateness_minutes=0, segments=2).collect()
+    assert [(r["coffeeSeq"], r["electronicsSeq"], r["coffeeMinutesBehind"], r["electronicsMinutesBehind"])
+            for r in misses] == [(1, 3, 0.0, 55.0)]

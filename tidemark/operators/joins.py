@@ -10,7 +10,7 @@ its purchases in one task, and no pair is compared that could not match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_WINDOW_MINUTES = 20
 
@@ -87,3 +87,32 @@ def customer_pair_counts(correlated: DataFrame) -> DataFrame:
     return (per_electronics.groupBy("customerId")
             .agg(F.sum("n").alias("pairs"), F.count(F.lit(1)).alias("electronicsPurchases"),
                  F.sum("amount").alias("totalAmount")))
+
+
+def minutes_behind_front(df: DataFrame, event_time: str, order: tuple[str, ...] = ("log_time", "seq"),
+                         out: str = "minutesBehind", chunks: int | None = None) -> DataFrame:
+    """Add ``out``: how many minutes a row's event time was behind the stream's
+    event-time front when it arrived, 0 when it was at or ahead of the front.
+
+    The front at a row is the largest ``event_time`` among rows arriving
+    before it in ``order``; a watermark trails that front by the lateness
+    allowance, so a purchase behind it by more than the allowance arrives too
+    late to be joined. Rows without an event time are left out. The running
+    maximum runs over arrival ranges: rows are range-partitioned by
+    ``order``, each range takes its own running maximum, and the maxima of
+    earlier ranges (one row per range, ``chunks`` rows in all, so broadcasting
+    them is bounded) are added back. No task holds more than one range.
+    """
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.where(F.col(event_time).isNotNull()).repartitionByRange(n, *order)
+              .withColumn("_chunk", F.spark_partition_id()))
+    earlier = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(event_time).over(earlier))
+    chunk_max = local.groupBy("_chunk").agg(F.max(event_time).alias("_chunk_max"))
+    earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_max.select("_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_offset"))
+    front = F.greatest(F.col("_local"), F.col("_offset"))
+    behind = (F.unix_micros(front) - F.unix_micros(F.col(event_time))) / F.lit(60_000_000.0)
+    return (local.join(F.broadcast(offsets), "_chunk", "left")
+            .withColumn(out, F.greatest(F.coalesce(behind, F.lit(0.0)), F.lit(0.0)))
+            .drop("_chunk", "_local", "_offset"))

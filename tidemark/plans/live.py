@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import market as market_ops
+from tidemark.operators import joins as joins_ops, market as market_ops
 from tidemark.plans import market as market_jobs, retail as retail_jobs, ticks as tick_jobs
 from tidemark.schemas import PURCHASE, TRADE
 from tidemark.session import new_run_dir, session_time_zone
@@ -306,6 +306,27 @@ def late_purchase_join(spark: SparkSession, base: str, window_minutes: int = 20,
                                                   "coffeeTime", "electronicsTime")
 
 
+def late_pair_misses(spark: SparkSession, base: str, window_minutes: int = 20,
+                     lateness_minutes: int = retail.DEFAULT_LATENESS_MINUTES,
+                     segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """Pairs of the exact coffee/electronics join that the live join missed under its
+    lateness allowance, with how far each purchase was behind the stream's
+    event-time front when it arrived; comparing those with the allowance sizes it."""
+    found = late_purchase_join(spark, base, window_minutes, lateness_minutes, segments).select(
+        "coffeeSeq", "electronicsSeq")
+    exact = retail_jobs.coffee_electronics_pairs(spark, base, window_minutes)
+    missed = exact.join(found, ["coffeeSeq", "electronicsSeq"], "left_anti")
+    arrivals = retail_jobs.purchases(spark, base, "log_time", "purchaseDate")
+    behind = joins_ops.minutes_behind_front(arrivals, "purchaseDate").select("seq", "minutesBehind")
+    return (missed
+            .join(behind.withColumnRenamed("seq", "coffeeSeq")
+                  .withColumnRenamed("minutesBehind", "coffeeMinutesBehind"), "coffeeSeq", "left")
+            .join(behind.withColumnRenamed("seq", "electronicsSeq")
+                  .withColumnRenamed("minutesBehind", "electronicsMinutesBehind"), "electronicsSeq", "left")
+            .select("coffeeSeq", "electronicsSeq", "customerId", "coffeeTime", "electronicsTime",
+                    "coffeeMinutesBehind", "electronicsMinutesBehind"))
+
+
 def _fanout_counts(spark: SparkSession, run: Run) -> DataFrame:
     """Records per sink over all micro-batches; a sink that never got a record counts 0."""
     written = [_read(spark, run.path(f"out/{sink}")).select(F.lit(sink).alias("sink"))
