@@ -101,9 +101,11 @@ def minutes_behind_front(df: DataFrame, event_time: str, order: tuple[str, ...]
     maximum runs over arrival ranges: rows are range-partitioned by
     ``order``, each range takes its own running maximum, and the maxima of
     earlier ranges (one row per range, ``chunks`` rows in all, so broadcasting
-    them is bounded) are added back. No task holds more than one range.
+    them is bounded) are added back. The window is shuffled by range number;
+    the default of four ranges per shuffle partition keeps hash collisions of
+    range numbers from doubling any one task's share.
     """
-    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = chunks or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.where(F.col(event_time).isNotNull()).repartitionByRange(n, *order)
               .withColumn("_chunk", F.spark_partition_id()))
     earlier = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
