@@ -66,6 +66,7 @@ def _volume_changes(spark: SparkSession, base: str, job: str, segments: int) ->
 # batch total over the whole log.
 STREAM_SHARE_VOLUME_SQL = market_jobs.SHARE_VOLUME_BY_SYMBOL_SQL
 
+
 def stream_share_volume(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Running share volume per symbol on a trade stream; returns each symbol's latest emitted total."""
     return _volume_changes(spark, base, "stream_share_volume", segments)
@@ -73,6 +74,7 @@ def stream_share_volume(spark: SparkSession, base: str, segments: int = DEFAULT_
 
 VOLUME_CHANGELOG_SQL = market_jobs.SHARE_VOLUME_BY_SYMBOL_SQL
 
+
 def volume_changelog(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The per-symbol volume table's changelog; returns each symbol's last emitted change."""
     return _volume_changes(spark, base, "volume_changelog", segments)
@@ -81,6 +83,7 @@ def volume_changelog(spark: SparkSession, base: str, segments: int = DEFAULT_SEG
 # The stored table ends equal to the batch totals.
 SHARE_VOLUME_UPSERT_SQL = market_jobs.SHARE_VOLUME_BY_SYMBOL_SQL
 
+
 def share_volume_upsert(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The stored per-symbol volume table after merging every micro-batch's changes."""
     run = Run(spark, "share_volume_upsert")
@@ -108,6 +111,7 @@ def _top_symbols(spark: SparkSession, base: str, job: str, segments: int, n: int
 # The last published ranking of every industry equals the batch top five.
 STREAM_TOP_SYMBOLS_SQL = market_jobs.TOP_SYMBOLS_BY_INDUSTRY_SQL
 
+
 def stream_top_symbols(spark: SparkSession, base: str, n: int = market_ops.DEFAULT_TOP_N,
                        segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Live top-n symbols per industry; returns the current ranking of every industry."""
@@ -116,6 +120,7 @@ def stream_top_symbols(spark: SparkSession, base: str, n: int = market_ops.DEFAU
 
 LEADERBOARD_RESTART_RESUME_SQL = market_jobs.TOP_SYMBOLS_BY_INDUSTRY_SQL
 
+
 def leaderboard_restart_resume(spark: SparkSession, base: str, n: int = market_ops.DEFAULT_TOP_N,
                                segments: int = RESTART_SEGMENTS) -> DataFrame:
     """The live top-n stopped after each segment and resumed from its checkpoint."""
@@ -200,6 +205,7 @@ SELECT ticker_key, tick IS NULL AS deleted, tick.price AS price, tick.symbol AS
   FROM ticks WHERE ticker_key IS NOT NULL)
 WHERE rn = 1"""
 
+
 def ticker_changelog(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The latest-price table's changelog; returns each key's last emitted change (deletes included)."""
     return _tick_changes(spark, base, "ticker_changelog", segments).select("ticker_key", "deleted", "price", "symbol")
@@ -208,6 +214,7 @@ def ticker_changelog(spark: SparkSession, base: str, segments: int = DEFAULT_SEG
 # The final state equals the tick log read as a table.
 STREAM_LATEST_TICKS_SQL = tick_jobs.TICKER_LATEST_BY_SYMBOL_SQL
 
+
 def stream_latest_ticks(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The latest tick per key maintained on a live stream; deleted keys absent."""
     changes = _tick_changes(spark, base, "stream_latest_ticks", segments)
@@ -216,6 +223,7 @@ def stream_latest_ticks(spark: SparkSession, base: str, segments: int = DEFAULT_
 
 TICKER_LATEST_UPSERT_SQL = tick_jobs.TICKER_LATEST_BY_SYMBOL_SQL
 
+
 def ticker_latest_upsert(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The stored latest-price table after merging every micro-batch (deletes remove keys)."""
     run = Run(spark, "ticker_latest_upsert")
@@ -250,6 +258,7 @@ def ticker_stream_vs_table_job(spark: SparkSession, base: str, segments: int = D
 # The route folders read back hold exactly the batch routes.
 STREAM_DEPARTMENT_ROUTES_SQL = retail_jobs.DEPARTMENT_ROUTES_SQL
 
+
 def stream_department_routes(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Coffee and electronics purchases of a live stream, written as one folder per route."""
     run = Run(spark, "stream_department_routes")
@@ -262,6 +271,7 @@ def stream_department_routes(spark: SparkSession, base: str, segments: int = DEF
 # The audit table ends with one row per purchase of the watched employee.
 PURCHASE_AUDIT_JOB_SQL = retail_jobs.EMPLOYEE_AUDIT_RECORDS_SQL
 
+
 def purchase_audit_job(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The audit table appended by a live stream, once per purchase of the watched employee."""
     run = Run(spark, "purchase_audit_job")
@@ -282,6 +292,7 @@ def _reward_points(spark: SparkSession, base: str, job: str, segments: int) -> D
 # One reward row per purchase, equal to the batch running totals.
 STREAM_REWARD_POINTS_SQL = retail_jobs.RUNNING_REWARD_POINTS_SQL
 
+
 def stream_reward_points(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """Running reward points per customer name kept in stream state; one row per purchase."""
     return _reward_points(spark, base, "stream_reward_points", segments)
@@ -289,6 +300,7 @@ def stream_reward_points(spark: SparkSession, base: str, segments: int = DEFAULT
 
 REWARDS_RESTART_RESUME_SQL = retail_jobs.RUNNING_REWARD_POINTS_SQL
 
+
 def rewards_restart_resume(spark: SparkSession, base: str, segments: int = RESTART_SEGMENTS) -> DataFrame:
     """The reward stream stopped after each segment and resumed from its checkpoint."""
     return _reward_points(spark, base, "rewards_restart_resume", segments)
