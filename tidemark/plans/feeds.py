@@ -37,10 +37,12 @@ def _quarantine(spark: SparkSession, base: str, table: str, record) -> DataFrame
 
 
 def purchase_feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Raw purchase log records whose payload cannot be decoded, kept as raw bytes for replay."""
     return _quarantine(spark, base, "purchase_feed", PURCHASE)
 
 
 def trade_feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Raw trade log records whose payload cannot be decoded, kept as raw bytes for replay."""
     return _quarantine(spark, base, "trade_feed", TRADE)
 
 

@@ -14,24 +14,29 @@ def trades(spark: SparkSession, base: str, *columns: str) -> DataFrame:
 
 
 def share_volume_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Each trade narrowed to its share volume record: symbol, shares and industry."""
     return market.share_volume_rows(trades(spark, base, "symbol", "shares", "industry"))
 
 
 def share_volume_by_symbol(spark: SparkSession, base: str) -> DataFrame:
+    """Total shares per symbol over the whole log, with the industry of its first trade."""
     return market.share_volume_by_symbol(trades(spark, base, "log_time", "symbol", "shares", "industry"))
 
 
 def trade_rollup_by_symbol(spark: SparkSession, base: str, key: str = "symbol") -> DataFrame:
+    """Trades rolled up per key: shares summed, every other field from the key's first trade."""
     cols = ("log_time", "symbol", "sector", "industry", "shares", "sharePrice", "customerId",
             "transactionTimestamp", "purchase")
     return market.trade_rollup(trades(spark, base, *cols), key)
 
 
 def top_symbols_by_industry(spark: SparkSession, base: str, n: int = market.DEFAULT_TOP_N) -> DataFrame:
+    """The n symbols with the most shares in each industry, ranked, ties broken by symbol."""
     return market.top_n_by_industry(share_volume_by_symbol(spark, base), n)
 
 
 def industry_leaderboard_text(spark: SparkSession, base: str, n: int = market.DEFAULT_TOP_N) -> DataFrame:
+    """Each industry's top-n symbols rendered as the published leaderboard text."""
     return market.leaderboard_text(top_symbols_by_industry(spark, base, n))
 
 
@@ -41,6 +46,7 @@ def symbol_industry_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def industry_share_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Shares and symbols per industry, each symbol counted in its first trade's industry."""
     return market.industry_share_volume(share_volume_by_symbol(spark, base))
 
 

@@ -39,22 +39,26 @@ def masked_purchases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchase_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Each purchase projected to its shopping pattern: zip code, item, date and amount spent."""
     rows = purchases(spark, base, "zipCode", "itemPurchased", "purchaseDate", "price", "quantity")
     return retail.purchase_patterns(rows)
 
 
 def purchase_rewards(spark: SparkSession, base: str) -> DataFrame:
+    """Each purchase's own reward record: key from the customer's name, total spent and points."""
     rows = purchases(spark, base, "firstName", "lastName", "price", "quantity")
     return retail.purchase_rewards(rows)
 
 
 def purchases_over_price(spark: SparkSession, base: str, threshold: float = retail.DEFAULT_PRICE_THRESHOLD) -> DataFrame:
+    """Purchases whose unit price is strictly above the threshold."""
     # The filter sits below the de-duplication, so it is pushed into the scan.
     rows = read_table(spark, base, "purchases").where(retail.price_above(threshold))
     return distinct_by_seq(rows, "customerId", "itemPurchased", "quantity", "price", "purchaseDate")
 
 
 def employee_purchases(spark: SparkSession, base: str, employee_id: str = retail.WATCHED_EMPLOYEE) -> DataFrame:
+    """Purchases rung up by one employee id, compared ignoring case but not trimmed."""
     rows = read_table(spark, base, "purchases").where(retail.by_employee(employee_id))
     return distinct_by_seq(rows, "employeeId", "storeId", "itemPurchased", "purchaseDate")
 
@@ -74,16 +78,19 @@ def employee_audit_records(spark: SparkSession, base: str, employee_id: str = re
 
 
 def purchases_keyed_by_time(spark: SparkSession, base: str) -> DataFrame:
+    """Priced purchases keyed by purchase time in epoch milliseconds, with the 8-byte key."""
     rows = purchases(spark, base, "price", "purchaseDate")
     return retail.keyed_by_time(retail.priced_purchases(rows)).select("seq", "recordKey", "keyBytes", "price")
 
 
 def purchases_keyed_by_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases re-keyed by customer id, as done before joining one customer's purchases."""
     rows = purchases(spark, base, "customerId", "department", "purchaseDate", "price")
     return retail.keyed_by_customer(rows).select("seq", "recordKey", "department", "purchaseDate", "price")
 
 
 def department_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Each purchase routed to the coffee or electronics branch (first match, ignoring case); others dropped."""
     rows = purchases(spark, base, "department")
     return retail.route_by_department(rows).select("seq", "route", "department")
 
@@ -102,20 +109,24 @@ def _routed_for_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def coffee_electronics_pairs(spark: SparkSession, base: str,
                              window_minutes: int = joins.DEFAULT_WINDOW_MINUTES) -> DataFrame:
+    """Every coffee and electronics purchase of one customer at most the window apart, in either order."""
     pairs = joins.coffee_electronics_pairs(_routed_for_pairs(spark, base), window_minutes)
     return pairs.select("coffeeSeq", "electronicsSeq", "customerId", "coffeeTime", "electronicsTime")
 
 
 def correlated_purchases(spark: SparkSession, base: str,
                          window_minutes: int = joins.DEFAULT_WINDOW_MINUTES) -> DataFrame:
+    """Each coffee/electronics pair merged into one record: customer, items, summed unit prices, both times."""
     return joins.correlate_pairs(joins.coffee_electronics_pairs(_routed_for_pairs(spark, base), window_minutes))
 
 
 def customer_pair_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer, how many coffee/electronics pairs occurred and their combined amount."""
     return joins.customer_pair_counts(correlated_purchases(spark, base))
 
 
 def running_reward_points(spark: SparkSession, base: str) -> DataFrame:
+    """Each purchase with the reward points its customer name has earned so far, in arrival order."""
     rows = read_table(spark, base, "purchases").select(
         "seq", "log_time", reward_key().alias("rewardKey"), reward_points().alias("currentRewardPoints"))
     totals = running_total_by_key(rows, "rewardKey", "currentRewardPoints", ("log_time", "seq"),
@@ -124,23 +135,28 @@ def running_reward_points(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reward_points_by_name(spark: SparkSession, base: str) -> DataFrame:
+    """Final standing per reward key: purchases, money spent and points."""
     return retail.reward_standing(purchases(spark, base, "firstName", "lastName", "price", "quantity"))
 
 
 def pattern_amount_by_zip_item(spark: SparkSession, base: str) -> DataFrame:
+    """Purchase pattern amounts summed per store zip code and item."""
     return retail.pattern_amounts(purchase_patterns(spark, base))
 
 
 def namesake_reward_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Reward keys (last,first name) shared by several customer ids, whose points are pooled."""
     return retail.namesake_reward_keys(purchases(spark, base, "firstName", "lastName", "customerId"))
 
 
 def event_time_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases stamped with their purchase date as event time; those without one are rejected."""
     stamped, _rejected = retail.split_event_time(purchases(spark, base, "purchaseDate"))
     return stamped.select("seq", "eventTime")
 
 
 def processing_time_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases stamped with the time they were processed rather than when they happened."""
     return retail.with_processing_time(purchases(spark, base, "price")).select("seq", "price", "processingTime")
 
 
@@ -164,6 +180,7 @@ def route_metrics_tap(spark: SparkSession, base: str, out_dir: str | None = None
 
 
 def pattern_json_encode(spark: SparkSession, base: str) -> DataFrame:
+    """Purchase patterns encoded as UTF-8 JSON in the wire format of the patterns log."""
     tz = session_time_zone(spark)
     patterns = purchase_patterns(spark, base)
     return patterns.select("seq", encode_json(patterns, ["zipCode", "item", "date", "amount"], ("date",), tz)

@@ -13,6 +13,7 @@ DEFAULT_LABEL = "texts"
 
 
 def uppercase_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Each text value upper-cased with the full Unicode mapping, its key kept."""
     rows = read_table(spark, base, "texts").select("seq", "msg_key", "msg_text")
     return text_ops.uppercase_values(rows)
 
