@@ -236,3 +236,29 @@ def test_minutes_behind_front_equals_a_walk_in_arrival_order(spark):
         want[seq] = max((front - event).total_seconds() / 60, 0.0) if front else 0.0
         front = event if front is None else max(front, event)
     assert got == want
+
+
+def test_share_volume_by_side_adds_up_to_the_share_volume(spark):
+    t0 = dt.datetime(2026, 5, 4, 9, 30)
+    rows = [(1, t0, "AAA", "x", 100, True), (2, t0, "AAA", "x", 40, False), (3, t0, "AAA", "x", 7, None),
+            (4, t0, "BBB", "y", 2_000_000_000, True), (5, t0, "BBB", "y", 2_000_000_000, True),
+            (6, t0, None, "y", 5, True)]
+    df = spark.createDataFrame(rows, "seq bigint, log_time timestamp, symbol string, industry string, "
+                                     "shares int, purchase boolean")
+    got = {r["symbol"]: tuple(r)[1:] for r in market.share_volume_by_side(df).collect()}
+    assert got == {"AAA": (100, 40, 7, 3), "BBB": (4_000_000_000, 0, 0, 2)}
+    volume = {r["symbol"]: r["shares"] for r in market.share_volume_by_symbol(df).collect()}
+    assert {s: sum(v[:3]) for s, v in got.items()} == volume
+
+
+def test_price_range_skips_tombstones_and_orders_by_arrival(spark):
+    t0 = dt.datetime(2026, 5, 4, 9, 30)
+    rows = [(1, t0, "k1", (10.0, "AAA")), (2, t0, "k1", (12.5, "AAA")),          # same log time: seq decides
+            (3, t0 + dt.timedelta(minutes=1), "k1", None),                       # a delete
+            (4, t0 + dt.timedelta(minutes=2), "k1", (9.0, "AAA")),
+            (5, t0, "k2", (None, "BBB")), (6, t0, "k2", None),                   # no price at all
+            (7, t0, None, (1.0, "CCC"))]
+    df = spark.createDataFrame(rows, "seq bigint, log_time timestamp, ticker_key string, "
+                                     "tick struct<price: double, symbol: string>")
+    got = {r["ticker_key"]: tuple(r)[1:] for r in ticks.price_range(df).collect()}
+    assert got == {"k1": (10.0, 9.0, 9.0, 12.5, 3)}

@@ -15,8 +15,10 @@ CASES = [
     (market.industry_leaderboard_text, market.INDUSTRY_LEADERBOARD_TEXT_SQL),
     (market.industry_share_volume, market.INDUSTRY_SHARE_VOLUME_SQL),
     (market.symbol_industry_conflicts, market.SYMBOL_INDUSTRY_CONFLICTS_SQL),
+    (market.trade_volume_by_side, market.TRADE_VOLUME_BY_SIDE_SQL),
     (feeds.log_replay_from_offset, feeds.LOG_REPLAY_FROM_OFFSET_SQL),
     (ticks.ticker_latest_by_symbol, ticks.TICKER_LATEST_BY_SYMBOL_SQL),
+    (ticks.ticker_price_range, ticks.TICKER_PRICE_RANGE_SQL),
     (text.labelled_text_lines, text.LABELLED_TEXT_LINES_SQL),
     (retail.purchase_dedup, retail.PURCHASE_DEDUP_SQL),
     (retail.masked_purchases, retail.MASKED_PURCHASES_SQL),

@@ -86,6 +86,25 @@ def symbol_industry_conflicts(trades: DataFrame) -> DataFrame:
             .where(F.size("industries") > 1))
 
 
+def share_volume_by_side(trades: DataFrame) -> DataFrame:
+    """Shares bought, sold and traded without a side flag per symbol, and its trade count.
+
+    The three share figures add up to the symbol's share volume, which counts
+    both sides alike. Aggregated map-side before the shuffle, as the share
+    volume is.
+    """
+    shares = F.col("shares").cast("bigint")
+    side = F.col("purchase")
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, shares)), F.lit(0).cast("bigint"))
+
+    return (trades.where(F.col("symbol").isNotNull())
+            .groupBy("symbol")
+            .agg(total(side).alias("sharesBought"), total(~side).alias("sharesSold"),
+                 total(side.isNull()).alias("sharesUnflagged"), F.count(F.lit(1)).alias("trades")))
+
+
 def industry_share_volume(volumes: DataFrame) -> DataFrame:
     """Shares and symbol count per industry, each symbol in its first trade's industry."""
     return (volumes.where(F.col("industry").isNotNull())

@@ -38,3 +38,21 @@ def tick_stream_view(ticks: DataFrame) -> DataFrame:
     """Every tick record as an event, repeats, null keys and deletes included."""
     return ticks.select(F.lit("stream").alias("view"), "seq", "ticker_key",
                         F.col("tick.price").alias("price"), F.col("tick.symbol").alias("symbol"))
+
+
+def price_range(ticks: DataFrame, order: tuple[str, ...] = ("log_time", "seq")) -> DataFrame:
+    """Per non-null key, the first, last, lowest and highest price of its ticks
+    in arrival order, and how many ticks carried a price.
+
+    A null tick ends a key's current value but not its price history, so it
+    is skipped here rather than clearing the key. All five figures are
+    aggregated map-side before the shuffle, so a busy key costs one partial
+    row per input partition.
+    """
+    price = F.col("tick.price")
+    arrival = F.struct(*[F.col(c) for c in order])
+    return (ticks.where(F.col("ticker_key").isNotNull() & price.isNotNull())
+            .groupBy("ticker_key")
+            .agg(F.min_by(price, arrival).alias("firstPrice"), F.max_by(price, arrival).alias("lastPrice"),
+                 F.min(price).alias("lowPrice"), F.max(price).alias("highPrice"),
+                 F.count(F.lit(1)).alias("ticks")))

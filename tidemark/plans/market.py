@@ -50,6 +50,11 @@ def industry_share_volume(spark: SparkSession, base: str) -> DataFrame:
     return market.industry_share_volume(share_volume_by_symbol(spark, base))
 
 
+def trade_volume_by_side(spark: SparkSession, base: str) -> DataFrame:
+    """Shares bought, sold and without a side flag per symbol, which share volume adds together."""
+    return market.share_volume_by_side(trades(spark, base, "symbol", "shares", "purchase"))
+
+
 # Reference SQL (DuckDB, tables registered as views by name) stating what the
 # jobs above return; tests compare the Spark results with it.
 TRADES_ONCE_SQL = "(SELECT DISTINCT seq, log_time, symbol, sector, industry, shares, sharePrice, customerId, transactionTimestamp, purchase FROM trades)"
@@ -91,3 +96,11 @@ GROUP BY symbol HAVING count(DISTINCT industry) > 1"""
 INDUSTRY_SHARE_VOLUME_SQL = f"""
 SELECT industry, CAST(sum(shares) AS BIGINT) AS shares, count(*) AS symbols
 FROM ({SHARE_VOLUME_BY_SYMBOL_SQL}) WHERE industry IS NOT NULL GROUP BY industry"""
+
+TRADE_VOLUME_BY_SIDE_SQL = f"""
+SELECT symbol,
+       CAST(coalesce(sum(shares) FILTER (WHERE purchase), 0) AS BIGINT) AS sharesBought,
+       CAST(coalesce(sum(shares) FILTER (WHERE NOT purchase), 0) AS BIGINT) AS sharesSold,
+       CAST(coalesce(sum(shares) FILTER (WHERE purchase IS NULL), 0) AS BIGINT) AS sharesUnflagged,
+       count(*) AS trades
+FROM {TRADES_ONCE_SQL} WHERE symbol IS NOT NULL GROUP BY symbol"""
