@@ -13,7 +13,8 @@ def _plan(df):
 
 BATCH_JOBS = [market.share_volume_by_symbol, market.top_symbols_by_industry, market.industry_leaderboard_text,
               ticks.ticker_latest_by_symbol, retail.masked_purchases, retail.running_reward_points,
-              retail.coffee_electronics_pairs, retail.correlated_purchases, retail.purchase_rewards]
+              retail.coffee_electronics_pairs, retail.correlated_purchases, retail.purchase_rewards,
+              market.trade_volume_by_side, ticks.ticker_price_range]
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
@@ -40,6 +41,8 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<seq:bigint,customerId:string,itemPurchased:string,quantity:int,price:double," in plan
     assert "firstName" not in plan
     assert "EqualTo(employeeId,48971)" in _plan(retail.employee_purchases(spark, sf001))
+    side = _plan(market.trade_volume_by_side(spark, sf001))
+    assert "ReadSchema: struct<seq:bigint,symbol:string,shares:int,purchase:boolean>" in side
 
 
 def test_leaderboard_churn_is_consistent_with_the_final_ranking(spark, odd_dir):
