@@ -4,7 +4,7 @@ key equals its sum, and results do not depend on the number of shuffle partition
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
-from tidemark.plans import market, retail
+from tidemark.plans import market, retail, ticks
 
 
 def test_routes_are_disjoint_and_cover_only_matches(spark, odd_dir):
@@ -29,7 +29,7 @@ def test_last_running_total_equals_the_key_sum(spark, odd_dir):
 
 def test_results_do_not_depend_on_shuffle_partitions(spark, odd_dir):
     jobs = [market.share_volume_by_symbol, market.top_symbols_by_industry, retail.running_reward_points,
-            retail.coffee_electronics_pairs]
+            retail.coffee_electronics_pairs, market.trade_volume_by_side, ticks.ticker_price_range]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         results = []
