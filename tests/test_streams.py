@@ -166,3 +166,17 @@ def test_late_pair_misses_reports_a_purchase_that_arrived_behind_the_front(spark
     misses = live.late_pair_misses(spark, base, lateness_minutes=0, segments=2).collect()
     assert [(r["coffeeSeq"], r["electronicsSeq"], r["coffeeMinutesBehind"], r["electronicsMinutesBehind"])
             for r in misses] == [(1, 3, 0.0, 55.0)]
+
+
+def test_versioned_table_keeps_versions_it_did_not_write(spark, run_dir):
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    first = VersionedTable(spark, f"{run_dir}/kv", ["k"], schema)
+    first.apply(0, spark.createDataFrame([("a", 1)], schema))
+    first.apply(1, spark.createDataFrame([("b", 2)], schema))
+    second = VersionedTable(spark, f"{run_dir}/kv", ["k"], schema)   # as after a restart
+    second.apply(2, spark.createDataFrame([("c", 3)], schema))
+    second.apply(3, spark.createDataFrame([("a", 4)], schema))
+    assert VersionedTable(spark, f"{run_dir}/kv", ["k"], schema).versions() == {0, 1, 2, 3}
+    second.apply(4, spark.createDataFrame([("d", 5)], schema))
+    assert VersionedTable(spark, f"{run_dir}/kv", ["k"], schema).versions() == {0, 1, 3, 4}
+    assert sorted(map(tuple, second.read().collect())) == [("a", 4), ("b", 2), ("c", 3), ("d", 5)]
