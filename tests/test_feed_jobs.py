@@ -104,3 +104,10 @@ def test_ingest_equals_decoded_records(spark, sf001):
     want = feeds.decoded_trades(spark, feed)
     got = live.trade_feed_ingest(spark, sf001)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_fanout_restart_ends_like_an_uninterrupted_run(spark, odd_dir):
+    once = sorted(map(tuple, live.retail_fanout_job(spark, odd_dir, segments=1).collect()))
+    resumed = sorted(map(tuple, live.retail_fanout_restart(spark, odd_dir, segments=3).collect()))
+    assert once == resumed
+    assert sum(n for _, n in once) > 0

@@ -1,11 +1,11 @@
-"""Text jobs against Python's full Unicode case mapping, over every text record."""
+"""Text jobs, batch and streaming, against Python's full Unicode case mapping, over every text record."""
 
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
-from tidemark.plans import text
+from tidemark.plans import live, text
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -17,6 +17,13 @@ def test_uppercase_matches_full_unicode_mapping(spark, data_dir, folder):
     assert got == want
 
 
+def test_text_job_writes_every_record_upper_cased(spark, odd_dir):
+    raw = pq.read_table(os.path.join(odd_dir, "texts.parquet"), columns=["seq", "msg_key", "msg_text"]).to_pylist()
+    want = sorted((r["seq"], r["msg_key"], None if r["msg_text"] is None else r["msg_text"].upper()) for r in raw)
+    got = sorted(tuple(r) for r in live.text_uppercase_job(spark, odd_dir).collect())
+    assert got == want
+
+
 def test_uppercase_special_cases(spark):
     df = spark.createDataFrame([(1, "k", "straße ﬁle ıstanbul ǅemal i\t🚀"), (2, None, None), (3, "e", "")],
                                "seq bigint, msg_key string, msg_text string")
