@@ -1,6 +1,9 @@
 """Jobs over the raw JSON logs, checked against computations done here in Python."""
 
+import datetime as dt
+import json
 import os
+import struct
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -8,7 +11,7 @@ import pytest
 
 from tests.test_codec import py_decode
 from tidemark.operators import market as market_ops
-from tidemark.plans import feeds, live
+from tidemark.plans import feeds, live, retail
 from tidemark.schemas import PURCHASE
 
 
@@ -111,3 +114,25 @@ def test_fanout_restart_ends_like_an_uninterrupted_run(spark, odd_dir):
     resumed = sorted(map(tuple, live.retail_fanout_restart(spark, odd_dir, segments=3).collect()))
     assert once == resumed
     assert sum(n for _, n in once) > 0
+
+
+def test_time_keyed_sink_keys_and_masked_values(spark, odd_dir):
+    def mask(card):
+        parts = card.rstrip("-").split("-")
+        return "xxxx" if len(parts) < 4 else "xxxx-xxxx-xxxx-" + parts[3]
+
+    def millis(ts):
+        ts = ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
+        return (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(milliseconds=1)
+
+    raw = pq.read_table(os.path.join(odd_dir, "purchases.parquet"),
+                        columns=["seq", "creditCardNumber", "price", "purchaseDate"]).to_pylist()
+    want = {r["seq"]: (struct.pack(">q", millis(r["purchaseDate"])), mask(r["creditCardNumber"]))
+            for r in raw
+            if r["creditCardNumber"] is not None and r["price"] > 5.0 and r["purchaseDate"] is not None}
+    rows = retail.time_keyed_log_sink(spark, odd_dir).collect()
+    assert {r["topic"] for r in rows} <= {"purchases"}
+    got = {r["seq"]: (bytes(r["recordKey"]), json.loads(bytes(r["recordValue"]).decode("utf-8"))["creditCardNumber"])
+           for r in rows}
+    assert len(rows) == len(got)
+    assert got == want
