@@ -1,5 +1,8 @@
 """Properties over the landed tables: routes are disjoint, the last running total of a
-key equals its sum, and results do not depend on the number of shuffle partitions."""
+key equals its sum, results do not depend on the number of shuffle partitions, and
+processing time is the time of the run."""
+
+import time
 
 from pyspark.sql import functions as F
 
@@ -40,3 +43,12 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, odd_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for a, b in zip(*results):
         assert_same_rows(a, b)
+
+
+def test_processing_time_is_the_time_of_the_run(spark, odd_dir):
+    start = int((time.time() - 1) * 1_000_000)
+    stamped = retail.processing_time_purchases(spark, odd_dir)
+    rows = stamped.select("seq", F.unix_micros("processingTime").alias("micros")).collect()
+    end = int((time.time() + 1) * 1_000_000)
+    assert len(rows) == len({r["seq"] for r in rows}) == retail.purchases(spark, odd_dir).count()
+    assert all(start <= r["micros"] <= end for r in rows)
