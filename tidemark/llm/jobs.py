@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import decontamination, fingerprints, language_id, licenses, line_dedup, near_dedup, quality, sentence_pieces, token_files
+from tidemark.llm import decontamination, fingerprints, language_id, licenses, line_dedup, near_dedup, quality, sentence_pieces, span_dedup, token_files
 from tidemark.llm.common import read_documents, saved
 from tidemark.session import new_run_dir
 from tidemark.tables import table_path
@@ -83,3 +83,9 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """Find license notices in all documents, verbatim or slightly changed."""
     return licenses.find_licenses(read_documents(spark, base, "doc_id", "text"))
+
+
+def repeated_span_removal(spark: SparkSession, base: str) -> DataFrame:
+    """Remove bytes that lie in a string of 100 bytes seen earlier; count them and hash what stays."""
+    kept = span_dedup.remove_repeated_spans(read_documents(spark, base, "doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
