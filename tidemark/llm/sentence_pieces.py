@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,7 @@ _RUN = re.compile(f"(?<!{SPACE})(?={SPACE})")
 class PieceEncoder(dict):
     """Ids of a unit's pieces, kept for units seen before in the task."""
 
-    LIMIT = 1 << 20
+    LIMIT = 600_000
 
     def __init__(self, model_file: str):
         super().__init__()
@@ -49,7 +50,7 @@ class PieceEncoder(dict):
     def __missing__(self, unit: str) -> list[int]:
         ids = self.merge(unit)
         self.fresh.append(unit)
-        if len(unit) <= 40:
+        if len(unit) <= 40 and len(self) < self.LIMIT:
             self[unit] = ids
         return ids
 
@@ -110,8 +111,12 @@ class PieceEncoder(dict):
         for unit, ids in zip((u for u in fresh if u != SPACE), expected):
             if (self.get(unit) or self.merge(unit)) != ids:
                 raise ValueError(f"pieces of {unit!r} differ from the sentencepiece library's")
-        if len(self) > self.LIMIT:
-            self.clear()
+
+
+@lru_cache(maxsize=1)
+def _encoder(model_file: str) -> PieceEncoder:
+    """The encoder with the units seen so far; a Python worker keeps it from task to task."""
+    return PieceEncoder(model_file)
 
 
 def encode_and_decode(docs: DataFrame, model_file: str, keep: list[str] | None = None) -> DataFrame:
@@ -121,7 +126,7 @@ def encode_and_decode(docs: DataFrame, model_file: str, keep: list[str] | None =
     """
 
     def setup():
-        encoder = PieceEncoder(model_file)
+        encoder = _encoder(model_file)
         end = encoder.library.eos_id()
 
         def run(texts: pa.Array):

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,32 +35,51 @@ BITS, WORD = np.uint64(SCALE_BITS), np.uint64(32)
 _BEFORE_WORD = re.compile(r"(?= \S)")
 
 
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+
 class _PieceIds(dict):
     """Ids (as bytes) of a space and the piece after it, encoded on first sight.
 
     The split pattern of byte-level BPE always starts a new token at a space
     that a visible character follows, so such pieces encode the same on their
     own as in their text. Pieces that are empty or start with white space may
-    not; they are refused and the text takes :func:`_encode_spaced`.
+    not; they are refused and the text takes :func:`_encode_spaced`. A token
+    also ends with each run of letters, so what follows a word is looked up
+    apart from it.
     """
 
-    LIMIT = 1 << 20
+    LIMIT = 1_000_000
 
     def __init__(self, tokenizer, kind):
         super().__init__()
         self.ids = lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, kind).tobytes()
+        self.after_word = lru_cache(1 << 14)(self.ids)
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise LookupError(piece)
-        found = self.ids(" " + piece)
-        if len(piece) <= 40:
-            if len(self) >= self.LIMIT:
-                self.clear()
+        word = _LETTERS.match(piece)
+        if word and word[0].isalpha() and word.end() < len(piece):
+            found = self[word[0]] + self.after_word(piece[word.end():])
+        else:
+            found = self.ids(" " + piece)
+        if len(piece) <= 40 and len(self) < self.LIMIT:
             self[piece] = found
         return found
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> tuple[_PieceIds, np.dtype]:
+    """The pieces seen so far; a Python worker keeps them from task to task."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+    return _PieceIds(tokenizer, kind), kind
+
+
 def _encode_spaced(text: str, pieces: _PieceIds) -> bytes:
     return b"".join(pieces[u[1:]] if u[:1] == " " and u[1:2].strip() else pieces.ids(u)
                     for u in _BEFORE_WORD.split(text) if u)
@@ -73,12 +93,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
     """
 
     def setup():
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        pieces, end = _PieceIds(tokenizer, kind), np.array([end_id], kind).tobytes()
+        pieces, kind = _encoder(tokenizer_file)
+        end = np.array([end_id], kind).tobytes()
 
         def encode(text: str | None) -> bytes:
             if not text:
