@@ -152,3 +152,18 @@ def test_wire_dates_mean_utc_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [r.u for r in rows] == [want, want]
     assert [r.text for r in rows] == ["Nov 2, 2026, 4:39:06 AM"] * 2
+
+
+@pytest.mark.parametrize("payload", ['{"quantity":1} {"price":2}', '{"quantity":1}}', "{'quantity':1}", '{"price":"NaN"}',
+                                     '{"price":"12f"}', '[{"quantity":1}]', '{"quantity":1},{"quantity":2}', "5", '{"quantity":1'])
+def test_text_that_is_not_one_object_with_plain_numbers_is_bad(spark, payload):
+    """Payloads damaged on purpose for this test."""
+    row = decode_payloads(spark.createDataFrame([(1, payload)], "seq long, payload string"), PURCHASE).first()
+    assert row.status == "bad"
+
+
+@pytest.mark.parametrize("digits", range(1, 7))
+def test_iso_dates_take_one_to_six_decimals(spark, digits):
+    text = '{"purchaseDate":"2026-11-02T04:39:06.' + "5" * digits + 'Z"}'
+    row = decode_payloads(spark.createDataFrame([(1, text)], "seq long, payload string"), PURCHASE).first()
+    assert row.status == "record" and row.purchaseDate.microsecond == int(("5" * digits).ljust(6, "0"))

@@ -13,7 +13,7 @@ WIRE_DATE_FORMAT = "MMM d, yyyy, h:mm:ss a"
 WIRE_DATE_PARSE_FORMATS = (
     "MMM d, yyyy, h:mm:ss a",
     "MMM d, yyyy h:mm:ss a",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSS]'Z'",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]'Z'",
 )
 NARROW_NO_BREAK_SPACE = "\u202f"
 

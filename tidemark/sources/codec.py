@@ -22,21 +22,22 @@ STATUS_BAD = "bad"
 REASON_MALFORMED = "malformed_json"
 REASON_NUMBER = "unreadable_number"
 REASON_DATE = "unreadable_date"
-_CORRUPT = "_corrupt_record"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def _typed(raw: Column, dtype: T.DataType, session_tz: str) -> tuple[Column, Column]:
     """(decoded value with the missing-field default, flag for a present but unreadable value)."""
+    number = F.when(raw.rlike(_NUMBER), raw)  # casts alone also take "NaN" and "12f"
     if isinstance(dtype, T.IntegerType):
-        as_int = raw.try_cast("int")
-        as_double = raw.try_cast("double")
+        as_int = number.try_cast("int")
+        as_double = number.try_cast("double")
         integral = (as_double.isNotNull() & (as_double == F.floor(as_double))
                     & as_double.between(_INT_MIN, _INT_MAX))
         value = F.when(as_int.isNotNull(), as_int).when(integral, as_double.cast("int"))
         return F.coalesce(value, F.lit(0)), raw.isNotNull() & value.isNull()
     if isinstance(dtype, T.DoubleType):
-        value = raw.try_cast("double")
+        value = number.try_cast("double")
         return F.coalesce(value, F.lit(0.0)), raw.isNotNull() & value.isNull()
     if isinstance(dtype, T.BooleanType):
         low = F.lower(raw)
@@ -62,23 +63,21 @@ def decode_payloads(feed: DataFrame, record: T.StructType, payload: str = "paylo
     is ``record``. All work is per row in the JVM.
     """
     session_tz = _zone(feed, session_tz)
-    raw_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in record.fields]
-                              + [T.StructField(_CORRUPT, T.StringType())])
+    raw_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in record.fields])
     text = F.col(payload).cast("string")
+    # Read as the only element of an array, a payload cannot be followed by more text.
     staged = feed.select(
         *keep, F.col(payload),
         text.alias("_text"),
-        F.from_json(text, raw_schema, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_raw"),
-        F.json_object_keys(text).alias("_keys"),
-    )
+        F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(raw_schema), {"allowSingleQuotes": "false"}).alias("_all"),
+    ).withColumn("_raw", F.when(F.size("_all") == 1, F.element_at("_all", 1)))
     typed, bad_numbers, bad_dates = [], [], []
     for field in record.fields:
         value, bad = _typed(F.col(f"_raw.{field.name}"), field.dataType, session_tz)
         typed.append((field.name, value))
         (bad_dates if isinstance(field.dataType, T.TimestampType) else bad_numbers).append(bad)
     is_null = F.col(payload).isNull() | (F.trim(F.col("_text")) == F.lit("null"))
-    malformed = (F.col("_keys").isNull() | F.col(f"_raw.{_CORRUPT}").isNotNull()
-                 | ~F.rtrim(F.col("_text")).endswith("}"))
+    malformed = F.col("_raw").isNull() | ~F.ltrim(F.col("_text")).startswith("{")
     reason = (F.when(is_null, F.lit(None).cast("string"))
               .when(malformed, F.lit(REASON_MALFORMED))
               .when(_any(bad_numbers), F.lit(REASON_NUMBER))
