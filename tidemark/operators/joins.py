@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tidemark.operators.ranges import range_cuts, range_number
+
 DEFAULT_WINDOW_MINUTES = 20
 
 
@@ -98,16 +100,16 @@ def minutes_behind_front(df: DataFrame, event_time: str, order: tuple[str, ...]
     before it in ``order``; a watermark trails that front by the lateness
     allowance, so a purchase behind it by more than the allowance arrives too
     late to be joined. Rows without an event time are left out. The running
-    maximum runs over arrival ranges: rows are range-partitioned by
-    ``order``, each range takes its own running maximum, and the maxima of
-    earlier ranges (one row per range, ``chunks`` rows in all, so broadcasting
-    them is bounded) are added back. The window is shuffled by range number;
+    maximum runs over arrival ranges, cut once at fixed times: each range takes
+    its own running maximum, and the maxima of earlier ranges (one row per
+    range, at most ``MOST_RANGES``, so broadcasting them is bounded) are added
+    back. The window is shuffled by range number;
     the default of four ranges per shuffle partition keeps hash collisions of
     range numbers from doubling any one task's share.
     """
     n = chunks or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.where(F.col(event_time).isNotNull()).repartitionByRange(n, *order)
-              .withColumn("_chunk", F.spark_partition_id()))
+    timed = df.where(F.col(event_time).isNotNull())
+    ranged = timed.withColumn("_chunk", range_number(order[0], range_cuts(timed, order[0], n)))
     earlier = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(event_time).over(earlier))
     chunk_max = local.groupBy("_chunk").agg(F.max(event_time).alias("_chunk_max"))

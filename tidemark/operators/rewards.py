@@ -1,18 +1,20 @@
 """Running totals per key in arrival order, without hot keys.
 
 A plain window partitioned by key would send every row of a popular key to
-one task. Instead the rows are range-partitioned by arrival order, which
-balances partitions by row count whatever the keys are. Running sums are
-taken within each (key, range partition); each partition's total per key is
-a small row, the totals of earlier partitions are summed per key, and that
+one task. Instead the log is cut into arrival ranges with about as many rows
+each. Running sums are taken within each (key, range); each range's total per
+key is a small row, the totals of earlier ranges are summed per key, and that
 offset is added back. The largest group any task sorts is one key's rows
-within one range partition, so work per task stays bounded as data grows.
+within one range. The cut points are computed once, so a row's range is the
+same wherever the plan needs it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tidemark.operators.ranges import range_cuts, range_number
+
 
 def running_total_by_key(df: DataFrame, key: str, value: str, order: tuple[str, ...],
                          out: str = "runningTotal", chunks: int | None = None,
@@ -20,17 +22,15 @@ def running_total_by_key(df: DataFrame, key: str, value: str, order: tuple[str,
     """Add ``out``: sum of ``value`` over rows of the same ``key`` up to and including this one.
 
     Rows are ordered by ``order``, which must be unique per row (copies
-    aside). ``key`` must not be null. ``chunks`` is the number of arrival
-    ranges (default: the session's shuffle partitions). With ``drop_copies``
-    identical rows count once; copies share their ``order`` values, so the
-    range shuffle already brings them together and no extra shuffle is added.
+    aside) and start with a time or number. ``key`` must not be null.
+    ``chunks`` is the number of arrival ranges (default: the session's shuffle
+    partitions). With ``drop_copies`` identical rows count once; copies share
+    key and range, so the one shuffle by these brings them together.
     """
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
+    chunked = df.withColumn("_chunk", range_number(order[0], range_cuts(df, order[0], n)))
     if drop_copies:
-        ranged = ranged.distinct()
-    # Range partitions are numbered in arrival order, so the partition id is the chunk.
-    chunked = ranged.withColumn("_chunk", F.spark_partition_id())
+        chunked = chunked.repartition(key, "_chunk").distinct()
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.withColumn("_local", F.sum(value).over(within))
     totals = local.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))
