@@ -180,3 +180,30 @@ def test_versioned_table_keeps_versions_it_did_not_write(spark, run_dir):
     second.apply(4, spark.createDataFrame([("d", 5)], schema))
     assert VersionedTable(spark, f"{run_dir}/kv", ["k"], schema).versions() == {0, 1, 3, 4}
     assert sorted(map(tuple, second.read().collect())) == [("a", 4), ("b", 2), ("c", 3), ("d", 5)]
+
+
+def test_a_record_that_lands_ninety_minutes_late_is_counted_once(spark, tmp_path):
+    """Made-up trades: the late one lands in the second batch, and again in the third."""
+    rows = [[(1, "2026-11-02 12:00:00", 5)], [(2, "2026-11-02 10:30:00", 7)], [(2, "2026-11-02 10:30:00", 7), (3, "2026-11-02 12:01:00", 1)]]
+    landing = str(tmp_path / "landing")
+    for batch in rows:
+        df = spark.createDataFrame(batch, "seq long, at string, shares int").select(
+            "seq", F.to_timestamp("at").alias("log_time"), F.lit("AAA").alias("symbol"), "shares", F.lit("x").alias("industry"))
+        df.write.mode("append").parquet(landing)
+        market.start_share_volume_changes(spark.readStream.schema(df.schema).parquet(landing), str(tmp_path / "changes"),
+                                          str(tmp_path / "checkpoint"), {"availableNow": True}).awaitTermination()
+    last = spark.read.parquet(str(tmp_path / "changes")).orderBy(F.desc("batch_id")).first()
+    assert last.shares == 13
+
+
+def test_an_industry_that_loses_its_last_symbol_has_no_ranking(spark, tmp_path):
+    """Made-up trades: an earlier trade arrives later and moves the only symbol to another industry."""
+    landing = str(tmp_path / "landing")
+    for seq, at, industry in [(1, "2026-11-02 12:00:00", "old"), (2, "2026-11-02 11:00:00", "new")]:
+        df = spark.createDataFrame([(seq, at, industry)], "seq long, at string, industry string").select(
+            "seq", F.to_timestamp("at").alias("log_time"), F.lit("AAA").alias("symbol"), F.lit(10).alias("shares"), "industry")
+        df.write.mode("append").parquet(landing)
+        market.start_top_symbols(spark.readStream.schema(df.schema).parquet(landing), *(str(tmp_path / d) for d in (
+            "rankings", "volume", "changes", "checkpoint")), trigger={"availableNow": True}).awaitTermination()
+    current = market.newest_per_group(spark.read.parquet(str(tmp_path / "rankings")), "industry").where("rank > 0")
+    assert [(r.industry, r.symbol, r.shares) for r in current.collect()] == [("new", "AAA", 20)]

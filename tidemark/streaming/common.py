@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# How long after a record's log time a repeated landing of it can still
-# arrive; de-duplication state older than this is dropped.
-DEFAULT_REPEAT_HORIZON = "1 hour"
 
+def once_per_seq(stream: DataFrame) -> DataFrame:
+    """Drop repeated landings (same ``seq``), however late either of them arrives.
 
-def once_per_seq(stream: DataFrame, horizon: str = DEFAULT_REPEAT_HORIZON, time_col: str = "log_time") -> DataFrame:
-    """Drop repeated landings (same ``seq``) within ``horizon`` of log time, across micro-batches.
-
-    State is bounded: a ``seq`` is forgotten once the watermark passes its log time.
+    There is no watermark, since it would also drop the first landing of a
+    late record. The state holds each record number that was read; keep it in
+    RocksDB (``cluster_conf(..., streaming_state=True)``), which spills to disk.
     """
-    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(["seq"])
+    return stream.dropDuplicates(["seq"])
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -59,6 +59,9 @@ def start_share_volume_upsert(trades: DataFrame, table_dir: str, changes_dir: st
 def rerank_changed(table: VersionedTable, batch_id: int, changed: DataFrame, n: int) -> DataFrame:
     """Upsert ``changed`` totals and return fresh top-``n`` rows of every industry they touch.
 
+    An industry left without symbols gets one row with rank 0 and no symbol,
+    which replaces its earlier ranking.
+
     An industry is touched when a changed symbol is in it now or was in it
     before, so a symbol moving between industries updates both.
     """
@@ -67,7 +70,9 @@ def rerank_changed(table: VersionedTable, batch_id: int, changed: DataFrame, n:
     old_industries = before.join(changed.select("symbol"), "symbol", "left_semi").select("industry")
     touched = changed.select("industry").unionByName(old_industries).where(F.col("industry").isNotNull()).distinct()
     current = table.apply(batch_id, changed)
-    return market.top_n_by_industry(current.join(touched, "industry", "left_semi"), n)
+    ranked = market.top_n_by_industry(current.join(touched, "industry", "left_semi"), n)
+    return (touched.join(ranked, "industry", "left").withColumn("rank", F.coalesce("rank", F.lit(0)))
+            .select("industry", "rank", "symbol", "shares"))
 
 
 def landed_changes(batch: DataFrame, changes_dir: str, batch_id: int) -> DataFrame:
@@ -131,7 +136,7 @@ def start_leaderboard(trades: DataFrame, published_dir: str, lines_dir: str, tab
 
 
 def newest_per_group(published: DataFrame, group: str, order: str = "batch_id") -> DataFrame:
-    """Rows of each group's newest micro-batch."""
+    """Rows of each group's newest micro-batch; groups that it left empty have none."""
     newest = published.groupBy(group).agg(F.max(order).alias("_newest"))
     return (published.join(newest, [group])
             .where(F.col(order) == F.col("_newest")).drop("_newest", order))

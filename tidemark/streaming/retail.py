@@ -99,11 +99,12 @@ def pairs_stream(purchases: DataFrame, window_minutes: int = joins.DEFAULT_WINDO
 
     Purchase time is the event time, watermarked ``lateness_minutes`` behind
     the latest seen; join state is dropped once the watermark has passed a
-    purchase by more than the window, and purchases behind the watermark are
-    dropped as late.
+    purchase by more than the window. Purchases at or behind the watermark
+    are dropped as late, so it trails by a millisecond more than the
+    allowance: a purchase exactly that late is still joined.
     """
     events = purchases.where(F.col("purchaseDate").isNotNull()).withWatermark(
-        "purchaseDate", f"{int(lateness_minutes)} minutes")
+        "purchaseDate", f"{int(lateness_minutes) * 60_000 + 1} milliseconds")
     routed = events.withColumn("route", retail.route_of())
 
     def side(name: str) -> DataFrame:
