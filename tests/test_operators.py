@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from tidemark.functions import long_key_bytes, mask_card
 from tidemark.operators import joins, market, retail, ticks
@@ -262,3 +262,17 @@ def test_price_range_skips_tombstones_and_orders_by_arrival(spark):
                                      "tick struct<price: double, symbol: string>")
     got = {r["ticker_key"]: tuple(r)[1:] for r in ticks.price_range(df).collect()}
     assert got == {"k1": (10.0, 9.0, 9.0, 12.5, 3)}
+
+
+def test_running_total_is_right_with_carried_columns_and_a_cached_result(spark):
+    """Made-up rewards: 40,000 rows, one name holding a third of them."""
+    rows = (spark.range(40_000, numPartitions=7)
+            .select(F.col("id").alias("seq"), F.timestamp_seconds(F.col("id") * 37 % 10_007).alias("log_time"),
+                    F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 50).cast("string")).alias("rewardKey"),
+                    (F.col("id") % 11).alias("points"), F.rand(1).alias("carried"), F.lit("x").alias("more")))
+    out = running_total_by_key(rows, "rewardKey", "points", ("log_time", "seq"), out="total").persist()
+    plain = Window.partitionBy("rewardKey").orderBy("log_time", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = rows.select("seq", F.sum("points").over(plain).alias("want"))
+    assert out.count() == 40_000
+    assert out.join(want, "seq").where("total != want").count() == 0
+    out.unpersist()

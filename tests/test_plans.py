@@ -1,10 +1,12 @@
 """Physical plan shape of the batch jobs (no Python on the data path, filters in
 the scan, a partial group limit for top-N and no Cartesian product in the pair
-join), and the leaderboard churn report checked against the final ranking."""
+join), and the leaderboard churn report checked against plain Python."""
+
+from datetime import timedelta
 
 import pytest
 
-from tidemark.plans import live, market, retail, ticks
+from tidemark.plans import market, retail, ticks
 
 
 def _plan(df):
@@ -45,14 +47,21 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<seq:bigint,symbol:string,shares:int,purchase:boolean>" in side
 
 
-def test_leaderboard_churn_is_consistent_with_the_final_ranking(spark, odd_dir):
-    churn = {r["industry"]: r for r in live.leaderboard_churn(spark, odd_dir, segments=4).collect()}
-    final = {}
-    for r in market.top_symbols_by_industry(spark, odd_dir).collect():
-        final.setdefault(r["industry"], set()).add(r["symbol"])
-    assert set(churn) == set(final)
-    for industry, r in churn.items():
-        assert 1 <= r["publications"] <= 4
-        assert r["memberChanges"] < r["publications"]
-        assert r["entries"] >= len(final[industry])
-
+def test_leaderboard_churn_equals_ranking_day_by_day_in_plain_python(spark, odd_dir):
+    rows = sorted(market.trades(spark, odd_dir, "log_time", "symbol", "shares", "industry").where("symbol is not null").collect(),
+                  key=lambda r: (r.log_time, r.seq))
+    industry, total, boards = {}, {}, {}
+    days = [rows[0].log_time.date() + timedelta(k) for k in range((rows[-1].log_time.date() - rows[0].log_time.date()).days + 1)]
+    for r in rows:
+        industry.setdefault(r.symbol, r.industry)
+    for day in days:
+        for r in rows:
+            if r.log_time.date() == day:
+                total[r.symbol] = total.get(r.symbol, 0) + (r.shares or 0)
+        for name in {industry[s] for s in total} - {None}:
+            top = sorted((-v, s) for s, v in total.items() if industry[s] == name)[:5]
+            boards.setdefault(name, []).append({s for _, s in top})
+    want = {name: (len(b), sum(x != y for x, y in zip(b, b[1:])), len(b[0]) + sum(len(y - x) for x, y in zip(b, b[1:])))
+            for name, b in boards.items()}
+    got = {r.industry: (r.publications, r.memberChanges, r.entries) for r in market.leaderboard_churn(spark, odd_dir).collect()}
+    assert got == want

@@ -61,6 +61,27 @@ def leaderboard_line(rank: F.Column, symbol: F.Column, shares: F.Column) -> F.Co
                     F.format_number(shares, 0), F.lit("\n"))
 
 
+def daily_top_n(trades: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The ``n`` symbols with most shares per industry at the end of each arrival day, over all trades so far.
+
+    Trades are summed per symbol and day first; a symbol's total then stands
+    until the next day it is traded, so work after that grows with symbols
+    and days, not with trades.
+    """
+    known = trades.where(F.col("symbol").isNotNull())
+    day = F.to_date("log_time")
+    industry = share_volume_by_symbol(known).select("symbol", "industry")
+    last = F.lit(known.agg(F.max(day)).first()[0]).cast("date")
+    by_day = Window.partitionBy("symbol").orderBy("day")
+    totals = (known.groupBy("symbol", day.alias("day")).agg(F.sum(F.col("shares").cast("bigint")).alias("_sold"))
+              .select("symbol", "day", F.sum("_sold").over(by_day).alias("shares"), F.lead("day").over(by_day).alias("_next")))
+    standing = F.sequence("day", F.coalesce(F.date_sub("_next", 1), last))
+    held = totals.select("symbol", "shares", F.explode(standing).alias("day")).join(industry, "symbol")
+    ranking = Window.partitionBy("industry", "day").orderBy(F.col("shares").desc(), F.col("symbol").asc())
+    return (held.where(F.col("industry").isNotNull()).withColumn("rank", F.row_number().over(ranking))
+            .where(F.col("rank") <= n).select("day", "industry", "rank", "symbol", "shares"))
+
+
 def leaderboard_text(rankings: DataFrame) -> DataFrame:
     """One leaderboard text per industry from its ranked rows (at most n per industry)."""
     entries = F.sort_array(F.collect_list(F.struct(

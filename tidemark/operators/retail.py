@@ -103,7 +103,7 @@ def branch(df: DataFrame, name: str, routes: Sequence[tuple[str, str]] = DEFAULT
     return df.where(route_of(routes) == F.lit(name))
 
 
-def fanout_outputs(df: DataFrame, threshold: float = DEFAULT_PRICE_THRESHOLD,
+def fanout_outputs(threshold: float = DEFAULT_PRICE_THRESHOLD,
                    employee_id: str = WATCHED_EMPLOYEE) -> Column:
     """Array of the retail outputs a masked purchase reaches."""
     return F.array_compact(F.array(
@@ -118,7 +118,7 @@ def fanout_outputs(df: DataFrame, threshold: float = DEFAULT_PRICE_THRESHOLD,
 def tag_fanout(df: DataFrame, threshold: float = DEFAULT_PRICE_THRESHOLD,
                employee_id: str = WATCHED_EMPLOYEE) -> DataFrame:
     """One row per (purchase, output) it reaches, from a single pass."""
-    return df.select("seq", F.explode(fanout_outputs(df, threshold, employee_id)).alias("output"))
+    return df.select("seq", F.explode(fanout_outputs(threshold, employee_id)).alias("output"))
 
 
 def split_event_time(df: DataFrame, time_col: str = "purchaseDate") -> tuple[DataFrame, DataFrame]:

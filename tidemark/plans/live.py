@@ -104,8 +104,8 @@ def _published_rankings(spark: SparkSession, base: str, job: str, segments: int,
 
 
 def _top_symbols(spark: SparkSession, base: str, job: str, segments: int, n: int) -> DataFrame:
-    return market.newest_per_group(_published_rankings(spark, base, job, segments, n), "industry").select(
-        "industry", "rank", "symbol", "shares")
+    newest = market.newest_per_group(_published_rankings(spark, base, job, segments, n), "industry")
+    return newest.where("rank > 0").select("industry", "rank", "symbol", "shares")
 
 
 # The last published ranking of every industry equals the batch top five.
@@ -127,17 +127,6 @@ def leaderboard_restart_resume(spark: SparkSession, base: str, n: int = market_o
     return _top_symbols(spark, base, "leaderboard_restart_resume", segments, n)
 
 
-# Commits of the churn report: each segment of the replayed log is one commit
-# of the live ranking job.
-CHURN_SEGMENTS = 4
-
-
-def leaderboard_churn(spark: SparkSession, base: str, n: int = market_ops.DEFAULT_TOP_N,
-                      segments: int = CHURN_SEGMENTS) -> DataFrame:
-    """Per industry, how often the live top-n changed members between the job's commits."""
-    return market_ops.ranking_churn(_published_rankings(spark, base, "leaderboard_churn", segments, n))
-
-
 def _leaderboard_run(spark: SparkSession, base: str, job: str, segments: int) -> Run:
     run = Run(spark, job)
     replay = run.replay(base, "trade_feed", segments)
@@ -159,7 +148,8 @@ def _leaderboard_run(spark: SparkSession, base: str, job: str, segments: int) ->
 def stock_leaderboard_job(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
     """The market job over the raw trade log; returns each industry's latest leaderboard text."""
     run = _leaderboard_run(spark, base, "stock_leaderboard_job", segments)
-    return market.newest_per_group(_read(spark, run.path("published")), "industry").select("industry", "leaderboard")
+    newest = market.newest_per_group(_read(spark, run.path("published")), "industry")
+    return newest.where("leaderboard != ''").select("industry", "leaderboard")
 
 
 def leaderboard_updates_feed(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:

@@ -23,6 +23,12 @@ def share_volume_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     return market.share_volume_by_symbol(trades(spark, base, "log_time", "symbol", "shares", "industry"))
 
 
+def leaderboard_churn(spark: SparkSession, base: str, n: int = market.DEFAULT_TOP_N) -> DataFrame:
+    """Per industry, how often the top symbols changed members from one day's end to the next."""
+    rows = trades(spark, base, "log_time", "symbol", "shares", "industry")
+    return market.ranking_churn(market.daily_top_n(rows, n), order="day")
+
+
 def trade_rollup_by_symbol(spark: SparkSession, base: str, key: str = "symbol") -> DataFrame:
     """Trades rolled up per key: shares summed, every other field from the key's first trade."""
     cols = ("log_time", "symbol", "sector", "industry", "shares", "sharePrice", "customerId",

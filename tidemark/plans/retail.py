@@ -29,11 +29,17 @@ def purchase_dedup(spark: SparkSession, base: str) -> DataFrame:
     return purchases(spark, base)
 
 
-def masked_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Purchases with the card masked; purchases without a card are left out (quarantined)."""
+def quarantine_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for the rows a run of ``job`` rejects."""
+    return new_run_dir(spark, f"quarantine/{job}")
+
+
+def masked_purchases(spark: SparkSession, base: str, rejected_dir: str | None = None) -> DataFrame:
+    """Purchases with the card masked; those without a card are written to ``rejected_dir``."""
     rows = purchases(spark, base, "creditCardNumber", "customerId", "itemPurchased", "department",
                      "employeeId", "quantity", "price", "purchaseDate")
-    good, _ = retail.split_null_cards(rows)
+    good, rejected = retail.split_null_cards(rows)
+    rejected.write.parquet(rejected_dir or quarantine_dir(spark, "masked_purchases"))
     return good.select("seq", "customerId", mask_card("creditCardNumber").alias("maskedCard"),
                        "itemPurchased", "department", "employeeId", "quantity", "price", "purchaseDate")
 
@@ -96,10 +102,12 @@ def department_routes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def masked_fanout(spark: SparkSession, base: str) -> DataFrame:
-    """Which of the five retail outputs each masked purchase reaches, from one pass."""
-    rows = purchases(spark, base, "creditCardNumber", "department", "price", "purchaseDate", "employeeId")
-    good, _ = retail.split_null_cards(rows)
-    return retail.tag_fanout(retail.mask_purchases(good))
+    """Write masked purchases to a folder per retail output, in one pass; returns what reached each output."""
+    good, _ = retail.split_null_cards(purchases(spark, base))
+    masked = retail.mask_purchases(good)
+    out = new_run_dir(spark, "masked_fanout")
+    masked.select("*", F.explode(retail.fanout_outputs()).alias("output")).write.partitionBy("output").parquet(out)
+    return spark.read.parquet(out).select("seq", "output")
 
 
 def _routed_for_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -149,9 +157,10 @@ def namesake_reward_keys(spark: SparkSession, base: str) -> DataFrame:
     return retail.namesake_reward_keys(purchases(spark, base, "firstName", "lastName", "customerId"))
 
 
-def event_time_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """Purchases stamped with their purchase date as event time; those without one are rejected."""
-    stamped, _rejected = retail.split_event_time(purchases(spark, base, "purchaseDate"))
+def event_time_purchases(spark: SparkSession, base: str, rejected_dir: str | None = None) -> DataFrame:
+    """Purchases stamped with their purchase date as event time; those without one are written to ``rejected_dir``."""
+    stamped, rejected = retail.split_event_time(purchases(spark, base, "purchaseDate"))
+    rejected.write.parquet(rejected_dir or quarantine_dir(spark, "event_time_purchases"))
     return stamped.select("seq", "eventTime")
 
 
