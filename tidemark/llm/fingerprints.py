@@ -45,7 +45,7 @@ def _range_of(value: Column, starts: list) -> Column:
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``: the text of the next document in ascending ``doc_id`` order.
+    """``doc_id``, ``text`` and ``next_text``: the text of the next document in ascending order of ``doc_id``, a number.
 
     The last document gets the first one's text. Rows without a ``doc_id``
     come first, and rows sharing one follow each other by text.
@@ -55,10 +55,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     successor in its own range and no task sorts them all.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select("doc_id").where("doc_id is not null").repartitionByRange(parts, "doc_id")
-    starts = sorted(r[0] for r in dealt.groupBy(F.spark_partition_id()).agg(F.min("doc_id")).collect())
-    if not starts:
-        starts = [0]
+    ids = docs.select("doc_id", F.col("doc_id").cast("double").alias("at")).where("doc_id is not null")
+    cuts = sorted(set(ids.approxQuantile("at", [k / parts for k in range(parts)], 0.25 / parts))) or [0.0]
+    starts = sorted(r[1] for r in ids.groupBy(_range_of(F.col("at"), cuts)).agg(F.min("doc_id")).collect()) or [0]
     some_null = docs.where("doc_id is null").limit(1).count() > 0
     first = F.lit(None if some_null else starts[0])
 
