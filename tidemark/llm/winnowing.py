@@ -24,15 +24,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def marks(hashes: Column, k: int, window: int) -> Column:
     """Marks of an array of word hashes. Fewer than ``k`` words are one k-gram; no words have no marks."""
 
-    def gram(i: Column) -> Callable[[Column], Column]:
-        return lambda h: F.xxhash64(F.slice(h, i + 1, k)).bitwiseAND(F.lit(~_POSITION)).bitwiseOR(_POSITION - i)
-
+    # Reading single elements is faster than slicing. Beyond the end they are null, which hash and minimum skip.
     def grams(h: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - k, F.lit(0))), lambda i: gram(i)(h))
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - k, F.lit(0))), lambda i: F.xxhash64(
+            *(F.get(h, i + n) for n in range(k))).bitwiseAND(F.lit(~_POSITION)).bitwiseOR(_POSITION - i))
 
     def smallest(g: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(g) - window, F.lit(0)))
-        return F.array_distinct(F.transform(starts, lambda j: F.array_min(F.slice(g, j + 1, window))))
+        return F.array_distinct(F.transform(starts, lambda j: F.least(*(F.get(g, j + n) for n in range(window)))))
 
     return bind(hashes, lambda h: F.when(F.size(h) > 0, bind(grams(h), smallest)).otherwise(F.array().cast("array<bigint>")))
 
