@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -25,13 +26,20 @@ from pyspark.sql import DataFrame
 from tidemark.llm.common import with_text_columns
 
 SPACE = "▁"
-_RUN = re.compile(f"(?<!{SPACE})(?={SPACE})")
+_RUN = re.compile("(?<! )(?= )")
+_LETTERS = re.compile(r"[^\W\d_]+")
+NO_PIECE = float("inf")
 
 
 class PieceEncoder(dict):
-    """Ids of a unit's pieces, kept for units seen before in the task."""
+    """Ids of a unit's pieces, kept for units seen before.
+
+    A unit's key is its plain text without the first space. Ids are kept as
+    bytes, 4 for each: they join fast, and the garbage collector skips them.
+    """
 
     LIMIT = 600_000
+    SHORT = 48
 
     def __init__(self, model_file: str):
         super().__init__()
@@ -41,76 +49,91 @@ class PieceEncoder(dict):
         n = self.library.get_piece_size()
         plain = [k for k in range(n) if not (self.library.is_control(k) or self.library.is_unknown(k)
                                              or self.library.is_byte(k) or self.library.is_unused(k))]
-        self.pieces = {self.library.id_to_piece(k): (-self.library.get_score(k), k) for k in plain}
-        if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
+        self.ids = {self.library.id_to_piece(k): k for k in plain}
+        self.costs = {piece: -self.library.get_score(k) for piece, k in self.ids.items()}
+        if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the vocabulary has pieces that span words")
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.fresh: list[str] = []
-
-    def __missing__(self, unit: str) -> list[int]:
-        ids = self.merge(unit)
-        self.fresh.append(unit)
-        if len(unit) <= 40 and len(self) < self.LIMIT:
-            self[unit] = ids
+        #: No piece crosses the end of a run of letters, so what follows a word can be looked up apart from it.
+        self.words_end = not any(a.isalpha() and not b.isalpha() for p in self.ids for a, b in zip(p, p[1:]))
+        self.after_word = lru_cache(1 << 14)(self.merge)
+        self.fresh: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        word = self.words_end and _LETTERS.match(key)
+        if word and word.end() < len(key) and word[0].isalpha():
+            ids = self[word[0]] + self.after_word(key[word.end():])
+        else:
+            ids = self.merge(SPACE + key)
+        self.fresh[key] = ids
+        if len(key) <= 40 and len(self) < self.LIMIT:
+            self[key] = ids
         return ids
 
-    def merge(self, unit: str) -> list[int]:
-        """Encode one escaped unit with an agenda of adjacent pairs."""
-        pieces = self.pieces
-        if unit in pieces and len(unit) == 1:
-            return [pieces[unit][1]]
-        symbols = list(unit)
+    def merge(self, unit: str) -> bytes:
+        """Ids of a text in which no piece crosses an end."""
+        symbols = list(unit.replace(" ", SPACE))
+        symbols = self.merge_short(symbols) if len(symbols) <= self.SHORT else self.merge_long(symbols)
+        try:
+            ids = [self.ids[s] for s in symbols]
+        except KeyError:
+            ids = chain.from_iterable([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()]
+                                      for s in symbols)
+        return array("i", ids).tobytes()
+
+    def merge_short(self, symbols: list[str]) -> list[str]:
+        """Merge pairs with the agenda in a plain list, in the pairs' places: the fastest form for a word."""
+        cost = self.costs.get
+        agenda = [cost(a + b, NO_PIECE) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < NO_PIECE:
+            k = agenda.index(best)
+            symbols[k] += symbols.pop(k + 1)
+            del agenda[k]
+            if k < len(agenda):
+                agenda[k] = cost(symbols[k] + symbols[k + 1], NO_PIECE)
+            if k:
+                agenda[k - 1] = cost(symbols[k - 1] + symbols[k], NO_PIECE)
+        return symbols
+
+    def merge_long(self, symbols: list[str | None]) -> list[str]:
+        """Merge pairs with the agenda in a heap, whose time hardly grows faster than the unit."""
+        cost = self.costs.get
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = []
-        for k in range(n - 1):
-            found = pieces.get(symbols[k] + symbols[k + 1])
-            if found:
-                agenda.append((found[0], k, symbols[k] + symbols[k + 1]))
+        agenda = [(cost(a + b), k, a + b) for k, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in self.costs]
         heapq.heapify(agenda)
         while agenda:
             _, k, pair = heapq.heappop(agenda)
             right = after[k]
-            if symbols[k] is None or right >= n or len(symbols[k]) + len(symbols[right]) != len(pair) \
-                    or symbols[k] + symbols[right] != pair:
+            if symbols[k] is None or right >= n or symbols[k] + symbols[right] != pair:
                 continue  # one side has been merged since
             symbols[k], symbols[right] = pair, None
             after[k] = right = after[right]
             if right < n:
                 before[right] = k
-                found = pieces.get(pair + symbols[right])
-                if found:
-                    heapq.heappush(agenda, (found[0], k, pair + symbols[right]))
+                if pair + symbols[right] in self.costs:
+                    heapq.heappush(agenda, (cost(pair + symbols[right]), k, pair + symbols[right]))
             left = before[k]
-            if left >= 0:
-                found = pieces.get(symbols[left] + pair)
-                if found:
-                    heapq.heappush(agenda, (found[0], left, symbols[left] + pair))
-        ids = []
-        for s in symbols:
-            if s is not None:
-                if s in pieces:
-                    ids.append(pieces[s][1])
-                else:
-                    ids.extend(self.bytes[b] for b in s.encode())
-        return ids
+            if left >= 0 and symbols[left] + pair in self.costs:
+                heapq.heappush(agenda, (cost(symbols[left] + pair), left, symbols[left] + pair))
+        return [s for s in symbols if s is not None]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str | None) -> bytes:
         if not text:
-            return []
-        head, *words = text.replace(SPACE, " ").split(" ")
-        if not head or "" in words:  # runs of spaces
-            return list(chain.from_iterable(map(self.__getitem__, _RUN.split(SPACE + text.replace(" ", SPACE)))))
-        return list(chain(self[SPACE + head], chain.from_iterable(map(self.__getitem__, map(SPACE.__add__, words)))))
+            return b""
+        text = text.replace(SPACE, " ")
+        words = text.split(" ")
+        if "" in words:  # runs of spaces, or spaces at an end
+            words = [u[1:] for u in _RUN.split(" " + text) if u]
+        return b"".join(map(self.__getitem__, words))
 
     def check(self) -> None:
         """Compare units first seen since the last check with the library."""
-        fresh, self.fresh = self.fresh, []
-        plain = [u[1:].replace(SPACE, " ") for u in fresh if u != SPACE]
-        expected = self.library.encode(plain, num_threads=1)
-        for unit, ids in zip((u for u in fresh if u != SPACE), expected):
-            if (self.get(unit) or self.merge(unit)) != ids:
-                raise ValueError(f"pieces of {unit!r} differ from the sentencepiece library's")
+        fresh, self.fresh = self.fresh, {}
+        fresh.pop("", None)  # a space alone, which the library reads as an empty text
+        for key, expected in zip(fresh, self.library.encode(list(fresh), num_threads=1)):
+            if fresh[key] != array("i", expected).tobytes():
+                raise ValueError(f"pieces of {key!r} differ from the sentencepiece library's")
 
 
 @lru_cache(maxsize=1)
@@ -127,15 +150,16 @@ def encode_and_decode(docs: DataFrame, model_file: str, keep: list[str] | None =
 
     def setup():
         encoder = _encoder(model_file)
-        end = encoder.library.eos_id()
+        end = array("i", [encoder.library.eos_id()]).tobytes()
 
         def run(texts: pa.Array):
-            ids = [encoder.encode(t) + [end] for t in texts.to_pylist()]
+            found = [encoder.encode(t) + end for t in texts.to_pylist()]
             encoder.check()
-            sizes = [len(i) for i in ids]
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, sum(sizes))
-            lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), flat)
-            return lists, sizes, encoder.library.decode(ids)
+            flat = np.frombuffer(b"".join(found), np.int32)
+            ends = np.cumsum([len(f) // 4 for f in found])
+            starts = np.concatenate(([0], ends[:-1]))
+            lists = pa.ListArray.from_arrays(np.append(starts, ends[-1]).astype(np.int32), flat)
+            return lists, ends - starts, encoder.library.decode([flat[a:b].tolist() for a, b in zip(starts, ends)])
 
         return run
 
