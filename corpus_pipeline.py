@@ -16,8 +16,14 @@ from tidemark.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep documents with a recognisable language; null texts and texts without letters go."""
-    found = language_id.identify(docs, language_id.learn(docs))
+    """Keep documents with a recognisable language; null texts and texts without letters go.
+
+    Without a labelled document to learn from, every text with a letter stays.
+    """
+    network = language_id.learn(docs)
+    if network is None:
+        return language_id.with_letters(docs)
+    found = language_id.identify(docs, network)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

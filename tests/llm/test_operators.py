@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (decontamination, fingerprints, language_id, licenses, line_dedup, near_dedup, quality,
                           sentence_pieces, span_dedup, token_files)
 
@@ -215,6 +216,13 @@ def test_language_of_held_out_documents(spark, sf001, none):
     assert language_id.learn(none.withColumn("lang", F.lit("en"))) is None
 
 
+def test_unlabelled_documents_with_letters_stay_in_the_corpus(spark):
+    rows = [(1, "Plain words.", None), (2, "日本語", None), (3, None, None), (4, "12 $ 34", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, sf001, docs, none):
     rated = quality.rate_quality(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/labels.parquet").withColumnRenamed("quality", "label")

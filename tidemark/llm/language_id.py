@@ -179,6 +179,15 @@ def has_letter(text: str) -> bool:
     return text.lower() != text.upper() or any(c.isalpha() for c in text)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The documents whose text has a letter."""
+
+    def setup():
+        return lambda texts: [[bool(t) and has_letter(t) for t in texts.to_pylist()]]
+
+    return with_text_columns(docs, "lettered boolean", setup).where("lettered").select(docs.columns)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of documents that training leaves out."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
