@@ -181,6 +181,18 @@ def test_token_files_give_back_every_id(spark, docs, texts, none, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_written_out_special_tokens_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    name = _tokenizer("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(name)
+    rows = list(enumerate(["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y  z\n", "a <|endoftext| > b"]))  # made up for this test
+    got = {r.doc_id: np.frombuffer(r.ids, f"<u{r.id_bytes}").tolist()
+           for r in token_files.tokenize(spark.createDataFrame(rows, "doc_id long, text string"), name).collect()}
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids + [0] for i, t in rows}
+    assert [tokenizer.token_to_id("<|endoftext|>") in ids for _, ids in sorted(got.items())] == [True, True, True, False]
+
+
 def test_each_document_meets_its_successor(docs, texts, none):
     edited = fingerprints.with_edited_text(fingerprints.with_next_text(docs))
     for r in edited.collect():

@@ -53,6 +53,7 @@ class _PieceIds(dict):
 
     def __init__(self, tokenizer, kind):
         super().__init__()
+        self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.ids = lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, kind).tobytes()
         self.after_word = lru_cache(1 << 14)(self.ids)
 
@@ -75,7 +76,6 @@ def _encoder(tokenizer_file: str) -> tuple[_PieceIds, np.dtype]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     return _PieceIds(tokenizer, kind), kind
 
@@ -88,8 +88,8 @@ def _encode_spaced(text: str, pieces: _PieceIds) -> bytes:
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned integers of ``id_bytes`` bytes).
 
-    Null and empty texts hold the end id only. Strings of special tokens in a
-    text are ordinary text.
+    Null and empty texts hold the end id only. Added tokens, such as
+    ``<|endoftext|>``, that are written out in a text keep their own ids.
     """
 
     def setup():
@@ -99,6 +99,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
         def encode(text: str | None) -> bytes:
             if not text:
                 return end
+            if any(t in text for t in pieces.added):  # they can stand inside a piece or reach over several
+                return pieces.ids(text) + end
             first, *rest = text.split(" ")
             try:
                 return b"".join((pieces.ids(first) if first else b"", *map(pieces.__getitem__, rest), end))
