@@ -33,8 +33,8 @@ def unique_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    gone = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep the first document of each group that shares at least 80 % of its five-word shingles, directly or over others."""
+    gone = near_dedup.near_duplicates(docs, size=5, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -110,6 +110,13 @@ def test_near_duplicates_equal_all_pairs(docs, texts, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_copies_with_a_sixth_appended_leave_the_corpus(spark):
+    words = [f"w{k}" for k in range(240)]
+    rows = [(1, " ".join(words[:200])), (2, " ".join(words)), (3, " ".join(words[120:]))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
 def test_large_nodes_are_compared_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "LEAF", 8)
     monkeypatch.setattr(near_dedup, "MOST_DEPTH", 2)

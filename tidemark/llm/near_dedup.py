@@ -20,6 +20,7 @@ never all pairs. Documents without words are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,6 @@ TOKENS = 64
 TREES = 8
 LEAF = 256
 MOST_DEPTH = 12
-#: Share of equal tokens from which a pair's full sets are compared: four standard deviations below the threshold.
-LIKELY = PERCENT / 100 - 4 * (PERCENT / 100 * (1 - PERCENT / 100) / TOKENS) ** 0.5
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -85,18 +84,18 @@ def features(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     return with_text_columns(docs, "n_shingles long, set_id long, tokens binary, shingles binary", setup, ["doc_id"])
 
 
-def _children(rows: DataFrame, root: bool) -> DataFrame:
-    """``node`` and ``doc`` one level further down, from ``doc``, ``tokens`` and, below the root, ``node``."""
-    second = int((100 / PERCENT - 1) * (1 << 20))
+def _children(rows: DataFrame, percent: int, trees: range | None = None) -> DataFrame:
+    """``node`` and ``doc`` one level further down, from ``doc``, ``tokens`` and ``node``, or from the roots of ``trees``."""
+    second = int((100 / percent - 1) * (1 << 20))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch.column("doc").to_numpy()
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
             row = np.arange(len(docs))
-            if root:
-                nodes = np.repeat(mix(np.arange(1, TREES + 1, dtype=np.uint64)), len(docs))
-                row = np.tile(row, TREES)
+            if trees:
+                nodes = np.repeat(mix(np.array(trees, np.uint64) + np.uint64(1)), len(docs))
+                row = np.tile(row, len(trees))
             else:
                 nodes = batch.column("node").to_numpy().view(np.uint64)
             out = []
@@ -111,9 +110,9 @@ def _children(rows: DataFrame, root: bool) -> DataFrame:
     return rows.mapInArrow(run, "node long, doc long")
 
 
-def leaves(classes: DataFrame) -> DataFrame:
+def leaves(classes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups to compare exhaustively: ``node`` and ``doc``. ``classes`` has ``doc`` (a set's id) and ``tokens``."""
-    found, level = None, _children(classes, root=True)
+    found, level = None, _children(classes, percent, range(TREES))
     for depth in range(1, MOST_DEPTH + 1):
         level = saved(level.distinct() if depth > 1 else level, "path_level")
         sizes = saved(level.groupBy("node").count().where("count > 1"), "path_sizes")
@@ -125,7 +124,7 @@ def leaves(classes: DataFrame) -> DataFrame:
             return found
         rest = level.join(large, "node")
         if depth < MOST_DEPTH:
-            level = _children(rest.select("node", "doc").join(classes, "doc"), root=False)
+            level = _children(rest.select("node", "doc").join(classes, "doc"), percent)
     # Each document meets every block of its node, in a group for each pair of blocks.
     blocks = F.ceil(F.col("count") / (LEAF // 2))
     own = F.pmod(F.xxhash64("doc"), blocks)
@@ -147,20 +146,27 @@ def _likely(tokens: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return (tokens[left] == tokens[right]).mean(1, dtype=np.float32)
 
 
-def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _least_likely(percent: int) -> float:
+    """Share of equal tokens from which a pair's full sets are compared: four standard deviations below the threshold."""
+    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / TOKENS) ** 0.5
+
+
+def _with_partner(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the documents that share enough tokens with another one in their node."""
+    least = _least_likely(percent)
     for batch in whole_groups(batches, "node"):
         node = batch.column("node").to_numpy()
         tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
         partner = np.zeros(len(node), bool)
         for left, right in _pairs(node):
-            hit = _likely(tokens, left, right) >= LIKELY
+            hit = _likely(tokens, left, right) >= least
             partner[left[hit]] = partner[right[hit]] = True
         yield batch.select(["node", "doc"]).filter(pa.array(partner))
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compare full sets, likeliest pairs first, and skip pairs that are connected already."""
+    least = _least_likely(percent)
     for batch in whole_groups(batches, "node", 1024):
         node, doc = batch.column("node").to_numpy(), batch.column("doc").to_numpy()
         tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
@@ -170,7 +176,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for left, right in _pairs(node):
             share = _likely(tokens, left, right)
             small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-            hit = (share >= LIKELY) & (100 * small >= PERCENT * large)
+            hit = (share >= least) & (100 * small >= percent * large)
             found.append((left[hit], right[hit], share[hit]))
         root = list(range(len(doc)))
 
@@ -187,7 +193,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if a != b:
                     one, two = sets[left[k]], sets[right[k]]
                     both = len(np.intersect1d(one, two))
-                    if 100 * both >= PERCENT * (len(one) + len(two) - both):
+                    if 100 * both >= percent * (len(one) + len(two) - both):
                         a, b = (a, b) if doc[a] < doc[b] else (b, a)
                         root[b] = a
         tops = np.array([top(k) for k in range(len(doc))])
@@ -195,9 +201,10 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(doc[linked]), pa.array(doc[tops[linked]])], names=["a", "b"])
 
 
-def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links) and ``kept``.
 
+    Documents are linked if they share at least ``percent`` % of their shingles of ``size`` words.
     Each row is judged by its own text, also where rows share a ``doc_id``.
     Rows without words, and rows without a ``doc_id``, are all kept.
     """
@@ -206,13 +213,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     classes = saved(worded.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "set_classes")
     tokens = saved(worded.select(F.col("set_id").alias("doc"), "tokens").dropDuplicates(["doc"]), "minwise_tokens")
 
-    groups = leaves(tokens).join(tokens, "doc").repartition("node").sortWithinPartitions("node")
-    likely = saved(groups.mapInArrow(_with_partner, "node long, doc long"), "likely_duplicates")
+    groups = leaves(tokens, percent).join(tokens, "doc").repartition("node").sortWithinPartitions("node")
+    likely = saved(groups.mapInArrow(partial(_with_partner, percent=percent), "node long, doc long"), "likely_duplicates")
     wanted = likely.select(F.col("doc").alias("set_id")).distinct().join(classes, "set_id")
     sets = (worded.join(wanted.withColumnRenamed("first_doc", "doc_id"), ["set_id", "doc_id"])
             .select(F.col("set_id").alias("doc"), "tokens", "shingles").dropDuplicates(["doc"]))
     compared = likely.join(sets, "doc").repartition("node").sortWithinPartitions("node")
-    component = saved(connected_components(compared.mapInArrow(_linked, "a long, b long")), "components")
+    component = saved(connected_components(compared.mapInArrow(partial(_linked, percent=percent), "a long, b long")), "components")
 
     group = F.coalesce("component", "set_id")
     grouped = classes.join(component, F.col("set_id") == F.col("node"), "left").withColumn("group", group)
