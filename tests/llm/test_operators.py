@@ -126,6 +126,20 @@ def test_large_nodes_are_compared_block_by_block(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_pairs_at_the_threshold_are_found_in_large_nodes(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEAF", 2)
+    draw = np.random.default_rng(3)
+    tokens = draw.integers(0, 1 << 32, (600, near_dedup.TOKENS), np.uint32)
+    tokens[:, :30] = tokens[0, :30]  # a crowd that stays together for long
+    tokens[1::2] = np.where(np.arange(near_dedup.TOKENS) < 54, tokens[::2], tokens[1::2])  # pairs that share 54 of 64
+    rows = spark.createDataFrame([(k, bytearray(t.tobytes())) for k, t in enumerate(tokens)], "doc long, tokens binary")
+    nodes = {}
+    for r in near_dedup.leaves(rows).collect():
+        nodes.setdefault(r.node, set()).add(r.doc)
+    met = {a for docs in nodes.values() for a in docs if a % 2 == 0 and a + 1 in docs}
+    assert len(met) >= 297
+
+
 def test_repeated_spans_equal_a_walk_over_all_strings(docs, texts, none):
     seen = set()
     want = {}
