@@ -230,6 +230,15 @@ def test_texts_that_share_four_words_share_a_mark(spark):
     assert 0 < got[0] < 1 and got[1:] == [0.0, 1.0]
 
 
+def test_texts_without_blanks_are_alike_where_they_are_unchanged(spark):
+    draw = random.Random(2)
+    text, other = ("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(400)) for _ in range(2))  # made up for this test
+    rows = spark.createDataFrame([(text, text[:300] + other[:100]), (text, "x" + text), (text, other)], "one string, other string")
+    marked = rows.select(*(fingerprints.hashes(fingerprints.fingerprint(F.col(c))).alias(c) for c in rows.columns))
+    got = [r[0] for r in marked.select(fingerprints.likeness(F.col("one"), F.col("other"))).collect()]
+    assert 0.5 < got[0] < 0.7 and got[1] > 0.95 and got[2] == 0
+
+
 def test_license_notices_are_found_verbatim_and_slightly_changed(spark, docs, none):
     rows = [(1, "Some text.\nReleased under the MIT License. More."), (2, "released under  the mit license"), (3, "the license of the car"),
             (4, "This work is now licensed under the GNU General Public License, version 3."), (5, None), (5, "")]

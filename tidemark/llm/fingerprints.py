@@ -2,7 +2,9 @@
 
 A fingerprint is the list of marks (:mod:`tidemark.llm.winnowing`) of a text's
 words, with their positions. Texts that share ``GRAM + WINDOW - 1`` words in a
-row share a mark. All steps are DataFrame expressions. Null texts count as
+row share a mark. Of words with more than ``LONG`` bytes, such as sentences of
+scripts without blanks and encoded lines, every ``PIECE`` characters in a row
+count as a word. All steps are DataFrame expressions. Null texts count as
 empty; empty texts have no marks, and two of them are alike.
 """
 
@@ -12,16 +14,33 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidemark.llm.winnowing import mark_hash, marks
+from tidemark.llm.winnowing import bind, mark_hash, marks
 
 GRAM = 2
 WINDOW = 3
+LONG = 48
+PIECE = 4
+
+
+def _pieces(word: Column) -> Column:
+    """Hashes of every ``PIECE`` characters in a row."""
+    # Single characters are looked up in an array: cutting a string walks it from its start each time.
+    return bind(F.split(word, ""), lambda c: F.transform(
+        F.sequence(F.lit(0), F.size(c) - PIECE), lambda i: F.xxhash64(*(F.get(c, i + n) for n in range(PIECE)))))
 
 
 def fingerprint(text: Column) -> Column:
     """Marks of the words of ``text``, in order."""
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    return marks(F.transform(words, lambda w: F.xxhash64(w)), GRAM, WINDOW)
+
+    def is_long(word: Column) -> Column:
+        return F.octet_length(word) > LONG
+
+    def hashed(all_words: Column) -> Column:
+        cut = F.flatten(F.transform(all_words, lambda w: F.when(is_long(w), _pieces(w)).otherwise(F.array(F.xxhash64(w)))))
+        return F.when(F.exists(all_words, is_long), cut).otherwise(F.transform(all_words, lambda w: F.xxhash64(w)))
+
+    return marks(bind(words, hashed), GRAM, WINDOW)
 
 
 def hashes(mark_list: Column) -> Column:
