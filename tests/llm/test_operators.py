@@ -247,6 +247,16 @@ def test_license_notices_are_found_verbatim_and_slightly_changed(spark, docs, no
     assert licenses.find_licenses(docs).count() == 0 and licenses.find_licenses(none).count() == 0
 
 
+def test_similar_licenses_are_told_apart(spark):
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    rows = [("CC-BY-4.0", creative.format("")), ("CC-BY-NC-4.0", creative.format("-NonCommercial")), ("CC-BY-SA-4.0", creative.format("-ShareAlike")),
+            ("CC-BY-NC-ND-4.0", creative.format("-NonCommercial-NoDerivatives")),
+            ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+            ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2.")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name, _ in rows)
+
+
 def test_language_of_held_out_documents(spark, sf001, none):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held_out = language_id.held_out(F.col("doc_id"))
