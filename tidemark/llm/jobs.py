@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import decontamination, fingerprints, language_id, licenses, line_dedup, near_dedup, quality, sentence_pieces, span_dedup, token_files
+from tidemark.llm import (decontamination, fingerprints, language_id, lexical_search, licenses, line_dedup, near_dedup, quality,
+                          sentence_pieces, sharding, span_dedup, token_files, vector_codes)
 from tidemark.llm.common import read_documents, saved
 from tidemark.session import new_run_dir
 from tidemark.tables import table_path
@@ -89,3 +91,26 @@ def repeated_span_removal(spark: SparkSession, base: str) -> DataFrame:
     """Remove bytes that lie in a string of 100 bytes seen earlier; count them and hash what stays."""
     kept = span_dedup.remove_repeated_spans(read_documents(spark, base, "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """Find the ten documents that match each item of the ``benchmark`` table best."""
+    return lexical_search.search(read_documents(spark, base, "doc_id", "text"), spark.read.parquet(table_path(base, "benchmark")))
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Compress the ``embeddings`` table to four bytes a vector and report what each vector and label loses."""
+    coded, books = vector_codes.compress(spark.read.parquet(table_path(base, "embeddings")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_error(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Deal all documents out to 16 shards with about the same bytes, equal texts together."""
+    rows = saved(read_documents(spark, base, "doc_id", "text").select(
+        "doc_id", sharding.text_size("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        sharding.text_group("text").alias("text_group")), "document_sizes")
+    return sharding.assign_shards(rows, "text_group", "size").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
