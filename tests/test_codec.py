@@ -85,6 +85,8 @@ def test_decode_examples(spark):
             (3, b'{"purchaseDate":"2024-01-05T15:04:05Z"}'), (4, b'{"quantity":"3","extra":1}'), (5, None),
             (6, b"null"), (7, b"{bad"), (8, b'{"quantity":"x"}'), (9, b'{"purchaseDate":"yesterday"}'),
             (10, b"[1,2]"), (11, b'{"itemPurchased":"Tom \\u0026 Jerry"}'), (12, b'{"a":1} junk'),
+            (14, b'{"quantity":1}]'), (15, b'{"quantity":1}] x'), (16, b'{"quantity":1},{"quantity":2}'), (17, b'{"quantity":1'),
+            (18, b"{}"), (19, b""), (20, b'{"quantity":1},'), (21, b'{"quantity":2147483648}'),
             (13, "{\"purchaseDate\":\"Jan 5, 2024, 3:04:05 PM\"}".encode())]
     feed = spark.createDataFrame(rows, "seq bigint, payload binary")
     got = {r.seq: r for r in decode_payloads(feed, PURCHASE).collect()}
@@ -97,9 +99,17 @@ def test_decode_examples(spark):
     assert [got[i].reason for i in (7, 8, 9, 10, 12)] == ["malformed_json", "unreadable_number", "unreadable_date",
                                                           "malformed_json", "malformed_json"]
     assert got[1].reason is None and got[5].reason is None
+    assert [got[i].reason for i in (14, 15, 16, 17, 19, 20)] == ["malformed_json"] * 6
+    assert got[18].status == "record" and got[21].reason == "unreadable_number"
     assert got[11].itemPurchased == "Tom & Jerry"
 
 
+def test_each_date_is_parsed_once(spark, sf001):
+    good = feeds.decoded_purchases(spark, spark.read.parquet(os.path.join(sf001, "purchase_feed.parquet")))
+    plan = good.where("price > 5")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("yyyy-MM-dd") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("table,record", [("purchase_feed", PURCHASE), ("trade_feed", TRADE)])
 def test_decode_matches_python_decoder(spark, data_dir, folder, table, record):

@@ -24,29 +24,26 @@ REASON_NUMBER = "unreadable_number"
 REASON_DATE = "unreadable_date"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+# What a missing field of these types stands for.
+_DEFAULTS = {"integer": 0, "double": 0.0, "boolean": False}
+# Field of the element that is added after a payload; no record has it.
+_END = "_end_of_payload"
 
 
-def _typed(raw: Column, dtype: T.DataType, session_tz: str) -> tuple[Column, Column]:
-    """(decoded value with the missing-field default, flag for a present but unreadable value)."""
-    number = F.when(raw.rlike(_NUMBER), raw)  # casts alone also take "NaN" and "12f"
-    if isinstance(dtype, T.IntegerType):
-        as_int = number.try_cast("int")
-        as_double = number.try_cast("double")
-        integral = (as_double.isNotNull() & (as_double == F.floor(as_double))
-                    & as_double.between(_INT_MIN, _INT_MAX))
-        value = F.when(as_int.isNotNull(), as_int).when(integral, as_double.cast("int"))
-        return F.coalesce(value, F.lit(0)), raw.isNotNull() & value.isNull()
-    if isinstance(dtype, T.DoubleType):
-        value = number.try_cast("double")
-        return F.coalesce(value, F.lit(0.0)), raw.isNotNull() & value.isNull()
+def _read(raw: Column, dtype: T.DataType, session_tz: str) -> Column:
+    """What a field's text says, null if it is absent or unreadable. Numbers are doubles, which hold every int."""
+    if isinstance(dtype, (T.IntegerType, T.DoubleType)):
+        return F.when(raw.rlike(_NUMBER), raw).try_cast("double")  # the cast alone also takes "NaN" and "12f"
     if isinstance(dtype, T.BooleanType):
-        low = F.lower(raw)
-        value = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
-        return F.coalesce(value, F.lit(False)), raw.isNotNull() & value.isNull()
-    if isinstance(dtype, T.TimestampType):
-        value = parse_wire_date(raw, session_tz)
-        return value, raw.isNotNull() & value.isNull()
-    return raw, F.lit(False)
+        return F.when(F.lower(raw).isin("true", "false"), F.lower(raw) == "true")
+    return parse_wire_date(raw, session_tz) if isinstance(dtype, T.TimestampType) else raw
+
+
+def _fitting(value: Column, dtype: T.DataType) -> Column:
+    """A value that :func:`_read` found, if the field's type can hold it."""
+    if isinstance(dtype, T.IntegerType):
+        return F.when((value == F.floor(value)) & value.between(_INT_MIN, _INT_MAX), value.cast("int"))
+    return value
 
 
 def _zone(df: DataFrame, session_tz: str | None) -> str:
@@ -63,32 +60,41 @@ def decode_payloads(feed: DataFrame, record: T.StructType, payload: str = "paylo
     is ``record``. All work is per row in the JVM.
     """
     session_tz = _zone(feed, session_tz)
-    raw_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in record.fields])
+    fields = record.fields
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*record.names, _END)])
     text = F.col(payload).cast("string")
-    # Read as the only element of an array, a payload cannot be followed by more text.
-    staged = feed.select(
-        *keep, F.col(payload),
-        text.alias("_text"),
-        F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(raw_schema), {"allowSingleQuotes": "false"}).alias("_all"),
-    ).withColumn("_raw", F.when(F.size("_all") == 1, F.element_at("_all", 1)))
-    typed, bad_numbers, bad_dates = [], [], []
-    for field in record.fields:
-        value, bad = _typed(F.col(f"_raw.{field.name}"), field.dataType, session_tz)
-        typed.append((field.name, value))
-        (bad_dates if isinstance(field.dataType, T.TimestampType) else bad_numbers).append(bad)
-    is_null = F.col(payload).isNull() | (F.trim(F.col("_text")) == F.lit("null"))
-    malformed = F.col("_raw").isNull() | ~F.ltrim(F.col("_text")).startswith("{")
+    # Read as an array with a last element of our own, a payload is neither closed early nor followed by more text.
+    parsed = feed.select(*keep, F.col(payload), F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(schema), {"allowSingleQuotes": "false"}).alias("_all"))
+    whole = (F.size("_all") == 2) & F.get("_all", F.lit(1))[_END].isNotNull() & F.ltrim(text).startswith("{")
+    raw = F.get("_all", F.lit(0))
+    # Later filters stay above explode, so every field is read once however often its value is used.
+    read = parsed.select(*keep, F.col(payload), F.explode(F.array(F.struct(
+        F.coalesce(whole, F.lit(False)).alias("whole"),
+        F.struct(*(raw[f.name].isNotNull().alias(f.name) for f in fields)).alias("given"),
+        F.struct(*(_read(raw[f.name], f.dataType, session_tz).alias(f.name) for f in fields)).alias("found")))).alias("_read"))
+    values = {f.name: _fitting(F.col(f"_read.found.{f.name}"), f.dataType) for f in fields}
+
+    def unreadable(dates: bool) -> Column:
+        return _any([F.col(f"_read.given.{f.name}") & values[f.name].isNull() for f in fields
+                     if isinstance(f.dataType, T.TimestampType) == dates])
+
+    is_null = F.col(payload).isNull() | (F.trim(text) == F.lit("null"))
     reason = (F.when(is_null, F.lit(None).cast("string"))
-              .when(malformed, F.lit(REASON_MALFORMED))
-              .when(_any(bad_numbers), F.lit(REASON_NUMBER))
-              .when(_any(bad_dates), F.lit(REASON_DATE)))
-    staged = staged.withColumn("reason", reason).withColumn(
+              .when(~F.col("_read.whole"), F.lit(REASON_MALFORMED))
+              .when(unreadable(dates=False), F.lit(REASON_NUMBER))
+              .when(unreadable(dates=True), F.lit(REASON_DATE)))
+    staged = read.withColumn("reason", reason).withColumn(
         "status", F.when(is_null, F.lit(STATUS_NULL)).when(F.col("reason").isNotNull(), F.lit(STATUS_BAD))
         .otherwise(F.lit(STATUS_RECORD)))
-    is_record = F.col("status") == F.lit(STATUS_RECORD)
-    return staged.select(*keep, F.col(payload), "status", "reason",
-                         *[F.when(is_record, value).cast(field.dataType).alias(name)
-                           for (name, value), field in zip(typed, record.fields)])
+
+    def decoded(field: T.StructField) -> Column:
+        value = values[field.name]
+        default = _DEFAULTS.get(field.dataType.typeName())
+        value = value if default is None else F.coalesce(value, F.lit(default))
+        return F.when(F.col("status") == STATUS_RECORD, value).cast(field.dataType).alias(field.name)
+
+    return staged.select(*keep, F.col(payload), "status", "reason", *map(decoded, fields))
 
 
 def _any(flags: list[Column]) -> Column:
