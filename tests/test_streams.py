@@ -70,7 +70,7 @@ def test_tick_table_deletes_across_micro_batches(spark, run_dir):
     changes = spark.read.parquet(f"{run_dir}/changes")
     assert {(r.batch_id, r.ticker_key, r.deleted) for r in changes.collect()} == {
         (0, "A", False), (0, "B", False), (1, "B", True)}
-    latest = VersionedTable(spark, f"{run_dir}/latest", ["ticker_key"], ticks.LATEST_SCHEMA).read()
+    latest = ticks.live_prices(ticks.latest_prices_table(spark, f"{run_dir}/latest"))
     assert [tuple(r) for r in latest.collect()] == [("A", 11.0, "A", 3)]
     assert [tuple(r) for r in tick_ops.latest_ticks(table).collect()] == [("A", 11.0, "A", 3)]
 

@@ -1,7 +1,9 @@
-"""Command line: ``python -m tidemark list`` or ``python -m tidemark run JOB BASE [--show N | --out PATH]``.
+"""Command line: ``python -m tidemark list``, ``python -m tidemark run JOB BASE [--show N | --out PATH]``
+or ``python -m tidemark start JOB SOURCE OUT``.
 
-JOB is any public job in ``tidemark.plans`` (a function of the session and
-the folder of landed tables); BASE is that folder.
+``run`` takes any public job in ``tidemark.plans`` (a function of the session
+and the folder of landed tables) and that folder. ``start`` runs a job on a
+live source until it gets an interrupt or a termination signal.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from tidemark import service
 from tidemark.plans import feeds, live, market, retail, text, ticks
 from tidemark.session import build_session
 
@@ -25,6 +28,14 @@ def jobs() -> dict[str, callable]:
     return found
 
 
+def start_offsets(text: str) -> str | dict[int, int | str]:
+    """``earliest``, ``latest`` or offsets by partition, such as ``0=1200,1=latest``."""
+    if "=" not in text:
+        return text
+    pairs = (part.split("=") for part in text.split(","))
+    return {int(p): int(o) if o.isdigit() else o for p, o in pairs}
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m tidemark")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -35,6 +46,16 @@ def main() -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     run.add_argument("--out", help="write the result as Parquet to this folder instead of printing")
     run.add_argument("--master", help="Spark master, e.g. local[*]; default: from the environment")
+    start = sub.add_parser("start", help="run a job on a live source until stopped")
+    start.add_argument("job", choices=service.JOBS)
+    start.add_argument("source", help="kafka://servers/topic, or the folder that the log is landed in")
+    start.add_argument("out", help="folder for outputs and the checkpoint; the same one resumes a stopped job")
+    start.add_argument("--publish", help="kafka://servers to publish to topics instead of a folder below OUT")
+    start.add_argument("--flush", default="10 seconds", help="interval between micro-batches (default 10 seconds)")
+    start.add_argument("--offsets", type=start_offsets, help="where to start: earliest, latest or 0=1200,1=latest")
+    start.add_argument("--partitions", type=int, help="number of the topic's partitions, needed with offsets by partition")
+    start.add_argument("--most", type=int, help="most records (topic) or files (folder) in a micro-batch")
+    start.add_argument("--master", help="Spark master, e.g. local[*]; default: from the environment")
     args = parser.parse_args()
     available = jobs()
     if args.command == "list":
@@ -42,6 +63,10 @@ def main() -> None:
             print(f"{name:32s} {(inspect.getdoc(fn) or '').splitlines()[0] if inspect.getdoc(fn) else ''}")
         return
     spark = build_session(f"tidemark-{args.job}", master=args.master)
+    if args.command == "start":
+        service.run_until_stopped(service.JOBS[args.job](spark, args.source, args.out, args.publish, args.flush, args.offsets,
+                                                         args.partitions, args.most))
+        return
     result = available[args.job](spark, args.base)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidemark.operators.ranges import range_cuts, range_number
+from tidemark.operators.ranges import range_number, range_width
 
 DEFAULT_WINDOW_MINUTES = 20
 
@@ -100,16 +100,15 @@ def minutes_behind_front(df: DataFrame, event_time: str, order: tuple[str, ...]
     before it in ``order``; a watermark trails that front by the lateness
     allowance, so a purchase behind it by more than the allowance arrives too
     late to be joined. Rows without an event time are left out. The running
-    maximum runs over arrival ranges, cut once at fixed times: each range takes
-    its own running maximum, and the maxima of earlier ranges (one row per
-    range, at most ``MOST_RANGES``, so broadcasting them is bounded) are added
-    back. The window is shuffled by range number;
+    maximum runs over arrival ranges of equal width: each range takes its own
+    running maximum, and the maxima of earlier ranges, one row per range, are
+    joined back. The window is shuffled by range number;
     the default of four ranges per shuffle partition keeps hash collisions of
     range numbers from doubling any one task's share.
     """
     n = chunks or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     timed = df.where(F.col(event_time).isNotNull())
-    ranged = timed.withColumn("_chunk", range_number(order[0], range_cuts(timed, order[0], n)))
+    ranged = timed.withColumn("_chunk", range_number(order[0], range_width(timed, order[0], n)))
     earlier = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.max(event_time).over(earlier))
     chunk_max = local.groupBy("_chunk").agg(F.max(event_time).alias("_chunk_max"))
@@ -117,6 +116,41 @@ def minutes_behind_front(df: DataFrame, event_time: str, order: tuple[str, ...]
     offsets = chunk_max.select("_chunk", F.max("_chunk_max").over(earlier_chunks).alias("_offset"))
     front = F.greatest(F.col("_local"), F.col("_offset"))
     behind = (F.unix_micros(front) - F.unix_micros(F.col(event_time))) / F.lit(60_000_000.0)
-    return (local.join(F.broadcast(offsets), "_chunk", "left")
+    return (local.join(offsets, "_chunk", "left")
             .withColumn(out, F.greatest(F.coalesce(behind, F.lit(0.0)), F.lit(0.0)))
             .drop("_chunk", "_local", "_offset"))
+
+
+def with_last_known(rows: DataFrame, marks: DataFrame, key: str, time: str, value: str, order: str = "seq",
+                    ranges: int | None = None) -> DataFrame:
+    """Add ``value``: that of the last mark of the same ``key`` at or before the row's ``time``; null if there is none.
+
+    ``marks`` has ``key``, ``time``, ``order``, which decides between marks of
+    one time, and ``value``, which should not be null. Rows without a key or
+    time stay, with null.
+
+    Rows and marks are sorted together within a key and a range of times, so
+    each row is handled once however many marks precede it, and a busy key is
+    spread over many tasks. Where a range holds no earlier mark, the newest one
+    of the key's earlier ranges counts.
+    """
+    n = ranges or 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = range_width(rows, time, n)
+    known = F.col(key).isNotNull() & F.col(time).isNotNull()
+    # Rows that match nothing are spread by a hash of all their columns.
+    place = F.when(known, range_number(time, width)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(n)))
+    both = (rows.select(F.when(known, F.col(key)).alias("_key"), place.alias("_range"), F.col(time).alias("_time"),
+                        F.struct(*rows.columns).alias("_row"))
+            .unionByName(marks.where(known).select(
+                F.col(key).alias("_key"), range_number(time, width).alias("_range"), F.col(time).alias("_time"),
+                F.col(order).alias("_order"), F.col(value).alias("_value")), allowMissingColumns=True))
+    marked = F.when(F.col("_row").isNull(), F.struct("_time", "_order", "_value"))
+    newest = both.groupBy("_key", "_range").agg(F.max(marked).alias("_newest"))
+    earlier = Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = newest.select("_key", "_range", F.max("_newest").over(earlier)["_value"].alias("_carried"))
+    # At equal times marks come before rows.
+    so_far = (Window.partitionBy("_key", "_range").orderBy("_time", F.col("_row").isNotNull(), "_order")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    local = both.withColumn("_local", F.last("_value", ignorenulls=True).over(so_far)).where("_row is not null")
+    return (local.join(carried, ["_key", "_range"], "left")
+            .select("_row.*", F.coalesce("_local", "_carried").alias(value)))

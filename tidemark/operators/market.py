@@ -156,3 +156,56 @@ def ranking_churn(rankings: DataFrame, order: str = "batch_id") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("publications"),
                  F.count(F.when(changed, True)).alias("memberChanges"),
                  F.sum(F.size("_entered")).cast("bigint").alias("entries")))
+
+
+def bar_parts(trades: DataFrame, minutes: int = 60) -> DataFrame:
+    """Price bars of the given trades alone, in a form that :func:`merged_bars` adds up.
+
+    Trades without a symbol or time are left out. ``barStart`` is a multiple
+    of the bar's length since 1970.
+    """
+    length = F.lit(minutes * 60_000_000)
+    dated = trades.where(F.col("symbol").isNotNull() & F.col("transactionTimestamp").isNotNull())
+    start = F.timestamp_micros(F.floor(F.unix_micros("transactionTimestamp") / length) * length)
+    at = F.struct(F.col("transactionTimestamp").alias("time"), "seq", F.col("sharePrice").alias("price"))
+    return dated.groupBy("symbol", start.alias("barStart")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.max("sharePrice").alias("high"), F.min("sharePrice").alias("low"),
+        F.sum(F.col("shares").cast("long")).alias("volume"), F.count("*").alias("trades"),
+        F.sum(F.col("shares") * F.col("sharePrice")).alias("amount"))
+
+
+def merged_bars(parts: DataFrame, *keys: str) -> DataFrame:
+    """Bars of all trades from bars of some of them."""
+    return parts.groupBy("symbol", "barStart", *keys).agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"), F.min("low").alias("low"),
+        *(F.sum(c).alias(c) for c in ("volume", "trades", "amount")))
+
+
+def price_bars(bars: DataFrame) -> DataFrame:
+    """Merged bars as charts read them: open, high, low and close, volume, trades and average price."""
+    return bars.select("symbol", "barStart", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"),
+                       "volume", "trades", F.when(F.col("volume") != 0, F.col("amount") / F.col("volume")).alias("averagePrice"))
+
+
+def positions(trades: DataFrame) -> DataFrame:
+    """Shares held and money paid and received by account and symbol; trades without either are left out."""
+    bought = F.col("purchase")
+    amount = F.col("shares") * F.col("sharePrice")
+    return trades.where(F.col("customerId").isNotNull() & F.col("symbol").isNotNull()).groupBy("customerId", "symbol").agg(
+        F.sum(F.when(bought, F.col("shares")).otherwise(-F.col("shares")).cast("long")).alias("position"),
+        F.sum(F.when(bought, amount).otherwise(0.0)).alias("boughtAmount"),
+        F.sum(F.when(bought, 0.0).otherwise(amount)).alias("soldAmount"))
+
+
+def merged_positions(parts: DataFrame, *keys: str) -> DataFrame:
+    """Positions from all trades, given those from some of them."""
+    return parts.groupBy("customerId", "symbol", *keys).agg(*(F.sum(c).alias(c) for c in ("position", "boughtAmount", "soldAmount")))
+
+
+def valued_positions(held: DataFrame, prices: DataFrame) -> DataFrame:
+    """Positions at the latest price of their symbol, with the profit made so far; null where the symbol has no price."""
+    latest = prices.select(F.col("ticker_key").alias("symbol"), F.col("price").alias("tickPrice"))
+    value = F.col("position") * F.col("tickPrice")
+    return held.join(latest, "symbol", "left").select(
+        "customerId", "symbol", "position", "boughtAmount", "soldAmount", "tickPrice", value.alias("marketValue"),
+        (value + F.col("soldAmount") - F.col("boughtAmount")).alias("profit"))

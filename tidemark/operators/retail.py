@@ -27,20 +27,29 @@ def split_null_cards(df: DataFrame, card_col: str = "creditCardNumber") -> tuple
     return df.where(F.col(card_col).isNotNull()), df.where(F.col(card_col).isNull())
 
 
+def pattern_fields() -> list[Column]:
+    """Fields of a purchase's shopping pattern: zip code, item, date and amount."""
+    return [F.col("zipCode"), F.col("itemPurchased").alias("item"), F.col("purchaseDate").alias("date"),
+            purchase_total().alias("amount")]
+
+
 def purchase_patterns(df: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """The shopping pattern of each purchase: zip code, item, date and amount."""
     kept = [c for c in keep if c in df.columns]
-    return df.select(*kept, F.col("zipCode"), F.col("itemPurchased").alias("item"),
-                     F.col("purchaseDate").alias("date"), purchase_total().alias("amount"))
+    return df.select(*kept, *pattern_fields())
+
+
+def reward_fields(key: str = "rewardKey") -> list[Column]:
+    """Fields of a purchase's own reward record; ``key`` names the one that holds the reward key."""
+    points = reward_points()
+    return [reward_key().alias(key), purchase_total().alias("purchaseTotal"), points.alias("currentRewardPoints"),
+            points.alias("totalRewardPoints"), F.lit(0).alias("daysFromLastPurchase")]
 
 
 def purchase_rewards(df: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
     """The reward record of each purchase taken on its own."""
     kept = [c for c in keep if c in df.columns]
-    points = reward_points()
-    return df.select(*kept, reward_key().alias("rewardKey"), purchase_total().alias("purchaseTotal"),
-                     points.alias("currentRewardPoints"), points.alias("totalRewardPoints"),
-                     F.lit(0).alias("daysFromLastPurchase"))
+    return df.select(*kept, *reward_fields())
 
 
 def price_above(threshold: float = DEFAULT_PRICE_THRESHOLD) -> Column:

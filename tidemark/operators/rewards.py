@@ -1,19 +1,18 @@
 """Running totals per key in arrival order, without hot keys.
 
 A plain window partitioned by key would send every row of a popular key to
-one task. Instead the log is cut into arrival ranges with about as many rows
-each. Running sums are taken within each (key, range); each range's total per
+one task. Instead the log is cut into arrival ranges of equal width. Running sums are taken within each (key, range); each range's total per
 key is a small row, the totals of earlier ranges are summed per key, and that
 offset is added back. The largest group any task sorts is one key's rows
-within one range. The cut points are computed once, so a row's range is the
-same wherever the plan needs it.
+within one range. The width is computed once, so a row's range is the same
+wherever the plan needs it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidemark.operators.ranges import range_cuts, range_number
+from tidemark.operators.ranges import range_number, range_width
 
 
 def running_total_by_key(df: DataFrame, key: str, value: str, order: tuple[str, ...],
@@ -28,7 +27,7 @@ def running_total_by_key(df: DataFrame, key: str, value: str, order: tuple[str,
     key and range, so the one shuffle by these brings them together.
     """
     n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunked = df.withColumn("_chunk", range_number(order[0], range_cuts(df, order[0], n)))
+    chunked = df.withColumn("_chunk", range_number(order[0], range_width(df, order[0], n)))
     if drop_copies:
         chunked = chunked.repartition(key, "_chunk").distinct()
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark import service
 from tidemark.operators import joins as joins_ops, market as market_ops
 from tidemark.plans import market as market_jobs, retail as retail_jobs, ticks as tick_jobs
 from tidemark.schemas import PURCHASE, TRADE
 from tidemark.session import new_run_dir, session_time_zone
+from tidemark.sources.changes import DAY
 from tidemark.sources.codec import STATUS_BAD, STATUS_RECORD, decode_payloads
 from tidemark.sources.replay import AVAILABLE_NOW, OrderedReplay
 from tidemark.sources.snapshots import VersionedTable, last_emitted
-from tidemark.streaming import ingest, market, retail, text, ticks
+from tidemark.streaming import ingest, market, retail, tables, text, ticks
 from tidemark.tables import read_table
 
 DEFAULT_SEGMENTS = 2
@@ -177,6 +179,43 @@ def purchase_feed_ingest(spark: SparkSession, base: str, segments: int = DEFAULT
     return _feed_ingest(spark, base, "purchase_feed", PURCHASE, "purchase_feed_ingest", segments)
 
 
+# First and last trades of a bar are those of the earliest and latest time, then record number.
+TRADE_BARS_JOB_SQL = f"""
+SELECT symbol, to_timestamp(epoch_us(transactionTimestamp) // 3600000000 * 3600) AS barStart,
+       first(sharePrice ORDER BY transactionTimestamp, seq) AS open, max(sharePrice) AS high, min(sharePrice) AS low,
+       first(sharePrice ORDER BY transactionTimestamp DESC, seq DESC) AS close, CAST(sum(shares) AS BIGINT) AS volume,
+       count(*) AS trades, sum(shares * sharePrice) / nullif(sum(shares), 0) AS averagePrice
+FROM {market_jobs.TRADES_ONCE_SQL} WHERE symbol IS NOT NULL AND transactionTimestamp IS NOT NULL GROUP BY ALL"""
+
+
+def trade_bars_job(spark: SparkSession, base: str, minutes: int = 60, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """Price bars per symbol (open, high, low, close, volume) kept current from the trade stream, late trades included."""
+    run = Run(spark, "trade_bars_job")
+    replay = run.replay(base, "trades", segments)
+    replay.run(lambda: tables.start_price_bars(replay.read_stream(), run.root, run.checkpoint(), minutes, AVAILABLE_NOW, DAY))
+    return market_ops.price_bars(tables.bars_table(spark, run.root).read())
+
+
+PORTFOLIO_VALUATION_JOB_SQL = f"""
+SELECT *, position * tickPrice AS marketValue, position * tickPrice + soldAmount - boughtAmount AS profit FROM (
+  SELECT customerId, h.symbol, position, boughtAmount, soldAmount, price AS tickPrice FROM (
+    SELECT customerId, symbol, CAST(sum(CASE WHEN purchase THEN shares ELSE -shares END) AS BIGINT) AS position,
+           sum(CASE WHEN purchase THEN shares * sharePrice ELSE 0.0 END) AS boughtAmount,
+           sum(CASE WHEN purchase THEN 0.0 ELSE shares * sharePrice END) AS soldAmount
+    FROM {market_jobs.TRADES_ONCE_SQL} WHERE customerId IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL) h
+  LEFT JOIN ({tick_jobs.TICKER_LATEST_BY_SYMBOL_SQL}) k ON h.symbol = k.ticker_key)"""
+
+
+def portfolio_valuation_job(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """Every account's holdings at the latest ticker prices, from positions and prices that two streams keep current."""
+    run = Run(spark, "portfolio_valuation_job")
+    trades, prices = run.replay(base, "trades", segments), run.replay(base, "ticks", segments)
+    trades.run(lambda: tables.start_positions(trades.read_stream(), run.root, run.checkpoint("positions"), AVAILABLE_NOW, DAY))
+    prices.run(lambda: ticks.start_latest_upsert(prices.read_stream(), run.path("prices"), run.checkpoint("prices"), AVAILABLE_NOW))
+    return market_ops.valued_positions(tables.positions_table(spark, run.root).read(),
+                                       ticks.live_prices(ticks.latest_prices_table(spark, run.path("prices"))))
+
+
 # ------------------------------------------------------------------ ticks
 
 def _tick_changes(spark: SparkSession, base: str, job: str, segments: int) -> DataFrame:
@@ -220,7 +259,7 @@ def ticker_latest_upsert(spark: SparkSession, base: str, segments: int = DEFAULT
     replay = run.replay(base, "ticks", segments)
     replay.run(lambda: ticks.start_latest_upsert(replay.read_stream(), run.path("latest"),
                                                  run.checkpoint(), AVAILABLE_NOW))
-    return VersionedTable(spark, run.path("latest"), ["ticker_key"], ticks.LATEST_SCHEMA).read()
+    return ticks.live_prices(ticks.latest_prices_table(spark, run.path("latest")))
 
 
 def ticker_stream_vs_table_job(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
@@ -392,6 +431,30 @@ def retail_join_job(spark: SparkSession, base: str, segments: int = DEFAULT_SEGM
         "firstPurchaseTime", "secondPurchaseTime")
 
 
+def daily_store_sales_job(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:
+    """Each store's daily sales kept current from the raw purchase log; re-sent records count once, late ones on their day."""
+    run = Run(spark, "daily_store_sales_job")
+    replay = run.replay(base, "purchase_feed", segments)
+    replay.run(lambda: tables.start_daily_sales(replay.read_stream(), run.root, run.checkpoint(), AVAILABLE_NOW))
+    return tables.daily_sales_table(spark, run.root).read().drop("part")
+
+
+def live_retail_job(spark: SparkSession, base: str, segments: int = RESTART_SEGMENTS, flush: str = "0 seconds") -> DataFrame:
+    """The retail job left running while the raw purchase log arrives, stopped once and resumed; returns what it published."""
+    run = Run(spark, "live_retail_job")
+    arriving = OrderedReplay(read_table(spark, base, "purchase_feed").drop("seq"), run.path("landing"), segments)
+    query = None
+    for k in range(arriving.segment_count()):
+        arriving.land(k)
+        if k < 2:  # started on the first segment, started again on the second
+            if query:
+                query.stop()
+            query = service.start_retail(spark, run.path("landing"), run.path("out"), flush=flush)
+        query.processAllAvailable()
+    query.stop()
+    return _read(spark, run.path("out/records")).drop("batch_id")
+
+
 # ------------------------------------------------------------------- text
 
 def text_uppercase_job(spark: SparkSession, base: str, segments: int = DEFAULT_SEGMENTS) -> DataFrame:

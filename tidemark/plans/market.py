@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import market
+from tidemark.operators.joins import with_last_known
 from tidemark.tables import distinct_by_seq, read_table
 
 
@@ -61,6 +62,19 @@ def trade_volume_by_side(spark: SparkSession, base: str) -> DataFrame:
     return market.share_volume_by_side(trades(spark, base, "symbol", "shares", "purchase"))
 
 
+def trade_price_check(spark: SparkSession, base: str) -> DataFrame:
+    """Each trade beside the ticker price in force when it was made, and how far its own price was off."""
+    made = trades(spark, base, "symbol", "transactionTimestamp", "sharePrice")
+    ticks = distinct_by_seq(read_table(spark, base, "ticks"), "log_time", "ticker_key", "tick")
+    # A deleted key leaves an empty price, which hides the older ones.
+    prices = ticks.select(F.col("ticker_key").alias("symbol"), F.col("log_time").alias("transactionTimestamp"), "seq",
+                          F.struct(F.when(F.col("tick").isNotNull(), F.col("seq")).alias("seq"), "tick.price").alias("tick"))
+    price, tick = F.col("sharePrice"), F.col("tick.price")
+    return with_last_known(made, prices, "symbol", "transactionTimestamp", "tick").select(
+        "seq", "symbol", "transactionTimestamp", "sharePrice", F.col("tick.seq").alias("tickSeq"), tick.alias("tickPrice"),
+        F.when(tick != 0, (price - tick) / tick).alias("deviation"))
+
+
 # Reference SQL (DuckDB, tables registered as views by name) stating what the
 # jobs above return; tests compare the Spark results with it.
 TRADES_ONCE_SQL = "(SELECT DISTINCT seq, log_time, symbol, sector, industry, shares, sharePrice, customerId, transactionTimestamp, purchase FROM trades)"
@@ -110,3 +124,12 @@ SELECT symbol,
        CAST(coalesce(sum(shares) FILTER (WHERE purchase IS NULL), 0) AS BIGINT) AS sharesUnflagged,
        count(*) AS trades
 FROM {TRADES_ONCE_SQL} WHERE symbol IS NOT NULL GROUP BY symbol"""
+
+# The newest tick of a symbol at each log time; a trade takes the last one at or before its own time.
+TRADE_PRICE_CHECK_SQL = f"""
+SELECT t.seq, t.symbol, t.transactionTimestamp, t.sharePrice, CASE WHEN k.tick IS NOT NULL THEN k.seq END AS tickSeq,
+       k.tick.price AS tickPrice, (t.sharePrice - k.tick.price) / nullif(k.tick.price, 0) AS deviation
+FROM {TRADES_ONCE_SQL} t ASOF LEFT JOIN (
+  SELECT ticker_key, log_time, max(seq) AS seq, arg_max(struct_pack(t := tick), seq).t AS tick
+  FROM ticks WHERE ticker_key IS NOT NULL GROUP BY ticker_key, log_time) k
+ON t.symbol = k.ticker_key AND t.transactionTimestamp >= k.log_time"""

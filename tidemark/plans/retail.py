@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from tidemark.functions import epoch_millis, long_key_bytes, mask_card, reward_key, reward_points
-from tidemark.operators import joins, retail
+from tidemark.operators import customers, joins, retail, trips
 from tidemark.operators.rewards import running_total_by_key
 from tidemark.schemas import PURCHASE_COLUMNS
 from tidemark.session import new_run_dir, session_time_zone
 from tidemark.sources import log
 from tidemark.sources.codec import encode_json
-from tidemark.tables import distinct_by_seq, read_table
+from tidemark.tables import distinct_by_seq, read_table, written
 
 
 def purchases(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -220,6 +220,23 @@ def time_keyed_log_sink(spark: SparkSession, base: str, out_dir: str | None = No
     return log.read_log(spark, target)
 
 
+def shopping_trips(spark: SparkSession, base: str, gap_minutes: float = trips.DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Each customer's purchases grouped into shopping trips across stores, parted by gaps of over 20 minutes."""
+    rows = purchases(spark, base, "customerId", "purchaseDate", "storeId", "department", "price", "quantity")
+    return trips.shopping_trips(rows, gap_minutes)
+
+
+def department_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of departments visited on the same trip, and how much more often than by chance."""
+    return trips.department_affinity(written(shopping_trips(spark, base).select("departments"), "trip_departments"))
+
+
+def customer_value_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer's last purchase, number of purchases and money spent, each scored from 1 to 5 among all customers."""
+    totals = customers.customer_totals(purchases(spark, base, "customerId", "purchaseDate", "price", "quantity"))
+    return customers.scored_customers(written(totals, "customer_totals"))
+
+
 # Reference SQL (DuckDB, tables registered as views by name) stating what the
 # jobs above return; tests compare the Spark results with it.
 PURCHASES_ONCE_SQL = """(SELECT DISTINCT seq, log_time, firstName, lastName, customerId, creditCardNumber,
@@ -332,3 +349,33 @@ ROUTE_METRICS_TAP_SQL = f"""
 SELECT 'coffee' AS metric, count(*) FILTER (WHERE ({ROUTE_SQL}) = 'coffee') AS value FROM {PURCHASES_ONCE_SQL}
 UNION ALL SELECT 'electronics', count(*) FILTER (WHERE ({ROUTE_SQL}) = 'electronics') FROM {PURCHASES_ONCE_SQL}
 UNION ALL SELECT 'purchases', count(*) FILTER (WHERE price > 5.0) FROM {PURCHASES_ONCE_SQL}"""
+
+SHOPPING_TRIPS_SQL = f"""
+SELECT customerId, min(purchaseDate) AS tripStart, max(purchaseDate) AS tripEnd, count(*) AS purchases,
+       count(DISTINCT storeId) AS stores,
+       coalesce(list_sort(list(DISTINCT lower(department)) FILTER (department IS NOT NULL)), []) AS departments,
+       sum(price * quantity) AS amount
+FROM (SELECT *, sum(starts) OVER (PARTITION BY customerId ORDER BY purchaseDate) AS run FROM (
+  SELECT *, CAST(epoch_us(purchaseDate) - lag(epoch_us(purchaseDate)) OVER (PARTITION BY customerId ORDER BY purchaseDate)
+                 > 1200000000 AS INTEGER) AS starts
+  FROM {PURCHASES_ONCE_SQL} WHERE customerId IS NOT NULL AND purchaseDate IS NOT NULL))
+GROUP BY customerId, coalesce(run, 0)"""
+
+DEPARTMENT_AFFINITY_SQL = f"""
+WITH trips AS (SELECT row_number() OVER () AS trip, departments FROM ({SHOPPING_TRIPS_SQL})),
+     visits AS (SELECT trip, unnest(departments) AS department FROM trips),
+     single AS (SELECT department, count(*) AS trips FROM visits GROUP BY department),
+     pairs AS (SELECT a.department AS a, b.department AS b, count(*) AS trips
+               FROM visits a JOIN visits b ON a.trip = b.trip AND a.department < b.department GROUP BY ALL)
+SELECT a AS departmentA, b AS departmentB, pairs.trips, sa.trips AS tripsA, sb.trips AS tripsB,
+       pairs.trips * (SELECT count(*) FROM trips)::DOUBLE / (sa.trips * sb.trips::DOUBLE) AS lift
+FROM pairs JOIN single sa ON a = sa.department JOIN single sb ON b = sb.department"""
+
+# rank() - 1 customers have a lower value.
+CUSTOMER_VALUE_SCORES_SQL = f"""
+SELECT customerId, lastPurchase, purchases, spent,
+       CAST(1 + 5 * (rank() OVER (ORDER BY lastPurchase) - 1) // count(*) OVER () AS INTEGER) AS recencyScore,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER) AS frequencyScore,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS spendScore
+FROM (SELECT customerId, max(purchaseDate) AS lastPurchase, count(*) AS purchases, round(sum(price * quantity), 2) AS spent
+      FROM {PURCHASES_ONCE_SQL} WHERE customerId IS NOT NULL AND purchaseDate IS NOT NULL GROUP BY customerId)"""

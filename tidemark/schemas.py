@@ -78,12 +78,6 @@ SHARE_VOLUME = T.StructType([
     T.StructField("shares", T.LongType()),
     T.StructField("industry", T.StringType()),
 ])
-LATEST_TICK = T.StructType([
-    T.StructField("ticker_key", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("seq", T.LongType()),
-])
 REWARD_ROW = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("rewardKey", T.StringType()),
@@ -91,3 +85,37 @@ REWARD_ROW = T.StructType([
     T.StructField("totalRewardPoints", T.LongType()),
 ])
 REWARD_TOTAL = T.StructType([T.StructField("rewardKey", T.StringType()), T.StructField("total", T.LongType())])
+
+_BAR_TRADE = T.StructType([T.StructField("time", T.TimestampType()), T.StructField("seq", T.LongType()), T.StructField("price", T.DoubleType())])
+BARS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("barStart", T.TimestampType()),
+    T.StructField("first", _BAR_TRADE),
+    T.StructField("last", _BAR_TRADE),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("volume", T.LongType()),
+    T.StructField("trades", T.LongType()),
+    T.StructField("amount", T.DoubleType()),
+])
+POSITIONS = T.StructType([
+    T.StructField("customerId", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("position", T.LongType()),
+    T.StructField("boughtAmount", T.DoubleType()),
+    T.StructField("soldAmount", T.DoubleType()),
+])
+STORE_DAY = [T.StructField("saleDate", T.DateType()), T.StructField("storeId", T.StringType())]
+# Purchases of one customer in one store on one day.
+VISITS = T.StructType(STORE_DAY + [
+    T.StructField("customerId", T.StringType()),
+    T.StructField("purchases", T.LongType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("revenue", T.DoubleType()),
+])
+DAILY_SALES = T.StructType(STORE_DAY + [
+    T.StructField("purchases", T.LongType()),
+    T.StructField("customers", T.LongType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("revenue", T.DoubleType()),
+])

@@ -12,6 +12,9 @@ import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
+
+from tidemark.schemas import FEED_TABLE
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -25,6 +28,10 @@ def read_from_offsets(feed: DataFrame, starts: Mapping[int, int | str] | None =
     Partitions not named are read from 0. The condition is a plain filter on
     partition and offset, so it reaches the Parquet scan.
     """
+    return from_offsets(feed, starts).select("seq", "log_partition", "log_offset", "payload")
+
+
+def from_offsets(feed: DataFrame, starts: Mapping[int, int | str] | None) -> DataFrame:
     cond = None
     for partition, start in (starts or {}).items():
         if start == LATEST:
@@ -33,8 +40,7 @@ def read_from_offsets(feed: DataFrame, starts: Mapping[int, int | str] | None =
             offset = 0 if start == EARLIEST else int(start)
             keep = (F.col("log_partition") != F.lit(int(partition))) | (F.col("log_offset") >= F.lit(offset))
         cond = keep if cond is None else cond & keep
-    rows = feed.where(cond) if cond is not None else feed
-    return rows.select("seq", "log_partition", "log_offset", "payload")
+    return feed.where(cond) if cond is not None else feed
 
 
 def keyed_records(df: DataFrame, topic: str, key: F.Column | None, value: F.Column,
@@ -58,41 +64,73 @@ def write_text_lines(lines: DataFrame, path: str, line_col: str = "line", mode:
     lines.select(F.col(line_col).alias("value")).write.mode(mode).text(path)
 
 
-def kafka_starting_offsets(topic: str, starts: Mapping[int, int | str] | None) -> str:
+def kafka_starting_offsets(topic: str, starts: Mapping[int, int | str] | str | None, partitions: int | None = None) -> str:
     """``startingOffsets`` option for a Kafka source: ``earliest``, ``latest`` or per-partition offsets.
 
     Per-partition values use the connector's JSON form, where -2 means
-    earliest and -1 latest; partitions not named start from the earliest.
+    earliest and -1 latest. The connector wants every partition of the topic
+    named, so ``partitions``, their number, is needed; those not in ``starts``
+    start from the earliest.
     """
     if not starts:
         return EARLIEST
     if isinstance(starts, str):
         return starts
+    if partitions is None or max(starts) >= partitions:
+        raise ValueError("per-partition start offsets need the topic's number of partitions")
     codes = {EARLIEST: -2, LATEST: -1}
-    per_partition = {str(int(p)): codes.get(o, o) if isinstance(o, str) else int(o) for p, o in starts.items()}
-    return json.dumps({topic: per_partition})
+    return json.dumps({topic: {str(p): int(codes.get(starts.get(p, EARLIEST), starts.get(p))) for p in range(partitions)}})
 
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
-               starts: Mapping[int, int | str] | str | None = None, streaming: bool = True) -> DataFrame:
-    """A Kafka topic as a (streaming) DataFrame with the feed's column names:
+               starts: Mapping[int, int | str] | str | None = None, partitions: int | None = None,
+               most_records: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream with the feed's column names:
     ``log_partition``, ``log_offset``, ``log_time``, ``msg_key`` and ``payload``.
 
-    The feed jobs also expect a record number ``seq``; add one the producer
-    writes (for example a header or payload field) before using them. Needs
-    the Spark Kafka connector on the classpath.
+    ``most_records`` bounds a micro-batch. Needs the Spark Kafka connector on
+    the classpath.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", kafka_starting_offsets(topic, starts, partitions)))
+    if most_records:
+        reader = reader.option("maxOffsetsPerTrigger", str(most_records))
+    return reader.load().select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
+                                F.col("timestamp").alias("log_time"), F.col("key").alias("msg_key"),
+                                F.col("value").alias("payload"))
+
+
+def read_landing_folder(spark: SparkSession, path: str, starts: Mapping[int, int | str] | None = None,
+                        most_files: int | None = None) -> DataFrame:
+    """A folder that a raw log is landed in as a stream with the same columns as :func:`read_kafka`.
+
+    ``starts`` maps partitions to the first offset to read (others from the
+    earliest); ``most_files`` bounds a micro-batch.
     """
-    reader = spark.readStream if streaming else spark.read
-    df = (reader.format("kafka")
-          .option("kafka.bootstrap.servers", bootstrap_servers)
-          .option("subscribe", topic)
-          .option("startingOffsets", kafka_starting_offsets(topic, starts))
-          .load())
-    return df.select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
-                     F.col("timestamp").alias("log_time"), F.col("key").alias("msg_key"),
-                     F.col("value").alias("payload"))
+    if LATEST in (starts or {}).values():
+        raise ValueError("a landing folder has no latest offset to start from; name the offset")
+    schema = StructType([f for f in FEED_TABLE if f.name != "seq"])
+    reader = spark.readStream.schema(schema)
+    if most_files:
+        reader = reader.option("maxFilesPerTrigger", str(most_files))
+    return from_offsets(reader.parquet(path), starts)
 
 
 def to_kafka_envelope(records: DataFrame) -> DataFrame:
-    """Log envelope rows as the Kafka sink takes them (``topic``, ``key``, ``value``)."""
-    return records.select("topic", F.col("recordKey").alias("key"), F.col("recordValue").alias("value"))
+    """Log envelope rows as the Kafka sink takes them (``topic``, ``key``, ``value``).
+
+    Where the rows tell the position they were made from (``log_partition``,
+    ``log_offset``), it goes along as headers: a retried write can send a
+    record again, and readers know it by topic and position.
+    """
+    position = [F.struct(F.lit(c).alias("key"), F.encode(F.col(c).cast("string"), "UTF-8").alias("value"))
+                for c in ("log_partition", "log_offset") if c in records.columns]
+    return records.select("topic", F.col("recordKey").alias("key"), F.col("recordValue").alias("value"),
+                          *([F.array(*position).alias("headers")] if position else []))
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+    """Send log envelope rows to the topics they name. Needs the Spark Kafka connector."""
+    to_kafka_envelope(records).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import labelled_line
 from tidemark.operators import ticks as tick_ops
-from tidemark.schemas import LATEST_TICK
-from tidemark.sources.snapshots import VersionedTable
+from tidemark.schemas import TICKS_TABLE
+from tidemark.sources.changes import ChangeTable, key_part
 from tidemark.streaming.common import start_writer, write_batch
 
-LATEST_SCHEMA = LATEST_TICK
+PRICE_PARTS = 16
 DEFAULT_FLUSH = {"processingTime": "15 seconds"}
 STREAM_LABEL = "Stocks-KStream"
 TABLE_LABEL = "Stocks-KTable"
@@ -52,22 +52,39 @@ def start_tick_changelog(ticks: DataFrame, changes_dir: str, checkpoint: str,
     return start_writer(writer, checkpoint, trigger, "tick_changelog")
 
 
+def _newest_ticks(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("log_time", "seq", "tick")).alias("_newest")
+    return rows.groupBy("ticker_key", "part").agg(newest).select("ticker_key", "_newest.*", "part")
+
+
+def latest_prices_table(spark: SparkSession, root: str) -> ChangeTable:
+    """The newest tick of every key, deletes included, in parts by a hash of the key."""
+    return ChangeTable(spark, root, TICKS_TABLE, _newest_ticks)
+
+
+def live_prices(table: ChangeTable) -> DataFrame:
+    """Key, price, symbol and record number of every key that is not deleted."""
+    return table.read().where("tick is not null").select("ticker_key", "tick.price", "tick.symbol", "seq")
+
+
 def start_latest_upsert(ticks: DataFrame, table_dir: str, checkpoint: str,
                         trigger: dict | None = DEFAULT_FLUSH) -> StreamingQuery:
-    """Merge each micro-batch into a stored latest-price table; deletes remove keys."""
-    table = VersionedTable(ticks.sparkSession, table_dir, ["ticker_key"], LATEST_SCHEMA)
+    """Write each micro-batch's newest ticks to a stored latest-price table; read it with :func:`live_prices`.
+
+    A tick that arrives after a newer one of its key changes nothing, and a
+    key's null tick stays in the table, so that no older price comes back.
+    """
+    table = latest_prices_table(ticks.sparkSession, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = changelog_rows(batch).persist()
+        keyed = batch.where(F.col("ticker_key").isNotNull()).withColumn("part", key_part(PRICE_PARTS, "ticker_key"))
+        rows = _newest_ticks(keyed).persist()
         try:
-            if not rows.isEmpty():
-                table.apply(batch_id, rows.where(~F.col("deleted")).select(*LATEST_SCHEMA.fieldNames()),
-                            deleted_keys=rows.where(F.col("deleted")).select("ticker_key"))
+            table.write(batch_id, rows)
         finally:
             rows.unpersist()
 
-    writer = latest_tick_updates(ticks).writeStream.outputMode("update").foreachBatch(merge)
-    return start_writer(writer, checkpoint, trigger, "latest_ticks_upsert")
+    return start_writer(ticks.writeStream.foreachBatch(merge), checkpoint, trigger, "latest_ticks_upsert")
 
 
 def start_tick_events(ticks: DataFrame, events_dir: str, lines_dir: str, checkpoint: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.schemas import TABLE_SCHEMAS
+from tidemark.session import new_run_dir
 
 
 def table_path(base: str, name: str) -> str:
@@ -29,3 +30,10 @@ def distinct_by_seq(df: DataFrame, *columns: str) -> DataFrame:
     """
     cols = list(dict.fromkeys(("seq",) + columns))
     return df.select(*cols).distinct()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared work area and read it back, for results that are read several times."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
