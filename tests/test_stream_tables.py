@@ -48,6 +48,13 @@ def test_changes_add_up_and_repeating_a_batch_changes_nothing(spark, tmp_path):
     assert table.write(9, _rows(spark).limit(0)) == []
 
 
+def test_folders_of_an_earlier_process_stay(spark, tmp_path):
+    for batch in range(3):
+        _sums(spark, tmp_path, most_changes=1).write(batch, _rows(spark, ("a", 1, "0")))
+    assert len(glob.glob(f"{tmp_path}/batch=*/base=*/part=0")) == 3
+    assert [r.n for r in _sums(spark, tmp_path).read().collect()] == [3]
+
+
 def test_unfinished_batches_are_not_read(spark, tmp_path):
     _sums(spark, tmp_path).write(0, _rows(spark, ("a", 1, "0")))
     _sums(spark, tmp_path).write(1, _rows(spark, ("a", 5, "0")))

@@ -13,7 +13,7 @@ from tidemark.plans import live
 from tidemark.schemas import TABLE_SCHEMAS, TICKS_TABLE
 from tidemark.session import new_run_dir
 from tidemark.sources.replay import AVAILABLE_NOW, OrderedReplay
-from tidemark.sources.snapshots import VersionedTable, last_emitted
+from tidemark.sources.changes import last_emitted
 from tidemark.streaming import market, retail, ticks
 
 T0 = dt.datetime(2026, 11, 2, 10, 0, 0)
@@ -127,27 +127,6 @@ def test_reward_points_continue_after_restart(spark, run_dir):
     assert out[59] == 240 and out[0] == 4
 
 
-def test_versioned_table_upserts_deletes_retries_and_keeps_two_versions(spark, run_dir):
-    schema = "k string, v bigint"
-    table = VersionedTable(spark, f"{run_dir}/kv", ["k"], spark.createDataFrame([], schema).schema)
-
-    def rows(data):
-        return spark.createDataFrame(data, schema)
-
-    def keys(data):
-        return spark.createDataFrame([(k,) for k in data], "k string")
-
-    table.apply(0, rows([("a", 1), ("b", 2)]))
-    table.apply(1, rows([("b", 3), ("c", 4)]))
-    table.apply(2, rows([("d", 5)]), keys(["a"]))
-    table.apply(2, rows([("d", 5)]), keys(["a"]))  # a retried batch
-    table.apply(3, rows([("a", 6)]))
-    assert sorted(map(tuple, table.read().collect())) == [("a", 6), ("b", 3), ("c", 4), ("d", 5)]
-    assert sorted(map(tuple, table.read(2).collect())) == [("b", 3), ("c", 4), ("d", 5)]
-    reopened = VersionedTable(spark, f"{run_dir}/kv", ["k"], table.schema)
-    assert reopened.versions() == {2, 3}
-
-
 def test_late_pair_misses_reports_a_purchase_that_arrived_behind_the_front(spark, run_dir):
     schema = TABLE_SCHEMAS["purchases"]
     names = schema.fieldNames()
@@ -168,20 +147,6 @@ def test_late_pair_misses_reports_a_purchase_that_arrived_behind_the_front(spark
             for r in misses] == [(1, 3, 0.0, 55.0)]
 
 
-def test_versioned_table_keeps_versions_it_did_not_write(spark, run_dir):
-    schema = spark.createDataFrame([], "k string, v bigint").schema
-    first = VersionedTable(spark, f"{run_dir}/kv", ["k"], schema)
-    first.apply(0, spark.createDataFrame([("a", 1)], schema))
-    first.apply(1, spark.createDataFrame([("b", 2)], schema))
-    second = VersionedTable(spark, f"{run_dir}/kv", ["k"], schema)   # as after a restart
-    second.apply(2, spark.createDataFrame([("c", 3)], schema))
-    second.apply(3, spark.createDataFrame([("a", 4)], schema))
-    assert VersionedTable(spark, f"{run_dir}/kv", ["k"], schema).versions() == {0, 1, 2, 3}
-    second.apply(4, spark.createDataFrame([("d", 5)], schema))
-    assert VersionedTable(spark, f"{run_dir}/kv", ["k"], schema).versions() == {0, 1, 3, 4}
-    assert sorted(map(tuple, second.read().collect())) == [("a", 4), ("b", 2), ("c", 3), ("d", 5)]
-
-
 def test_a_record_that_lands_ninety_minutes_late_is_counted_once(spark, tmp_path):
     """Made-up trades: the late one lands in the second batch, and again in the third."""
     rows = [[(1, "2026-11-02 12:00:00", 5)], [(2, "2026-11-02 10:30:00", 7)], [(2, "2026-11-02 10:30:00", 7), (3, "2026-11-02 12:01:00", 1)]]

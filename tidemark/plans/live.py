@@ -17,10 +17,9 @@ from tidemark.operators import joins as joins_ops, market as market_ops
 from tidemark.plans import market as market_jobs, retail as retail_jobs, ticks as tick_jobs
 from tidemark.schemas import PURCHASE, TRADE
 from tidemark.session import new_run_dir, session_time_zone
-from tidemark.sources.changes import DAY
+from tidemark.sources.changes import DAY, last_emitted
 from tidemark.sources.codec import STATUS_BAD, STATUS_RECORD, decode_payloads
 from tidemark.sources.replay import AVAILABLE_NOW, OrderedReplay
-from tidemark.sources.snapshots import VersionedTable, last_emitted
 from tidemark.streaming import ingest, market, retail, tables, text, ticks
 from tidemark.tables import read_table
 
@@ -60,7 +59,7 @@ def _volume_changes(spark: SparkSession, base: str, job: str, segments: int) ->
     run = Run(spark, job)
     replay = run.replay(base, "trades", segments)
     replay.run(lambda: market.start_share_volume_changes(
-        replay.read_stream(), run.path("changes"), run.checkpoint(), AVAILABLE_NOW))
+        replay.read_stream(), run.path("changes"), run.checkpoint(), AVAILABLE_NOW, seen_by=DAY))
     return last_emitted(_read(spark, run.path("changes")), ["symbol"]).select("symbol", "shares", "industry")
 
 
@@ -91,8 +90,8 @@ def share_volume_upsert(spark: SparkSession, base: str, segments: int = DEFAULT_
     run = Run(spark, "share_volume_upsert")
     replay = run.replay(base, "trades", segments)
     replay.run(lambda: market.start_share_volume_upsert(
-        replay.read_stream(), run.path("volume"), run.path("changes"), run.checkpoint(), AVAILABLE_NOW))
-    return VersionedTable(spark, run.path("volume"), ["symbol"], market.VOLUME_SCHEMA).read()
+        replay.read_stream(), run.path("volume"), run.path("changes"), run.checkpoint(), AVAILABLE_NOW, seen_by=DAY))
+    return market.volumes(market.volume_table(spark, run.path("volume")).read())
 
 
 def _published_rankings(spark: SparkSession, base: str, job: str, segments: int, n: int) -> DataFrame:
@@ -101,7 +100,7 @@ def _published_rankings(spark: SparkSession, base: str, job: str, segments: int,
     replay = run.replay(base, "trades", segments)
     replay.run(lambda: market.start_top_symbols(
         replay.read_stream(), run.path("rankings"), run.path("volume"), run.path("changes"), run.checkpoint(), n,
-        AVAILABLE_NOW))
+        AVAILABLE_NOW, seen_by=DAY))
     return _read(spark, run.path("rankings"))
 
 
@@ -293,7 +292,7 @@ def stream_department_routes(spark: SparkSession, base: str, segments: int = DEF
     run = Run(spark, "stream_department_routes")
     replay = run.replay(base, "purchases", segments)
     replay.run(lambda: retail.start_route_folders(replay.read_stream(), run.path("routes"),
-                                                  run.checkpoint(), AVAILABLE_NOW))
+                                                  run.checkpoint(), AVAILABLE_NOW, DAY))
     return _read(spark, run.path("routes")).select("seq", "route", "department")
 
 
@@ -306,7 +305,7 @@ def purchase_audit_job(spark: SparkSession, base: str, segments: int = DEFAULT_S
     run = Run(spark, "purchase_audit_job")
     replay = run.replay(base, "purchases", segments)
     replay.run(lambda: retail.start_audit(replay.read_stream(), run.path("audit"), run.checkpoint(),
-                                          trigger=AVAILABLE_NOW))
+                                          trigger=AVAILABLE_NOW, seen_by=DAY))
     return _read(spark, run.path("audit")).select("seq", "purchaseDate", "employeeId", "itemPurchased")
 
 
@@ -314,7 +313,7 @@ def _reward_points(spark: SparkSession, base: str, job: str, segments: int) -> D
     run = Run(spark, job)
     replay = run.replay(base, "purchases", segments)
     replay.run(lambda: retail.start_reward_points(replay.read_stream(), run.path("rewards"), run.path("state"),
-                                                  run.checkpoint(), AVAILABLE_NOW))
+                                                  run.checkpoint(), AVAILABLE_NOW, DAY))
     return _read(spark, run.path("rewards")).select("seq", "rewardKey", "currentRewardPoints", "totalRewardPoints")
 
 

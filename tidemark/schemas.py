@@ -78,6 +78,12 @@ SHARE_VOLUME = T.StructType([
     T.StructField("shares", T.LongType()),
     T.StructField("industry", T.StringType()),
 ])
+# Share volume as it is stored, with the first trade, which decides the industry.
+VOLUME_PARTS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("shares", T.LongType()),
+    T.StructField("first", T.StructType(LOG_POSITION[::-1] + [T.StructField("industry", T.StringType())])),
+])
 REWARD_ROW = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("rewardKey", T.StringType()),

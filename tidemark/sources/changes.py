@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -147,3 +147,10 @@ class SeenRecords:
     def remember(self, new: DataFrame, batch_id: int) -> None:
         """Keep the records that :meth:`new` found; call it last in a batch."""
         self.table.write(batch_id, new)
+
+
+def last_emitted(changes: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
+    """Per key, the row of the latest micro-batch that emitted it."""
+    others = [c for c in changes.columns if c not in keys and c != order]
+    last = F.max_by(F.struct(*others), F.col(order)).alias("_last")
+    return changes.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others])

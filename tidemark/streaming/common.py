@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def once_per_seq(stream: DataFrame) -> DataFrame:
-    """Drop repeated landings (same ``seq``), however late either of them arrives.
-
-    There is no watermark, since it would also drop the first landing of a
-    late record. The state holds each record number that was read; keep it in
-    RocksDB (``cluster_conf(..., streaming_state=True)``), which spills to disk.
-    """
-    return stream.dropDuplicates(["seq"])
+def state_path(checkpoint: str, name: str) -> str:
+    """Folder of a table that a job needs to go on from ``checkpoint``, and so lives and goes with it."""
+    return f"{checkpoint.rstrip('/')}/tables/{name}"
 
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Overwrite this micro-batch's folder, so a retried batch replaces its own output."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", by: tuple[str, ...] = ()) -> None:
+    """Overwrite this micro-batch's folder, so a retried batch replaces its own output. ``by`` names partition columns."""
+    df.write.mode("overwrite").format(fmt).partitionBy(*by).save(batch_path(root, batch_id))
 
 
 def start_writer(stream_writer, checkpoint: str, trigger: dict | None, name: str | None = None):

@@ -3,7 +3,7 @@ coffee/electronics join and the fan-out jobs over the raw purchase log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import epoch_millis, labelled_line, long_key_bytes, reward_key, reward_points
@@ -11,29 +11,46 @@ from tidemark.operators import joins, retail
 from tidemark.operators.rewards import running_total_by_key
 from tidemark.schemas import PURCHASE_COLUMNS, REWARD_ROW, REWARD_TOTAL
 from tidemark.sources import log
+from tidemark.sources.changes import HOUR, ChangeTable, SeenRecords, key_part
 from tidemark.sources.codec import STATUS_BAD, STATUS_RECORD, encode_json
-from tidemark.sources.snapshots import VersionedTable
-from tidemark.streaming.common import batch_path, once_per_seq, start_writer, write_batch
+from tidemark.streaming.common import batch_path, start_writer, state_path, write_batch
 
 REWARD_SCHEMA = REWARD_ROW
 DEFAULT_LATENESS_MINUTES = 40
+REWARD_PARTS = 64
 
 
-def start_route_folders(purchases: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Route a purchase stream into one folder per route (``route=coffee``, ``route=electronics``)."""
-    routed = retail.route_by_department(once_per_seq(purchases).select("seq", "log_time", "department"))
-    writer = (routed.select("seq", "department", "route").writeStream.format("parquet")
-              .option("path", out_dir).partitionBy("route").outputMode("append"))
-    return start_writer(writer, checkpoint, trigger, "department_routes")
+def _start_once(purchases: DataFrame, step, checkpoint: str, trigger: dict | None, name: str, seen_by: int) -> StreamingQuery:
+    """Run ``step`` on each micro-batch's purchases that no earlier one had."""
+    seen = SeenRecords(purchases.sparkSession, state_path(checkpoint, "seen"), width=seen_by)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = seen.new(batch, batch_id).persist()
+        try:
+            step(new, batch_id)
+            seen.remember(new, batch_id)
+        finally:
+            new.unpersist()
+
+    return start_writer(purchases.writeStream.foreachBatch(handle), checkpoint, trigger, name)
+
+
+def start_route_folders(purchases: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                        seen_by: int = HOUR) -> StreamingQuery:
+    """Route a purchase stream into one folder per route (``route=coffee``, ``route=electronics``) of each micro-batch."""
+    def write(new: DataFrame, batch_id: int) -> None:
+        write_batch(retail.route_by_department(new).select("seq", "department", "route"), out_dir, batch_id, by=("route",))
+
+    return _start_once(purchases.select("seq", "log_time", "department"), write, checkpoint, trigger, "department_routes", seen_by)
 
 
-def start_audit(purchases: DataFrame, audit_dir: str, checkpoint: str,
-                employee_id: str = retail.WATCHED_EMPLOYEE, trigger: dict | None = None) -> StreamingQuery:
+def start_audit(purchases: DataFrame, audit_dir: str, checkpoint: str, employee_id: str = retail.WATCHED_EMPLOYEE,
+                trigger: dict | None = None, seen_by: int = HOUR) -> StreamingQuery:
     """Append the purchases of the watched employee to an audit table, once per purchase."""
-    rows = once_per_seq(purchases).where(retail.by_employee(employee_id))
-    writer = (rows.select("seq", "purchaseDate", "employeeId", "itemPurchased").writeStream
-              .format("parquet").option("path", audit_dir).outputMode("append"))
-    return start_writer(writer, checkpoint, trigger, "purchase_audit")
+    # Copies are equal, so only the watched employee's records need to be remembered.
+    watched = purchases.where(retail.by_employee(employee_id)).select("seq", "log_time", "purchaseDate", "employeeId", "itemPurchased")
+    return _start_once(watched, lambda new, batch_id: write_batch(new.drop("log_time", "part"), audit_dir, batch_id),
+                       checkpoint, trigger, "purchase_audit", seen_by)
 
 
 def _reward_rows(purchases: DataFrame, extra: list[str]) -> DataFrame:
@@ -41,29 +58,28 @@ def _reward_rows(purchases: DataFrame, extra: list[str]) -> DataFrame:
                             reward_points().alias("currentRewardPoints"), *extra)
 
 
-def apply_reward_batch(rows: DataFrame, totals: VersionedTable, batch_id: int) -> DataFrame:
-    """Reward rows of one micro-batch with running totals that continue the stored ones (cached;
-    the caller unpersists them after writing).
+def reward_totals(spark: SparkSession, root: str) -> ChangeTable:
+    """Points of every reward key so far, in parts by a hash of the key."""
+    return ChangeTable(spark, root, REWARD_TOTAL, lambda rows: rows.groupBy("rewardKey", "part").agg(F.sum("total").alias("total")))
+
+
+def apply_reward_batch(rows: DataFrame, totals: ChangeTable, batch_id: int) -> DataFrame:
+    """Reward rows of one micro-batch with running totals that continue the stored ones.
 
     ``rows`` hold seq, log_time, rewardKey and currentRewardPoints (plus any
-    carried columns). Running sums inside the batch use the arrival-range
-    chunks of :func:`~tidemark.operators.rewards.running_total_by_key`, so a
-    popular name is spread over many tasks; each key's stored total from earlier
-    batches is added, and the new totals are written as version ``batch_id``
-    of ``totals``. Re-running a batch reads the same older version, so the
-    result is the same.
+    carried columns). Running sums inside the batch use the arrival ranges of
+    :func:`~tidemark.operators.rewards.running_total_by_key`, so a popular name
+    is spread over many tasks; what each key had before the batch is added.
+    The batch's own points go to ``totals``. A repeated batch reads only what
+    earlier ones wrote, so the result is the same.
     """
-    before = totals.read(totals.latest(before=batch_id)).withColumnRenamed("total", "_before")
+    added = rows.groupBy("rewardKey").agg(F.sum("currentRewardPoints").alias("total"))
+    parts = totals.write(batch_id, added.withColumn("part", key_part(REWARD_PARTS, "rewardKey")))
+    before = totals.read(parts, before=batch_id).select("rewardKey", F.col("total").alias("_before"))
     running = running_total_by_key(rows, "rewardKey", "currentRewardPoints", ("log_time", "seq"), out="_running")
-    out = (running.join(before, "rewardKey", "left")
-           .withColumn("totalRewardPoints", F.col("_running") + F.coalesce(F.col("_before"), F.lit(0)))
-           .drop("_running", "_before")
-           .persist())
-    # A key's new total is the running total of its last row in arrival order.
-    new_totals = out.groupBy("rewardKey").agg(
-        F.max_by("totalRewardPoints", F.struct("log_time", "seq")).alias("total"))
-    totals.apply(batch_id, new_totals)
-    return out
+    return (running.join(before, "rewardKey", "left")
+            .withColumn("totalRewardPoints", F.col("_running") + F.coalesce(F.col("_before"), F.lit(0)))
+            .drop("_running", "_before"))
 
 
 def _landed(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -72,25 +88,19 @@ def _landed(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     return batch.sparkSession.read.parquet(batch_path(path, batch_id))
 
 
-def start_reward_points(purchases: DataFrame, out_dir: str, work_dir: str, checkpoint: str,
-                        trigger: dict | None = None, dedup: bool = True) -> StreamingQuery:
+def start_reward_points(purchases: DataFrame, out_dir: str, work_dir: str, checkpoint: str, trigger: dict | None = None,
+                        seen_by: int = HOUR) -> StreamingQuery:
     """One reward row per purchase with its reward key's running total, appended per micro-batch.
 
-    Totals per key are kept from batch to batch in a versioned table below
-    ``work_dir`` and never expire; micro-batches must follow arrival order.
+    Totals per key are kept from batch to batch below ``work_dir`` and never
+    expire; micro-batches must follow arrival order.
     """
-    rows = _reward_rows(once_per_seq(purchases) if dedup else purchases, [])
-    totals = VersionedTable(purchases.sparkSession, f"{work_dir}/totals", ["rewardKey"], REWARD_TOTAL)
+    totals = reward_totals(purchases.sparkSession, f"{work_dir}/totals")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        landed = _landed(batch, f"{work_dir}/batches", batch_id)
-        if landed.isEmpty():
-            return
-        out = apply_reward_batch(landed, totals, batch_id)
-        write_batch(out.select(*REWARD_SCHEMA.fieldNames()), out_dir, batch_id)
-        out.unpersist()
+    def write(new: DataFrame, batch_id: int) -> None:
+        write_batch(apply_reward_batch(new, totals, batch_id).select(*REWARD_SCHEMA.fieldNames()), out_dir, batch_id)
 
-    return start_writer(rows.writeStream.foreachBatch(step), checkpoint, trigger, "reward_points")
+    return _start_once(_reward_rows(purchases, []), write, checkpoint, trigger, "reward_points", seen_by)
 
 
 def pairs_stream(purchases: DataFrame, window_minutes: int = joins.DEFAULT_WINDOW_MINUTES,
@@ -214,7 +224,7 @@ def start_retail_rewards(decoded: DataFrame, out_dir: str, work_dir: str, checkp
     """
     records = decoded.where((F.col("status") == STATUS_RECORD) & F.col("creditCardNumber").isNotNull())
     masked = retail.mask_purchases(records).select("seq", "log_time", *PURCHASE_COLUMNS)
-    totals = VersionedTable(decoded.sparkSession, f"{work_dir}/totals", ["rewardKey"], REWARD_TOTAL)
+    totals = reward_totals(decoded.sparkSession, f"{work_dir}/totals")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         landed = _landed(batch, f"{work_dir}/batches", batch_id)
@@ -228,7 +238,6 @@ def start_retail_rewards(decoded: DataFrame, out_dir: str, work_dir: str, checkp
         write_batch(rewards.select("seq", "rewardKey", (F.col("price") * F.col("quantity").cast("double"))
                                    .alias("purchaseTotal"), "currentRewardPoints", "totalRewardPoints",
                                    F.lit(0).alias("daysFromLastPurchase")), f"{out_dir}/rewards", batch_id)
-        rewards.unpersist()
 
     return start_writer(masked.writeStream.foreachBatch(step), checkpoint, trigger, "retail_rewards")
 

@@ -16,7 +16,7 @@ from tidemark.schemas import BARS, DAILY_SALES, POSITIONS, PURCHASE, VISITS
 from tidemark.session import session_time_zone
 from tidemark.sources.changes import DAY, HOUR, ChangeTable, SeenRecords, key_part, time_part
 from tidemark.sources.codec import STATUS_BAD, STATUS_RECORD, decode_payloads
-from tidemark.streaming.common import start_writer, write_batch
+from tidemark.streaming.common import start_writer, state_path, write_batch
 
 POSITION_PARTS = 64
 
@@ -33,7 +33,7 @@ def start_price_bars(trades: DataFrame, root: str, checkpoint: str, minutes: int
     Seen record numbers are kept by hour of log time; ``seen_by`` can widen
     that where a micro-batch covers days, as when an old log is replayed.
     """
-    table, seen = bars_table(trades.sparkSession, root), SeenRecords(trades.sparkSession, f"{root}/seen", width=seen_by)
+    table, seen = bars_table(trades.sparkSession, root), SeenRecords(trades.sparkSession, state_path(checkpoint, "seen"), width=seen_by)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = seen.new(batch, batch_id).persist()
@@ -52,7 +52,7 @@ def positions_table(spark: SparkSession, root: str) -> ChangeTable:
 
 def start_positions(trades: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, seen_by: int = HOUR) -> StreamingQuery:
     """Keep what each account holds of each symbol, and what it paid and received, current."""
-    table, seen = positions_table(trades.sparkSession, root), SeenRecords(trades.sparkSession, f"{root}/seen", width=seen_by)
+    table, seen = positions_table(trades.sparkSession, root), SeenRecords(trades.sparkSession, state_path(checkpoint, "seen"), width=seen_by)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         new = seen.new(batch, batch_id).persist()
@@ -84,7 +84,7 @@ def start_daily_sales(feed: DataFrame, root: str, checkpoint: str, trigger: dict
     ``root/quarantine``.
     """
     spark = feed.sparkSession
-    seen = SeenRecords(spark, f"{root}/seen", record="digest", time="purchaseDate", width=DAY)
+    seen = SeenRecords(spark, state_path(checkpoint, "seen"), record="digest", time="purchaseDate", width=DAY)
     visits = ChangeTable(spark, f"{root}/visits", VISITS, _merged_visits)
     sales = daily_sales_table(spark, root)
     position = ("log_partition", "log_offset")
