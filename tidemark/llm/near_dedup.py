@@ -12,8 +12,10 @@ through ``MORE_TREES``.
 
 Nodes of up to ``LEAF`` documents are compared exhaustively: first the tokens,
 then the full sets of the documents that have a likely partner. Nodes that are
-still larger at ``MOST_DEPTH`` hold documents that hardly differ; they are cut
-into blocks, and every pair of blocks is compared.
+still larger at ``MOST_DEPTH`` hold documents that hardly differ. They are cut
+into blocks that all share one document, the pivot. Nearly all documents turn
+out to be connected to it within their block; only the others still have to
+meet every block. So the work grows with the node, not with its square.
 
 A comparison reports each document with the smallest one it is connected to,
 never all pairs. Documents without words are linked with nothing.
@@ -37,9 +39,11 @@ TOKENS = 64
 TREES = 8
 #: Documents in nodes that are still large at ``LATE`` take ``MORE_TREES`` as well. Together the trees miss less than
 #: 1 % of the pairs at a threshold of 80 % or more, down to ``MOST_DEPTH``.
-LATE = 4
+LATE = 6
 MORE_TREES = 16
-LEAF = 256
+LEAF = 1024
+#: Tokens that are compared first; few unrelated pairs agree on enough of them.
+GLANCE = 16
 MOST_DEPTH = 12
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -117,37 +121,64 @@ def _children(rows: DataFrame, percent: int, trees: range | None = None) -> Data
 
 
 def leaves(classes: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Groups to compare exhaustively: ``node`` and ``doc``. ``classes`` has ``doc`` (a set's id) and ``tokens``."""
-    found, crowded = _walk(classes, percent, range(TREES))
-    if crowded is None:
+    """The nodes that the trees end in: ``node``, ``doc`` and whether it is ``crowded``, with more than ``LEAF`` documents.
+
+    ``classes`` has ``doc`` (a set's id) and ``tokens``.
+    """
+    found, late = _walk(classes, percent, range(TREES))
+    if late is None:
         return found
-    crowded = saved(crowded.join(classes, "doc"), "crowded_tokens")
-    return found.unionByName(_walk(crowded, percent, range(TREES, TREES + MORE_TREES))[0])
+    late = saved(late.join(classes, "doc"), "late_tokens")
+    return found.unionByName(_walk(late, percent, range(TREES, TREES + MORE_TREES))[0])
 
 
 def _walk(classes: DataFrame, percent: int, trees: range) -> tuple[DataFrame, DataFrame | None]:
-    """Groups that ``trees`` lead to, and ``doc`` of those in large nodes at depth ``LATE``, if there are any."""
-    found, crowded, level = None, None, _children(classes, percent, trees)
+    """Nodes that ``trees`` end in, and ``doc`` of those in large nodes at depth ``LATE``, if there are any."""
+    found, late, level = None, None, _children(classes, percent, trees)
     for depth in range(1, MOST_DEPTH + 1):
         level = saved(level.distinct() if depth > 1 else level, "path_level")
         sizes = saved(level.groupBy("node").count().where("count > 1"), "path_sizes")
-        members = level.join(sizes, "node")
-        small = members.where(F.col("count") <= LEAF).select("node", "doc")
-        found = small if found is None else found.unionByName(small)
         large = sizes.where(F.col("count") > LEAF)
-        if large.isEmpty():
-            return found, crowded
-        rest = level.join(large, "node")
-        if depth == min(LATE, MOST_DEPTH):
-            crowded = rest.select("doc").distinct()
-        if depth < MOST_DEPTH:
-            level = _children(rest.select("node", "doc").join(classes, "doc"), percent)
-    # Each document meets every block of its node, in a group for each pair of blocks.
-    blocks = F.ceil(F.col("count") / (LEAF // 2))
-    own = F.pmod(F.xxhash64("doc"), blocks)
-    paired = (rest.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "doc"))
-    return found.unionByName(paired), crowded
+        last = depth == MOST_DEPTH or large.isEmpty()
+        ended = level.join(sizes if last else sizes.where(F.col("count") <= LEAF), "node").select(
+            "node", "doc", (F.col("count") > LEAF).alias("crowded"))
+        found = ended if found is None else found.unionByName(ended)
+        if last:
+            return found, late
+        rest = level.join(large, "node").select("node", "doc")
+        if depth == LATE:
+            late = rest.select("doc").distinct()
+        level = _children(rest.join(classes, "doc"), percent)
+
+
+def _blocks(crowded: DataFrame) -> DataFrame:
+    """Cut large nodes into blocks (``block``, out of ``blocks``) and name a ``pivot`` for each node."""
+    nodes = crowded.groupBy("node").agg(F.ceil(F.count("*") / (LEAF // 2)).alias("blocks"), F.min_by("doc", F.xxhash64("node", "doc")).alias("pivot"))
+    return crowded.join(nodes, "node").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+
+
+def _with_pivots(blocks: DataFrame) -> DataFrame:
+    """Groups of each block and its node's pivot."""
+    group = F.xxhash64("node", "block").alias("node")
+    return blocks.select(group, "doc").unionByName(blocks.select(group, F.col("pivot").alias("doc")).distinct()).distinct()
+
+
+def _strangers(blocks: DataFrame, tops: DataFrame) -> DataFrame:
+    """Groups in which documents that were not connected to the pivot within their block meet all blocks of their node."""
+    named = blocks.withColumn("group", F.xxhash64("node", "block"))
+
+    def top(doc: str, name: str) -> DataFrame:
+        return tops.select(F.col("node").alias("group"), F.col("doc").alias(doc), F.col("top").alias(name))
+
+    apart = (named.join(top("doc", "own"), ["group", "doc"], "left").join(top("pivot", "main"), ["group", "pivot"], "left")
+             .where(F.coalesce("own", "doc") != F.coalesce("main", "pivot")))
+    apart = saved(apart.select("node", "doc", "blocks"), "strangers")
+    parts = apart.groupBy("node").agg(F.ceil(F.count("*") / (LEAF // 2)).alias("parts"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    met = blocks.join(parts, "node").select("node", "doc", "block", every)
+    own = F.pmod(F.xxhash64("doc"), F.col("parts")).alias("part")
+    meeting = apart.join(parts, "node").select("node", "doc", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), own)
+    return met.unionByName(meeting).select(F.xxhash64("node", "block", "part").alias("node"), "doc").distinct()
 
 
 def _pairs(node: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -159,31 +190,37 @@ def _pairs(node: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield left, left + d
 
 
-def _likely(tokens: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (tokens[left] == tokens[right]).mean(1, dtype=np.float32)
+def _least_likely(percent: int, tokens: int = TOKENS) -> float:
+    """Share of equal tokens from which a pair is compared further: four standard deviations below the threshold."""
+    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / tokens) ** 0.5
 
 
-def _least_likely(percent: int) -> float:
-    """Share of equal tokens from which a pair's full sets are compared: four standard deviations below the threshold."""
-    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / TOKENS) ** 0.5
+def _likely(tokens: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that share enough tokens, and the share."""
+    near = np.count_nonzero(tokens[left, :GLANCE] == tokens[right, :GLANCE], 1) >= _least_likely(percent, GLANCE) * GLANCE
+    left, right = left[near], right[near]
+    share = np.count_nonzero(tokens[left] == tokens[right], 1) / TOKENS
+    near = share >= _least_likely(percent)
+    return left[near], right[near], share[near]
 
 
 def _with_partner(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the documents that share enough tokens with another one in their node."""
-    least = _least_likely(percent)
     for batch in whole_groups(batches, "node"):
         node = batch.column("node").to_numpy()
         tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
         partner = np.zeros(len(node), bool)
         for left, right in _pairs(node):
-            hit = _likely(tokens, left, right) >= least
-            partner[left[hit]] = partner[right[hit]] = True
+            left, right, _ = _likely(tokens, left, right, percent)
+            partner[left] = partner[right] = True
         yield batch.select(["node", "doc"]).filter(pa.array(partner))
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare full sets, likeliest pairs first, and skip pairs that are connected already."""
-    least = _least_likely(percent)
+    """Compare full sets, likeliest pairs first, and skip pairs that are connected already.
+
+    Gives ``top``, the smallest document of the node that a document is connected to, where that is not itself.
+    """
     for batch in whole_groups(batches, "node", 1024):
         node, doc = batch.column("node").to_numpy(), batch.column("doc").to_numpy()
         tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
@@ -191,31 +228,27 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         sizes = np.array([len(s) for s in sets])
         found = []
         for left, right in _pairs(node):
-            share = _likely(tokens, left, right)
+            left, right, share = _likely(tokens, left, right, percent)
             small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-            hit = (share >= least) & (100 * small >= percent * large)
-            found.append((left[hit], right[hit], share[hit]))
-        root = list(range(len(doc)))
-
-        def top(k: int) -> int:
-            while root[k] != k:
-                root[k] = root[root[k]]
-                k = root[k]
-            return k
-
+            fits = 100 * small >= percent * large
+            found.append((left[fits], right[fits], share[fits]))
+        top = np.arange(len(doc))
         if found:
             left, right, share = (np.concatenate(c) for c in zip(*found))
-            for k in np.argsort(-share, kind="stable").tolist():
-                a, b = top(int(left[k])), top(int(right[k]))
-                if a != b:
-                    one, two = sets[left[k]], sets[right[k]]
-                    both = len(np.intersect1d(one, two))
-                    if 100 * both >= percent * (len(one) + len(two) - both):
-                        a, b = (a, b) if doc[a] < doc[b] else (b, a)
-                        root[b] = a
-        tops = np.array([top(k) for k in range(len(doc))])
-        linked = np.flatnonzero(tops != np.arange(len(doc)))
-        yield pa.RecordBatch.from_arrays([pa.array(doc[linked]), pa.array(doc[tops[linked]])], names=["a", "b"])
+            order = np.argsort(-share, kind="stable")
+            left, right = left[order], right[order]
+            while len(left):
+                for a, b in zip(left[:256].tolist(), right[:256].tolist()):
+                    if top[a] != top[b]:
+                        both = len(np.intersect1d(sets[a], sets[b]))
+                        if 100 * both >= percent * (sizes[a] + sizes[b] - both):
+                            one, other = sorted((top[a], top[b]), key=doc.__getitem__)
+                            top[top == other] = one
+                left, right = left[256:], right[256:]
+                apart = top[left] != top[right]
+                left, right = left[apart], right[apart]
+        linked = np.flatnonzero(top != np.arange(len(doc)))
+        yield pa.RecordBatch.from_arrays([pa.array(c[linked]) for c in (node, doc, doc[top])], names=["node", "doc", "top"])
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -230,13 +263,22 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     classes = saved(worded.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "set_classes")
     tokens = saved(worded.select(F.col("set_id").alias("doc"), "tokens").dropDuplicates(["doc"]), "minwise_tokens")
 
-    groups = leaves(tokens, percent).join(tokens, "doc").repartition("node").sortWithinPartitions("node")
-    likely = saved(groups.mapInArrow(partial(_with_partner, percent=percent), "node long, doc long"), "likely_duplicates")
-    wanted = likely.select(F.col("doc").alias("set_id")).distinct().join(classes, "set_id")
-    sets = (worded.join(wanted.withColumnRenamed("first_doc", "doc_id"), ["set_id", "doc_id"])
-            .select(F.col("set_id").alias("doc"), "tokens", "shingles").dropDuplicates(["doc"]))
-    compared = likely.join(sets, "doc").repartition("node").sortWithinPartitions("node")
-    component = saved(connected_components(compared.mapInArrow(partial(_linked, percent=percent), "a long, b long")), "components")
+    def connected(groups: DataFrame) -> DataFrame:
+        dealt = groups.join(tokens, "doc").repartition("node").sortWithinPartitions("node")
+        likely = saved(dealt.mapInArrow(partial(_with_partner, percent=percent), "node long, doc long"), "likely_duplicates")
+        wanted = likely.select(F.col("doc").alias("set_id")).distinct().join(classes, "set_id")
+        sets = (worded.join(wanted.withColumnRenamed("first_doc", "doc_id"), ["set_id", "doc_id"])
+                .select(F.col("set_id").alias("doc"), "tokens", "shingles").dropDuplicates(["doc"]))
+        compared = likely.join(sets, "doc").repartition("node").sortWithinPartitions("node")
+        return saved(compared.mapInArrow(partial(_linked, percent=percent), "node long, doc long, top long"), "connected")
+
+    ended = saved(leaves(tokens, percent), "path_ends")
+    links = connected(ended.where("not crowded").select("node", "doc"))
+    if not (crowded := ended.where("crowded")).isEmpty():
+        blocks = saved(_blocks(crowded.select("node", "doc")), "crowded_blocks")
+        within = connected(_with_pivots(blocks))
+        links = links.unionByName(within).unionByName(connected(_strangers(blocks, within)))
+    component = saved(connected_components(links.select(F.col("doc").alias("a"), F.col("top").alias("b"))), "components")
 
     group = F.coalesce("component", "set_id")
     grouped = classes.join(component, F.col("set_id") == F.col("node"), "left").withColumn("group", group)
