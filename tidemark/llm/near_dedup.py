@@ -44,6 +44,9 @@ MORE_TREES = 16
 LEAF = 1024
 #: Tokens that are compared first; few unrelated pairs agree on enough of them.
 GLANCE = 16
+#: With more documents than this left in a node, all their sets are compared at once, so many shingles at a time.
+MANY = 48
+COLUMNS = 4096
 MOST_DEPTH = 12
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -216,8 +219,32 @@ def _with_partner(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
         yield batch.select(["node", "doc"]).filter(pa.array(partner))
 
 
+def _linked_at_once(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each of many sets, the first one that it is connected to, from the sizes of all intersections."""
+    sizes = np.array([len(s) for s in sets])
+    values, number, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held_by[number] > 1
+    number, owner = (np.cumsum(held_by > 1) - 1)[number[shared]], np.repeat(np.arange(len(sets)), sizes)[shared]
+    order = np.argsort(number, kind="stable")
+    number, owner = number[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
+        a, b = np.searchsorted(number, (start, start + COLUMNS))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[a:b], number[a:b] - start] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)  # shingles that no other set holds were left out above
+    top = np.arange(len(sets))
+    while True:
+        smaller = np.where(linked, top, len(sets)).min(1)
+        if np.array_equal(smaller, top):
+            return top
+        top = smaller
+
+
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare full sets, likeliest pairs first, and skip pairs that are connected already.
+    """Compare full sets: in large nodes all at once, else the likeliest pairs first, without those that are connected already.
 
     Gives ``top``, the smallest document of the node that a document is connected to, where that is not itself.
     """
@@ -226,13 +253,19 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS)
         sets = [np.frombuffer(s, "<u4") for s in batch.column("shingles").to_pylist()]
         sizes = np.array([len(s) for s in sets])
-        found = []
-        for left, right in _pairs(node):
-            left, right, share = _likely(tokens, left, right, percent)
+        top, found = np.arange(len(doc)), []
+        starts = np.flatnonzero(np.diff(node, prepend=node[0] - 1))
+        many = np.diff(starts, append=len(node)) > MANY
+        for a in starts[many]:
+            rows = np.flatnonzero(node == node[a])
+            rows = rows[np.argsort(doc[rows])]
+            top[rows] = rows[_linked_at_once([sets[r] for r in rows], percent)]
+        few = np.flatnonzero(~np.repeat(many, np.diff(starts, append=len(node))))
+        for left, right in _pairs(node[few]):
+            left, right, share = _likely(tokens, few[left], few[right], percent)
             small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
             fits = 100 * small >= percent * large
             found.append((left[fits], right[fits], share[fits]))
-        top = np.arange(len(doc))
         if found:
             left, right, share = (np.concatenate(c) for c in zip(*found))
             order = np.argsort(-share, kind="stable")
