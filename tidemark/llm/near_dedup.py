@@ -75,7 +75,7 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def features(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets), ``tokens`` and ``shingles`` (4 bytes each)."""
+    """All columns but ``text``, ``n_shingles``, ``set_id`` (equal for equal sets), ``tokens`` and ``shingles`` (4 bytes each)."""
 
     def setup():
         def run(texts: pa.Array):
@@ -94,7 +94,7 @@ def features(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
         return run
 
-    return with_text_columns(docs, "n_shingles long, set_id long, tokens binary, shingles binary", setup, ["doc_id"])
+    return with_text_columns(docs, "n_shingles long, set_id long, tokens binary, shingles binary", setup, [c for c in docs.columns if c != "text"])
 
 
 def _children(rows: DataFrame, percent: int, trees: range | None = None) -> DataFrame:
@@ -291,7 +291,14 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     Each row is judged by its own text, also where rows share a ``doc_id``.
     Rows without words, and rows without a ``doc_id``, are all kept.
     """
-    known = saved(features(docs.select("doc_id", "text"), size), "shingle_sets")
+    found = _grouped(docs.select("doc_id", "text"), size, percent)
+    return found.select("doc_id", "n_shingles", "component_id").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The columns of ``docs`` but for ``text``, ``n_shingles``, ``component_id`` and ``group``, which only linked texts share."""
+    kept = [c for c in docs.columns if c != "text"]
+    known = saved(features(docs, size), "shingle_sets")
     worded = known.where("n_shingles > 0 and doc_id is not null")
     classes = saved(worded.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")), "set_classes")
     tokens = saved(worded.select(F.col("set_id").alias("doc"), "tokens").dropDuplicates(["doc"]), "minwise_tokens")
@@ -316,8 +323,35 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     group = F.coalesce("component", "set_id")
     grouped = classes.join(component, F.col("set_id") == F.col("node"), "left").withColumn("group", group)
     firsts = saved(grouped.groupBy("group").agg(F.min("first_doc").alias("component_id")), "component_firsts")
-    named = saved(grouped.join(firsts, "group").select("set_id", "component_id"), "set_components")
-    return (known.where("doc_id is not null").select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-            .unionByName(known.where("doc_id is null").select("doc_id", "n_shingles", "set_id"), allowMissingColumns=True)
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    named = saved(grouped.join(firsts, "group").select("set_id", "component_id", "group"), "set_components")
+    return (known.where("doc_id is not null").select(*kept, "n_shingles", "set_id").join(named, "set_id", "left")
+            .unionByName(known.where("doc_id is null").select(*kept, "n_shingles", "set_id"), allowMissingColumns=True)
+            .select(*kept, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    F.when(F.col("n_shingles") > 0, F.col("group")).alias("group")))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each group of :func:`near_duplicates`, the one with the smallest ``doc_id``.
+
+    Rows are told apart by id and text: where rows share an id, each goes or
+    stays by its own text. Of rows with the same id and text, one stays. Rows
+    without words are in no group; those without an id are compared with none.
+    """
+    key = ["doc_id", "text_hash"]
+    hashed = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    found = saved(_grouped(hashed.select(*key, "text"), size, percent).select(*key, "group"), "document_groups")
+    first = found.where("group is not null").groupBy("group").agg(F.min(F.struct(*key)).alias("first"))
+    gone = found.join(first, "group").where(F.struct(*key) != F.col("first")).select(*key).distinct()
+    repeated = found.groupBy(*key).count().where("count > 1").select(*key)
+
+    def same(others: DataFrame):
+        return hashed["doc_id"].eqNullSafe(others["doc_id"]) & (hashed["text_hash"] == others["text_hash"])
+
+    if repeated.isEmpty():
+        return hashed.join(gone, same(gone), "left_anti").select(docs.columns)
+    # Only repeated rows move to be reduced to one.
+    several, absent = saved(repeated, "repeated_rows"), saved(gone, "near_duplicates")
+    once = hashed.join(several, same(several), "left_semi").dropDuplicates(key)
+    rest = hashed.join(several, same(several), "left_anti")
+    both = rest.unionByName(once)
+    return both.join(absent, both["doc_id"].eqNullSafe(absent["doc_id"]) & (both["text_hash"] == absent["text_hash"]), "left_anti").select(docs.columns)
