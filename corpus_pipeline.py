@@ -28,14 +28,20 @@ def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop lines shared by three or more documents from all but the last; documents keep their other lines."""
-    return line_dedup.dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Drop lines shared by three or more documents from all but the last; documents keep their other lines.
+
+    Documents that this leaves without a word go. Rows that share a ``doc_id`` count as one holder of a line.
+    """
+    left = line_dedup.dedup_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the first document of each group that shares at least 80 % of its five-word shingles, directly or over others."""
-    gone = near_dedup.near_duplicates(docs, size=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group that shares at least 80 % of its five-word shingles, directly or over others.
+
+    Rows that share a ``doc_id`` go or stay by their own text; of rows with the same id and text, one stays.
+    """
+    return near_dedup.drop_near_duplicates(docs, size=5, percent=80)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
