@@ -11,8 +11,9 @@ still part before they reach a small node, so documents of large nodes walk
 through ``MORE_TREES``.
 
 Nodes of up to ``LEAF`` documents are compared exhaustively: first the tokens,
-then the full sets of the documents that have a likely partner. Nodes that are
-still larger at ``MOST_DEPTH`` hold documents that hardly differ. They are cut
+then the full sets of the documents that have a likely partner. A larger node
+ends where most of its documents are likely partners of one of them, since
+dividing near duplicates further only repeats them, or at ``MOST_DEPTH``. It is cut
 into blocks that all share one document, the pivot. Nearly all documents turn
 out to be connected to it within their block; only the others still have to
 meet every block. So the work grows with the node, not with its square.
@@ -42,6 +43,8 @@ TREES = 8
 LATE = 6
 MORE_TREES = 16
 LEAF = 1024
+#: From this depth on, large nodes of near duplicates end.
+ALIKE = 2
 #: Tokens that are compared first; few unrelated pairs agree on enough of them.
 GLANCE = 16
 #: With more documents than this left in a node, all their sets are compared at once, so many shingles at a time.
@@ -149,11 +152,31 @@ def _walk(classes: DataFrame, percent: int, trees: range) -> tuple[DataFrame, Da
         if last:
             return found, late
         rest = level.join(large, "node").select("node", "doc")
+        if depth >= ALIKE:
+            alike = saved(_alike(rest, classes, percent), "alike_nodes")
+            found = found.unionByName(rest.join(alike, "node").withColumn("crowded", F.lit(True)))
+            rest = saved(rest.join(alike, "node", "left_anti"), "path_rest")
+            if rest.isEmpty():
+                return found, late
         if depth == LATE:
             late = rest.select("doc").distinct()
         level = _children(rest.join(classes, "doc"), percent)
 
 
+def _alike(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``node`` of those in which at least half of the documents share enough tokens with one of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, TOKENS) for c in ("tokens", "others"))
+            near = np.count_nonzero(own == other, 1) >= _least_likely(percent) * TOKENS
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(near)], names=["node", "near"])
+
+    pivots = members.groupBy("node").agg(F.min_by("doc", F.xxhash64("node", "doc")).alias("doc")).join(classes, "doc")
+    beside = members.join(classes, "doc").join(pivots.select("node", F.col("tokens").alias("others")), "node")
+    return (beside.select("node", "tokens", "others").mapInArrow(run, "node long, near boolean")
+            .groupBy("node").agg(F.avg(F.col("near").cast("int")).alias("share")).where("share >= 0.5").select("node"))
+
+
 def _blocks(crowded: DataFrame) -> DataFrame:
     """Cut large nodes into blocks (``block``, out of ``blocks``) and name a ``pivot`` for each node."""
     nodes = crowded.groupBy("node").agg(F.ceil(F.count("*") / (LEAF // 2)).alias("blocks"), F.min_by("doc", F.xxhash64("node", "doc")).alias("pivot"))
