@@ -17,6 +17,9 @@ CASES = [
     (retail.shopping_trips, retail.SHOPPING_TRIPS_SQL),
     (retail.department_affinity, retail.DEPARTMENT_AFFINITY_SQL),
     (retail.customer_value_scores, retail.CUSTOMER_VALUE_SCORES_SQL),
+    (retail.customer_retention, retail.CUSTOMER_RETENTION_SQL),
+    (market.realized_profit_job, market.REALIZED_PROFIT_SQL),
+    (market.account_value_history, market.ACCOUNT_VALUE_HISTORY_SQL),
     (live.trade_bars_job, live.TRADE_BARS_JOB_SQL),
     (live.portfolio_valuation_job, live.PORTFOLIO_VALUATION_JOB_SQL),
 ]

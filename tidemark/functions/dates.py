@@ -43,3 +43,8 @@ def format_wire_date(ts: Column | str, session_tz: str = "UTC") -> Column:
         # date_format renders in the session zone; shift so it shows the UTC wall clock.
         ts = F.to_utc_timestamp(ts, session_tz)
     return F.date_format(ts, WIRE_DATE_FORMAT)
+
+
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))

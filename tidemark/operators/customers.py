@@ -1,11 +1,12 @@
-"""Scores of customers by how recently, how often and for how much they bought."""
+"""Customers by how recently, how often and for how much they bought, and how many of them come back."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidemark.functions.dates import utc_day
 from tidemark.functions.rewards import purchase_total
 
 LEVELS = 5
@@ -67,3 +68,29 @@ def scored_customers(totals: DataFrame) -> DataFrame:
 
     return whole.select("customerId", "lastPurchase", "purchases", "spent",
                         *(score(m).cast("int").alias(f"{m[1:]}Score") for m in measures))
+
+
+def weekly_cohorts(purchases: DataFrame) -> DataFrame:
+    """Customers and money spent by the week of a customer's first purchase and the week of buying; weeks start on Monday.
+
+    Purchases without a customer or a date are left out. They are summed by
+    customer and week before a customer's weeks are brought together.
+    """
+    dated = purchases.where(F.col("customerId").isNotNull() & F.col("purchaseDate").isNotNull())
+    weeks = dated.groupBy("customerId", F.trunc(utc_day("purchaseDate"), "week").alias("week")).agg(F.sum(purchase_total()).alias("spent"))
+    return (weeks.withColumn("firstWeek", F.min("week").over(Window.partitionBy("customerId")))
+            .groupBy("firstWeek", "week").agg(F.count("*").alias("customers"), F.sum("spent").alias("spent")))
+
+
+def retention(cohorts: DataFrame) -> DataFrame:
+    """How many of each week's new customers bought again in each week up to the last one, weeks without any included.
+
+    ``cohorts`` (:func:`weekly_cohorts`) is read several times, so it should be
+    a written table.
+    """
+    last = F.lit(cohorts.agg(F.max("week")).first()[0]).cast("date")
+    weeks = F.sequence("firstWeek", last, F.expr("interval 7 days"))
+    began = cohorts.where("week = firstWeek").select("firstWeek", F.col("customers").alias("newCustomers"), F.explode(weeks).alias("week"))
+    return began.join(cohorts, ["firstWeek", "week"], "left").select(
+        "firstWeek", (F.datediff("week", "firstWeek") / 7).cast("int").alias("weeksLater"), "newCustomers",
+        F.coalesce("customers", F.lit(0)).alias("customers"), F.coalesce("spent", F.lit(0.0)).alias("spent"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import market
+from tidemark.operators import accounts, market
 from tidemark.operators.joins import with_last_known
-from tidemark.tables import distinct_by_seq, read_table
+from tidemark.tables import distinct_by_seq, read_table, written
 
 
 def trades(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -75,6 +75,17 @@ def trade_price_check(spark: SparkSession, base: str) -> DataFrame:
         F.when(tick != 0, (price - tick) / tick).alias("deviation"))
 
 
+def realized_profit_job(spark: SparkSession, base: str) -> DataFrame:
+    """The profit each account made on every closed lot, its sales matched with its buys, oldest shares first."""
+    rows = trades(spark, base, "log_time", "customerId", "symbol", "purchase", "shares", "sharePrice", "transactionTimestamp")
+    return accounts.closed_lots(written(accounts.numbered_shares(written(rows, "trades")), "numbered_shares"))
+
+
+def account_value_history(spark: SparkSession, base: str) -> DataFrame:
+    """What each account's holdings were worth at the end of every day, and how much money was in them."""
+    return accounts.value_history(trades(spark, base, "customerId", "symbol", "purchase", "shares", "sharePrice", "transactionTimestamp"))
+
+
 # Reference SQL (DuckDB, tables registered as views by name) stating what the
 # jobs above return; tests compare the Spark results with it.
 TRADES_ONCE_SQL = "(SELECT DISTINCT seq, log_time, symbol, sector, industry, shares, sharePrice, customerId, transactionTimestamp, purchase FROM trades)"
@@ -133,3 +144,29 @@ FROM {TRADES_ONCE_SQL} t ASOF LEFT JOIN (
   SELECT ticker_key, log_time, max(seq) AS seq, arg_max(struct_pack(t := tick), seq).t AS tick
   FROM ticks WHERE ticker_key IS NOT NULL GROUP BY ticker_key, log_time) k
 ON t.symbol = k.ticker_key AND t.transactionTimestamp >= k.log_time"""
+
+REALIZED_PROFIT_SQL = f"""
+WITH numbered AS (
+  SELECT *, coalesce(transactionTimestamp, log_time) AS time, sum(shares) OVER (
+    PARTITION BY customerId, symbol, purchase ORDER BY coalesce(transactionTimestamp, log_time), seq) AS last
+  FROM {TRADES_ONCE_SQL} WHERE customerId IS NOT NULL AND symbol IS NOT NULL AND shares > 0)
+SELECT b.customerId, b.symbol, b.seq AS buySeq, s.seq AS sellSeq,
+       CAST(least(b.last, s.last) - greatest(b.last - b.shares, s.last - s.shares) AS BIGINT) AS shares,
+       b.sharePrice AS buyPrice, s.sharePrice AS sellPrice,
+       CAST(least(b.last, s.last) - greatest(b.last - b.shares, s.last - s.shares) AS BIGINT) * (s.sharePrice - b.sharePrice) AS profit,
+       greatest(b.time, s.time) AS closedAt
+FROM numbered b JOIN numbered s ON b.customerId = s.customerId AND b.symbol = s.symbol AND b.purchase AND NOT s.purchase
+     AND b.last > s.last - s.shares AND s.last > b.last - b.shares"""
+
+ACCOUNT_VALUE_HISTORY_SQL = f"""
+WITH dated AS (SELECT *, CAST(transactionTimestamp AS DATE) AS day,
+                      CASE WHEN purchase THEN shares WHEN NOT purchase THEN -shares ELSE 0 END AS moved
+               FROM {TRADES_ONCE_SQL} WHERE symbol IS NOT NULL AND transactionTimestamp IS NOT NULL),
+     days AS (SELECT customerId, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM dated), INTERVAL 1 DAY)) AS DATE) AS day
+              FROM dated WHERE customerId IS NOT NULL GROUP BY customerId),
+     closes AS (SELECT symbol, day, arg_max(sharePrice, (transactionTimestamp, seq)) AS close FROM dated GROUP BY symbol, day),
+     held AS (SELECT days.customerId, days.day, symbol, sum(moved) AS position, sum(moved * sharePrice) AS invested
+              FROM days JOIN dated ON days.customerId = dated.customerId AND dated.day <= days.day GROUP BY ALL)
+SELECT customerId, held.day, count(*) FILTER (position != 0) AS positions, sum(CAST(position AS DOUBLE) * close) AS marketValue,
+       sum(invested) AS netInvested
+FROM held ASOF JOIN closes ON held.symbol = closes.symbol AND held.day >= closes.day GROUP BY ALL"""

@@ -237,6 +237,12 @@ def customer_value_scores(spark: SparkSession, base: str) -> DataFrame:
     return customers.scored_customers(written(totals, "customer_totals"))
 
 
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each week's new customers come back in the weeks after, and what they spend."""
+    cohorts = customers.weekly_cohorts(purchases(spark, base, "customerId", "purchaseDate", "price", "quantity"))
+    return customers.retention(written(cohorts, "weekly_cohorts"))
+
+
 # Reference SQL (DuckDB, tables registered as views by name) stating what the
 # jobs above return; tests compare the Spark results with it.
 PURCHASES_ONCE_SQL = """(SELECT DISTINCT seq, log_time, firstName, lastName, customerId, creditCardNumber,
@@ -379,3 +385,14 @@ SELECT customerId, lastPurchase, purchases, spent,
        CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS spendScore
 FROM (SELECT customerId, max(purchaseDate) AS lastPurchase, count(*) AS purchases, round(sum(price * quantity), 2) AS spent
       FROM {PURCHASES_ONCE_SQL} WHERE customerId IS NOT NULL AND purchaseDate IS NOT NULL GROUP BY customerId)"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH weeks AS (SELECT customerId, CAST(date_trunc('week', purchaseDate) AS DATE) AS week, sum(price * quantity) AS spent
+               FROM {PURCHASES_ONCE_SQL} WHERE customerId IS NOT NULL AND purchaseDate IS NOT NULL GROUP BY ALL),
+     first AS (SELECT customerId, min(week) AS firstWeek FROM weeks GROUP BY customerId),
+     later AS (SELECT firstWeek, count(*) AS newCustomers,
+                      CAST(unnest(generate_series(firstWeek, (SELECT max(week) FROM weeks), INTERVAL 7 DAY)) AS DATE) AS week
+               FROM first GROUP BY firstWeek)
+SELECT firstWeek, CAST((week - firstWeek) // 7 AS INTEGER) AS weeksLater, newCustomers,
+       count(customerId) AS customers, coalesce(sum(spent), 0.0) AS spent
+FROM later LEFT JOIN (SELECT * FROM weeks JOIN first USING (customerId)) USING (firstWeek, week) GROUP BY ALL"""
