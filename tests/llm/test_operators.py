@@ -176,6 +176,13 @@ def test_benchmark_passages_equal_a_search_for_every_window(spark, docs, texts,
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_a_word_repeated_in_document_and_item(spark):
+    rows = [(1, "tick " * 100_000), (2, "tick " * 9), (3, "tock " + "tick " * 12 + "tock")]
+    items = [("a", "tick " * 100_000), ("b", "tick " * 11 + "tock"), ("c", "tick tock")]
+    found = decontamination.overlap(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == {1: (100_000, 100_000, ["a", "b"]), 2: (9, 0, []), 3: (14, 13, ["a", "b", "c"])}
+
+
 def test_pieces_equal_the_library_and_decode(docs, texts, none):
     from sentencepiece import SentencePieceProcessor
 

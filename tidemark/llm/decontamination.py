@@ -2,9 +2,11 @@
 
 A passage is ``SPAN`` words in a row that also stand in a benchmark item; an
 item with fewer words is one passage as a whole. Documents and items select
-k-grams by :mod:`tidemark.llm.winnowing`, equal ones are joined, and the words
-around each pair are compared, which extends a hit to every passage the k-gram
-lies in. All steps are DataFrame expressions.
+k-grams by :mod:`tidemark.llm.winnowing`. Documents keep those that items
+select too, and each is extended to the passages it lies in, which are looked up
+as a whole. A passage selects the same k-gram wherever it stands, so it is found
+once for each place in a document, however often items repeat it. All steps are
+DataFrame expressions.
 
 Rows with equal ``doc_id`` and text have equal results. Null texts and items
 have no words.
@@ -17,7 +19,7 @@ import string
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.llm.common import saved
-from tidemark.llm.winnowing import mark_hash, mark_position, marks
+from tidemark.llm.winnowing import mark_hash, mark_position, marks, window_marks
 
 SPAN = 10
 GRAM = 5
@@ -33,55 +35,59 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _marked(rows: DataFrame) -> DataFrame:
-    """A row for each mark: its hash, its position, and the words of all passages it can lie in."""
-    at = rows.select("*", F.explode(marks(F.col("words"), GRAM, WINDOW)).alias("mark")).withColumn("at", mark_position(F.col("mark")))
-    first = F.greatest(F.col("at") - (WINDOW - 1), F.lit(0))
-    return at.select(*(c for c in rows.columns if c != "words"), mark_hash(F.col("mark")).alias("mark"), "at",
-                     first.alias("first"), F.slice("words", first + 1, F.lit(SPAN + WINDOW - 1)).alias("near"))
-
-
 def _sent(items: DataFrame) -> DataFrame:
     return F.broadcast(items) if items.count() <= MOST_SENT else items
 
 
-def passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``item_id``, ``start`` and ``length`` (in words) of every passage in every document."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), word_hashes(F.col("text")).alias("words"))
-    items = saved(benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0), "benchmark_words")
+def benchmark_spans(benchmark: DataFrame) -> DataFrame:
+    """The different passages of each item: ``item_id``, ``length`` in words, ``span`` (a hash of them), and the ``mark``
+    that a passage of ``SPAN`` words selects, ``back`` words after its start."""
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0)
+    long = items.where(F.size("words") >= SPAN).select("item_id", "words", F.posexplode(window_marks(F.col("words"), GRAM, WINDOW)).alias("start", "mark"))
+    short = items.where(F.size("words") < SPAN).select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("span"))
+    return (long.select("item_id", F.lit(SPAN).alias("length"), F.xxhash64(F.slice("words", F.col("start") + 1, SPAN)).alias("span"),
+                        mark_hash(F.col("mark")).alias("mark"), (mark_position(F.col("mark")) - F.col("start")).alias("back"))
+            .distinct().unionByName(short.distinct(), allowMissingColumns=True))
 
-    marked = saved(_marked(items.where(F.size("words") >= SPAN)), "benchmark_marks")
-    there = _sent(marked.select("item_id", "mark", *(F.col(c).alias(f"item_{c}") for c in ("at", "first", "near"))))
 
-    def same(back: Column) -> Column:
-        own = F.slice("near", F.col("at") - back - F.col("first") + 1, F.lit(SPAN))
-        other = F.slice("item_near", F.col("item_at") - back - F.col("item_first") + 1, F.lit(SPAN))
-        return (F.size(own) == SPAN) & (own == other)
+def passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``start`` and ``length`` (in words) and ``span`` of every passage in every document.
 
-    reach = F.least(F.col("at"), F.col("item_at"), F.lit(WINDOW - 1))
-    backs = F.filter(F.sequence(F.lit(0), reach), same)
-    found = (_marked(texts).join(there, "mark").select("doc_id", "text_key", "item_id", "at", F.explode(backs).alias("back"))
-             .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("back")).alias("start"), F.lit(SPAN).alias("length")))
-
-    short = items.where(F.size("words") < SPAN)
-    lengths = [r[0] for r in short.select(F.size("words")).distinct().collect()]  # fewer than SPAN values
-    for n in sorted(lengths):
-        whole = short.where(F.size("words") == n).select("item_id", F.xxhash64("words").alias("key"))
-        starts = F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n))
-        spans = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i + 1, n)))
-        found = found.unionByName(texts.select("doc_id", "text_key", F.posexplode(spans).alias("start", "key"))
-                                  .join(_sent(whole), "key").select("doc_id", "text_key", "item_id", "start", F.lit(n).alias("length")))
-    return found
+    ``spans`` (:func:`benchmark_spans`) is read several times, so it should be a written table.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), word_hashes(F.col("text")).alias("words"))
+    long = spans.where("mark is not null")
+    at = (texts.select("*", F.explode(marks(F.col("words"), GRAM, WINDOW)).alias("selected"))
+          .withColumns({"mark": mark_hash(F.col("selected")), "at": mark_position(F.col("selected"))}))
+    first = F.greatest(F.col("at") - (WINDOW - 1), F.lit(0))
+    near = at.select("doc_id", "text_key", "mark", "at", first.alias("first"), F.slice("words", first + 1, F.lit(SPAN + WINDOW - 1)).alias("near"))
+    around = (near.join(_sent(long.select("mark").distinct()), "mark", "left_semi")
+              .select("*", F.explode(F.sequence("first", "at")).alias("start"))
+              .withColumn("own", F.slice("near", F.col("start") - F.col("first") + 1, F.lit(SPAN))).where(F.size("own") == SPAN)
+              .select("doc_id", "text_key", "start", (F.col("at") - F.col("start")).alias("back"), F.xxhash64("own").alias("span")))
+    found = around.join(_sent(long.select("span", "back", "length").distinct()), ["span", "back"])
+
+    whole = spans.where("mark is null").select("span", "length").distinct()
+    lengths = [r[0] for r in whole.select("length").distinct().collect()]  # fewer than SPAN values
+    if lengths:
+        starts = F.when(F.size("words") >= F.col("length"), F.sequence(F.lit(0), F.size("words") - F.col("length")))
+        own = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i + 1, F.col("length"))))
+        there = (texts.select("*", F.explode(F.lit(lengths)).alias("length"))
+                 .select("doc_id", "text_key", "length", F.posexplode(own).alias("start", "span")))
+        found = found.unionByName(there.join(_sent(whole), ["span", "length"]), allowMissingColumns=True)
+    return found.select("doc_id", "text_key", "start", "length", "span")
 
 
 def overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit`` (words inside a passage) and ``items`` (the benchmark items hit, sorted as strings)."""
-    hits = (passages(docs, benchmark).groupBy("doc_id", "text_key")
-            .agg(F.collect_set(F.struct("start", "length")).alias("spans"),
-                 F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    inside = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
-    hits = hits.select(F.col("doc_id").alias("hit_doc"), F.col("text_key").alias("hit_key"), "items",
-                       F.size(F.array_distinct(inside)).cast("long").alias("n_hit"))
+    spans = saved(benchmark_spans(benchmark), "benchmark_spans")
+    inside = F.flatten(F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1)))
+    hits = (passages(docs, spans).groupBy("doc_id", "text_key")
+            .agg(F.collect_set(F.struct("start", "length")).alias("places"), F.collect_set("span").alias("spans"))
+            .select("doc_id", "text_key", F.size(F.array_distinct(inside)).cast("long").alias("n_hit"), F.explode("spans").alias("span"))
+            .join(_sent(spans.select("span", F.col("item_id").cast("string").alias("item")).distinct()), "span")
+            .groupBy(F.col("doc_id").alias("hit_doc"), F.col("text_key").alias("hit_key"), "n_hit")
+            .agg(F.sort_array(F.collect_set("item")).alias("items")))
     counted = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(word_hashes(F.col("text"))).cast("long").alias("n_words"))
     return (counted.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_doc")) & (F.col("text_key") == F.col("hit_key")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
@@ -90,5 +96,6 @@ def overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
-    hit = passages(docs, benchmark).select(F.col("doc_id").alias("hit_doc"), F.col("text_key").alias("hit_key")).distinct()
+    spans = saved(benchmark_spans(benchmark), "benchmark_spans")
+    hit = passages(docs, spans).select(F.col("doc_id").alias("hit_doc"), F.col("text_key").alias("hit_key")).distinct()
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_doc"]) & (F.xxhash64(docs["text"]) == hit["hit_key"]), "left_anti")

@@ -21,9 +21,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def marks(hashes: Column, k: int, window: int) -> Column:
-    """Marks of an array of word hashes. Fewer than ``k`` words are one k-gram; no words have no marks."""
-
+def _chosen(hashes: Column, k: int, window: int, finish: Callable[[Column], Column]) -> Column:
     # Reading single elements is faster than slicing. Beyond the end they are null, which hash and minimum skip.
     def grams(h: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - k, F.lit(0))), lambda i: F.xxhash64(
@@ -31,11 +29,21 @@ def marks(hashes: Column, k: int, window: int) -> Column:
 
     def smallest(g: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(g) - window, F.lit(0)))
-        return F.array_distinct(F.transform(starts, lambda j: F.least(*(F.get(g, j + n) for n in range(window)))))
+        return finish(F.transform(starts, lambda j: F.least(*(F.get(g, j + n) for n in range(window)))))
 
     return bind(hashes, lambda h: F.when(F.size(h) > 0, bind(grams(h), smallest)).otherwise(F.array().cast("array<bigint>")))
 
 
+def marks(hashes: Column, k: int, window: int) -> Column:
+    """Marks of an array of word hashes. Fewer than ``k`` words are one k-gram; no words have no marks."""
+    return _chosen(hashes, k, window, F.array_distinct)
+
+
+def window_marks(hashes: Column, k: int, window: int) -> Column:
+    """The mark that each window selects, in the order of the windows."""
+    return _chosen(hashes, k, window, lambda every: every)
+
+
 def mark_hash(mark: Column) -> Column:
     return F.shiftright(mark, POSITION_BITS)
 
