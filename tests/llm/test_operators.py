@@ -282,6 +282,10 @@ def test_unlabelled_documents_with_letters_stay_in_the_corpus(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
 
 
+def test_symbols_with_two_cases_are_no_letters():
+    assert [language_id.has_letter(t) for t in ("", "12 ⓐ Ⅷ …", "12 ª", "日", "... z")] == [False, False, True, True, True]
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, sf001, docs, none):
     rated = quality.rate_quality(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/labels.parquet").withColumnRenamed("quality", "label")

@@ -176,7 +176,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, keep: list[str] | Non
 
 
 def has_letter(text: str) -> bool:
-    return text.lower() != text.upper() or any(c.isalpha() for c in text)
+    return any(c.isalpha() for c in text)
 
 
 def with_letters(docs: DataFrame) -> DataFrame:
