@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,28 @@ def test_repeated_spans_equal_a_walk_over_all_strings(docs, texts, none):
     assert span_dedup.remove_repeated_spans(none).count() == 0
 
 
+def test_contexts_of_common_starts_are_told_apart_in_parts(docs):
+    def rows(found):
+        return sorted((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect())
+
+    assert rows(span_dedup.remove_repeated_spans(docs, most_contexts=1)) == rows(span_dedup.remove_repeated_spans(docs))
+    text = random.Random(2).randbytes(400)
+    parts = list(span_dedup._parts(text, 5, 200, 132, 300))
+    strings = sorted(start + k for _, start, cut in parts for k in range(len(cut) - 99))
+    assert strings == list(range(132, 201)) and sum(len(cut) for *_, cut in parts) < 500  # each string once, in few bytes
+
+
+def test_a_string_under_two_starts_keeps_its_first_document():
+    text = random.Random(3).randbytes(110)
+    rows = [(1, 5), (2, 3), (2, 5), (2, 7)]  # rank and document: document 3 has it first, but not under the lower rank
+    batches = [pa.RecordBatch.from_pydict({
+        "rank": pa.array([rank] * 3000), "doc_id": pa.array([doc] * 3000), "text_key": pa.array([0] * 3000),
+        "start": pa.array([0] * 3000, pa.int32()), "bytes": pa.array([text] * 3000), "owner": pa.array([10 * rank + doc] * 3000)})
+        for rank, doc in rows]
+    found = {d for batch in span_dedup._repeated_strings(iter(batches)) for d in batch.column("doc_id").to_pylist()}
+    assert found == {5, 7}
+
+
 def test_benchmark_passages_equal_a_search_for_every_window(spark, docs, texts, none):
     items = {"a": texts[10][40:200], "b": "one TWO", "c": None, "d": texts[11][:90] + " unseen words", "e": "...", "f": texts[10][40:200]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")

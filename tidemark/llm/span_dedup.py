@@ -13,12 +13,14 @@ lengths are enough:
 2. All bytes that the strings of ``SPAN`` bytes around such a start reach.
    Where that context stood before, it is repeated as a whole.
 3. ``SPAN`` bytes, for contexts that are new but share their ``GRAM`` bytes.
+   Such contexts travel once, as bytes; their strings are ranked on arrival.
 
 Null texts are empty. Rows that share ``doc_id`` and text are one document.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,8 +33,9 @@ from tidemark.llm.common import SpanHashes, mix, saved, slices, text_bytes, whol
 SPAN = 100
 GRAM = 32
 REACH = SPAN - GRAM
-#: Starts with more different contexts than this are told apart by each string of ``SPAN`` bytes instead.
-MOST_CONTEXTS = 2000
+#: Contexts of starts found more often than this are cut into parts, ranked by the bytes that all strings of a part share.
+MOST_CONTEXTS = 50_000
+PART = 18
 
 # A place packs a start, 18 bits of its text's hash, and how far its context goes to the left and right.
 _KEY_MASK = (1 << 18) - 1
@@ -88,71 +91,94 @@ def ranked_starts(docs: DataFrame) -> DataFrame:
 
 def _unpacked(found: DataFrame) -> DataFrame:
     at = F.shiftright("place", 32)
-    return found.select("doc_id", F.shiftright("place", 14).bitwiseAND(F.lit(_KEY_MASK)).alias("text_key"), "rank", "contexts", "repeated",
+    return found.select("doc_id", F.shiftright("place", 14).bitwiseAND(F.lit(_KEY_MASK)).alias("text_key"), "repeated",
+                        *(F.when(~F.col("repeated"), c).alias(n) for c, n in ((F.col("rank"), "rank"), (F.col("contexts"), "contexts"), (at.cast("int"), "at"))),
                         (at - F.shiftright("place", 7).bitwiseAND(F.lit(127))).cast("int").alias("start"),
                         (at + F.col("place").bitwiseAND(F.lit(127))).cast("int").alias("stop"))
 
 
-def _strings_of_new_contexts(docs: DataFrame, new: DataFrame) -> DataFrame:
+def _texts_with(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Texts as bytes beside what was found in them; all calls deal the texts out alike, so Spark moves them once."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), _text_key().alias("text_key"))
+    found = found.withColumnsRenamed({"doc_id": "of", "text_key": "of_key"})
+    return texts.join(found, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")), how).drop("of", "of_key")
+
+
+def _parts(text: bytes, rank: int, at: int, start: int, stop: int) -> Iterator[tuple[int, int, bytes]]:
+    """Rank, start and bytes of each part of a context: the strings that begin ``near`` to ``far`` bytes before ``at``."""
+    for near in range(0, REACH + 1, PART):
+        far = min(near + PART - 1, REACH)
+        first, last = max(start, at - far), min(stop, at - near + SPAN)
+        if last - first >= SPAN:
+            yield rank ^ zlib.crc32(text[at - near:at - far + SPAN]), first, text[first:last]
+
+
+def _new_contexts(docs: DataFrame, new: DataFrame, most_contexts: int) -> DataFrame:
     """The bytes of new contexts, under their rank: ``rank``, ``doc_id``, ``text_key``, ``start``, ``bytes``."""
-    wanted = new.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("rank", "contexts", "start", "stop")).alias("wanted"))
+    wanted = new.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("rank", "contexts", "at", "start", "stop")).alias("wanted"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = []
-                for k, (text, places) in enumerate(zip(part.column("text").to_pylist(), part.column("wanted").to_pylist())):
-                    for p in places:
-                        cut = text[p["start"]:p["stop"]]
-                        if p["contexts"] <= MOST_CONTEXTS:
-                            rows.append((p["rank"], k, p["start"], cut))
-                        else:
-                            hashes, s = SpanHashes(np.frombuffer(cut, np.uint8)), np.arange(len(cut) - SPAN + 1)
-                            rows += [(int(h), k, p["start"] + i, cut[i:i + SPAN])
-                                     for i, h in enumerate(hashes.of(s, s + SPAN).view(np.int64).tolist())]
-                rank, owner, start, cut = zip(*rows) if rows else ((),) * 4
+                places = part.column("wanted")
+                owner = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
+                places, texts, rows = places.flatten(), part.column("text").to_pylist(), []
+                for k, rank, contexts, at, start, stop in zip(owner.tolist(), *(f.to_pylist() for f in places.flatten())):
+                    if contexts <= most_contexts:
+                        rows.append((k, rank, start, texts[k][start:stop]))
+                    else:
+                        rows += [(k, *p) for p in _parts(texts[k], rank, at, start, stop)]
+                owner, rank, start, cut = zip(*rows) if rows else ((),) * 4
                 owner = pa.array(owner, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rank, pa.int64()), part.column("doc_id").take(owner), part.column("text_key").take(owner),
                      pa.array(start, pa.int32()), pa.array(cut, pa.binary())], names=["rank", "doc_id", "text_key", "start", "bytes"])
 
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"), _text_key().alias("text_key"))
-            .join(wanted, ["doc_id", "text_key"]).mapInArrow(run, f"rank long, doc_id {kind}, text_key long, start int, bytes binary"))
+    return _texts_with(docs, wanted, "inner").mapInArrow(run, f"rank long, doc_id {kind}, text_key long, start int, bytes binary")
 
 
 def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rank all strings of ``SPAN`` bytes; report those that start earlier under the same rank, joined where they overlap.
 
-    Rows come sorted by rank, document and start, so the first row with a string holds its first place.
+    Rows come sorted by rank, document and start, so the first row with a string holds its first place. ``owner`` tells
+    the documents of a rank apart. A rank can go on over many batches; only hashes of its strings are kept for the next.
     """
-    for batch in whole_groups(batches, "rank"):
+    last, seen = None, np.zeros(0, np.uint64)
+    for batch in whole_groups(batches, "owner"):
         data, ends = text_bytes(batch.column("bytes"))
-        count = np.maximum(0, np.diff(ends) - SPAN + 1)
+        count = np.diff(ends) - SPAN + 1
         row = np.repeat(np.arange(batch.num_rows), count)
         within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        ranks = batch.column("rank").to_numpy()
         string = SpanHashes(data).of(ends[:-1][row] + within, ends[:-1][row] + within + SPAN)
+        string = mix(string ^ ranks.view(np.uint64)[row])  # other ranks hold the same string in another order
         start = batch.column("start").to_numpy()[row] + within
-        docs = batch.column("doc_id").dictionary_encode().indices.fill_null(-1).to_numpy()[row]
-        texts = batch.column("text_key").to_numpy()[row]
-        same = np.stack([docs, texts, start])
+        owner = batch.column("owner").to_numpy()
         # Within a document, contexts of one rank can overlap: order its strings by their start.
-        groups = np.cumsum(np.concatenate(([0], np.any(np.diff(same[:2]) != 0, 0)))) if len(row) else docs
+        groups = np.cumsum(np.concatenate(([0], owner[1:] != owner[:-1])))[row]
         order = np.lexsort((start, groups, string))
         fresh = np.ones(len(order), bool)
         fresh[1:] = string[order][1:] != string[order][:-1]
-        first = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
-        again = order[np.any(same[:, order] != same[:, order[first]], 0)] if len(order) else order
-        again = np.sort(again)
+        first = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+        repeated = np.zeros(len(order), bool)
+        repeated[order] = (groups[order] != groups[first]) | (start[order] != start[first])
+        if ranks[0] == last:
+            going_on = np.flatnonzero(ranks[row] == last)
+            repeated[going_on] |= np.isin(string[going_on], seen)
+        new = string[order][fresh & (ranks[row[order]] == ranks[-1])]
+        last, seen = ranks[-1], np.union1d(seen, new) if ranks[-1] == last else new
+        again = np.flatnonzero(repeated)
         breaks = np.ones(len(again) + 1, bool)
         breaks[1:-1] = (row[again][1:] != row[again][:-1]) | (start[again][1:] != start[again][:-1] + 1)
         heads, tails = again[breaks[:-1]], again[breaks[1:]]
+        at = pa.array(row[heads])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row[heads])), pa.array(texts[heads]), pa.array(start[heads].astype(np.int32)),
+            [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(start[heads].astype(np.int32)),
              pa.array((start[tails] + SPAN).astype(np.int32))], names=["doc_id", "text_key", "start", "stop"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """``doc_id``, ``text_key``, ``start`` and ``stop`` of repeated bytes; spans of a document can overlap."""
     by_rank = Window.partitionBy("rank")
     in_order = by_rank.orderBy("context", "doc_id", "place")
@@ -162,15 +188,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     again = F.coalesce(F.col("previous.context") == F.col("context"), F.lit(False))
     found = saved(_unpacked(ranked.withColumn("repeated", again).where(F.col("repeated") | (F.col("low") != F.col("high")))), "ranked_starts")
     spans = found.where("repeated").select("doc_id", "text_key", "start", "stop")
-    strings = _strings_of_new_contexts(docs, found.where("not repeated"))
+    contexts = _new_contexts(docs, found.where("not repeated"), most_contexts)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return spans.unionByName(strings.repartition("rank").sortWithinPartitions("rank", "doc_id", "text_key", "start")
+    return spans.unionByName(contexts.repartition("rank").sortWithinPartitions("rank", "doc_id", "text_key", "start")
+                             .withColumn("owner", F.xxhash64("rank", "doc_id", "text_key"))
                              .mapInArrow(_repeated_strings, f"doc_id {kind}, text_key long, start int, stop int"))
 
 
-def remove_repeated_spans(docs: DataFrame) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the bytes that stay."""
-    spans = repeated_spans(docs).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(docs, most_contexts).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")])
 
     def cut(text: bytes, found: list[dict] | None) -> tuple[int, int, int, bytes]:
@@ -190,7 +217,4 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(r, t) for r, t in zip(
                     rows, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], names=schema.names)
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), _text_key().alias("text_key"))
-    spans = spans.select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), "spans")
-    return (texts.join(spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")), "left")
-            .select("doc_id", "text", "spans").mapInArrow(run, schema))
+    return _texts_with(docs, spans, "left").select("doc_id", "text", "spans").mapInArrow(run, schema)
