@@ -232,6 +232,26 @@ def test_token_files_give_back_every_id(spark, docs, texts, none, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_files_of_many_parts_keep_the_order(spark, docs, tmp_path):
+    tokens = token_files.tokenize(docs, _tokenizer("byte_bpe_50k.json"))
+    token_files.write_token_files(tokens, str(tmp_path / "files"), part_ids=2000)
+    found = token_files.read_token_files(spark, str(tmp_path / "files")).orderBy("doc_id").collect()
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:k]) for k in range(len(found))]
+    assert spark.read.parquet(str(tmp_path / "files/blocks")).select("part").distinct().count() > 2
+
+
+def test_words_of_all_letters_equal_the_library(spark):
+    from tokenizers import Tokenizer
+
+    name = _tokenizer("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(name)
+    draw = random.Random(8)
+    letters = "aeinrstAZ" + "".join(map(chr, range(0xA0, 0x260))) + "жωא日ﬁ'’-_09.\t"
+    rows = [(k, " ".join("".join(draw.choices(letters, k=draw.randrange(1, 12))) for _ in range(200))) for k in range(50)]
+    for r in token_files.tokenize(spark.createDataFrame(rows, "doc_id long, text string"), name).collect():
+        assert np.frombuffer(r.ids, f"<u{r.id_bytes}").tolist() == tokenizer.encode(rows[r.doc_id][1], add_special_tokens=False).ids + [0]
+
+
 def test_written_out_special_tokens_keep_their_ids(spark):
     from tokenizers import Tokenizer
 

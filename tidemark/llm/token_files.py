@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.llm.common import slices, with_text_columns
@@ -29,6 +29,7 @@ from tidemark.llm.common import slices, with_text_columns
 SCALE_BITS = 20
 BLOCK = 1024
 SLICE = 4 << 20
+PART = 4 << 20
 LOW = np.uint64(1 << 32)
 BITS, WORD = np.uint64(SCALE_BITS), np.uint64(32)
 
@@ -36,6 +37,14 @@ _BEFORE_WORD = re.compile(r"(?= \S)")
 
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+_LATIN = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is visible."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
 class _PieceIds(dict):
@@ -46,7 +55,8 @@ class _PieceIds(dict):
     own as in their text. Pieces that are empty or start with white space may
     not; they are refused and the text takes :func:`_encode_spaced`. A token
     also ends with each run of letters, so what follows a word is looked up
-    apart from it.
+    apart from it. Latin words are one unit for the split pattern, so they go
+    straight to the library's BPE model, which takes half the time.
     """
 
     LIMIT = 1_000_000
@@ -56,13 +66,22 @@ class _PieceIds(dict):
         self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.ids = lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, kind).tobytes()
         self.after_word = lru_cache(1 << 14)(self.ids)
+        self.merge, self.letters = tokenizer.model.tokenize, _byte_letters()
+        self.packed = [i.to_bytes(kind.itemsize, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def word(self, word: str) -> bytes:
+        """Ids of a space and a Latin word."""
+        text = f"Ġ{word}" if word.isascii() else f" {word}".encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.packed[t.id] for t in self.merge(text)])
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise LookupError(piece)
         word = _LETTERS.match(piece)
         if word and word[0].isalpha() and word.end() < len(piece):
-            found = self[word[0]] + self.after_word(piece[word.end():])
+            return self[word[0]] + self.after_word(piece[word.end():])
+        if _LATIN.fullmatch(piece):
+            found = self.word(piece)
         else:
             found = self.ids(" " + piece)
         if len(piece) <= 40 and len(self) < self.LIMIT:
@@ -204,8 +223,17 @@ def _block_sizes(n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sizes, blocks
 
 
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write tokenized documents below the new folder ``path`` in ascending ``doc_id`` order."""
+def _range_starts(tokens: DataFrame, n: int) -> list:
+    """The first ``doc_id`` of each of at most ``n`` ranges that hold about the same number of documents."""
+    ranges = tokens.select("doc_id").repartitionByRange(n, "doc_id").withColumn("part", F.spark_partition_id())
+    return sorted(r.start for r in ranges.groupBy("part").agg(F.min("doc_id").alias("start")).collect() if r.start is not None)
+
+
+def write_token_files(tokens: DataFrame, path: str, part_ids: int = PART) -> None:
+    """Write tokenized documents below the new folder ``path`` in ascending ``doc_id`` order.
+
+    A part holds about ``part_ids`` ids, or more if ``spark.sql.shuffle.partitions`` allows fewer parts.
+    """
     spark = tokens.sparkSession
     counted = token_counts(tokens).toPandas()  # at most one row per id of the vocabulary
     counts = np.zeros(int(counted.token.max()) + 1 if len(counted) else 1, np.int64)
@@ -214,6 +242,9 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     spark.createDataFrame([(int(k), int(freq[k])) for k in np.flatnonzero(freq)], "token long, frequency long") \
         .coalesce(1).write.parquet(f"{path}/frequencies")
 
+    n_parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + int(counts.sum()) // part_ids)
+    range_starts = _range_starts(tokens, n_parts)  # from the ids of documents alone, so that texts are coded once
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "ids", SLICE):
@@ -228,26 +259,26 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                          words[word_ends[a]:word_ends[b]].astype("<u4").tobytes())
                         for a, b in zip(ends - blocks, ends)]
                 checks = [zlib.crc32(d.astype("<u4").tobytes()) for d in docs]
+                ranges = [0 if d is None else max(0, bisect_right(range_starts, d) - 1) for d in part.column("doc_id").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("n_tokens"),
+                    [pa.array(ranges, pa.int32()), part.column("doc_id"), part.column("n_tokens"),
                      *(pa.array([r[k] for r in rows], pa.binary()) for k in range(3)), pa.array(checks, pa.int64())],
-                    names=["doc_id", "n_tokens", "states", "lengths", "words", "crc32"])
+                    names=["part", "doc_id", "n_tokens", "states", "lengths", "words", "crc32"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start = TaskContext.get().partitionId(), 0
+        start = 0
         for batch in batches:
             ends = start + np.cumsum(batch.column("n_tokens").to_numpy())
             starts = np.concatenate(([start], ends[:-1]))[:len(ends)]
             start = int(ends[-1]) if len(ends) else start
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(ends), pa.int32()), pa.array(starts, pa.int64()), *batch.columns],
-                names=["part", "start_in_part", *batch.schema.names])
+                [pa.array(starts, pa.int64()), *batch.columns], names=["start_in_part", *batch.schema.names])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    coded = f"doc_id {kind}, n_tokens long, states binary, lengths binary, words binary, crc32 long"
+    coded = f"part int, doc_id {kind}, n_tokens long, states binary, lengths binary, words binary, crc32 long"
     (tokens.mapInArrow(run, coded)
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "crc32")
-     .mapInArrow(place, f"part int, start_in_part long, {coded}")
+     .repartitionById(n_parts, "part").sortWithinPartitions("doc_id", "n_tokens", "crc32")
+     .mapInArrow(place, f"start_in_part long, {coded}")
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
