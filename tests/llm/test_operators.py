@@ -4,6 +4,7 @@ The rows hold nulls, empty and long texts, repeated rows, ties and extra
 columns whose names clash with columns the operators add.
 """
 
+import itertools
 import os
 import random
 import re
@@ -252,6 +253,33 @@ def test_words_of_all_letters_equal_the_library(spark):
         assert np.frombuffer(r.ids, f"<u{r.id_bytes}").tolist() == tokenizer.encode(rows[r.doc_id][1], add_special_tokens=False).ids + [0]
 
 
+def test_words_are_encoded_apart_from_signs_and_line_breaks():
+    def pieces(*texts, whole=()):
+        data, ends = "".join(texts).encode(), np.cumsum([len(t.encode()) for t in texts])
+        stops = token_files.piece_ends(np.frombuffer(data, np.uint8), ends, np.isin(np.arange(len(texts)), whole)).tolist()
+        return [data[a:b].decode() for a, b in zip([0, *stops], stops)]
+
+    assert pieces("One été.\nTwo  it's 3日本 x") == ["One", " été", ".", "\n", "Two", " ", " it", "'s", " 3日本", " x"]
+    assert pieces("a  ", "", "b c", whole=[2]) == ["a", "  ", "b c"]
+    words = ["".join(p) for p in itertools.product("abc", repeat=3)]
+    assert len(set(pieces(*(f"{a}.\n{b}" for a in words for b in words)))) == len(words) + 2
+    assert pieces("", "") == []
+
+
+def test_odd_texts_equal_the_library(spark):
+    from tokenizers import Tokenizer
+
+    name = _tokenizer("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(name)
+    draw = random.Random(5)
+    parts = [*"ast' .-1_²éжאع日😀×ª’٣\n\t\v\x00\x1c\x85\xa0\u0301\u2003\u3000", "  ", "\r\n", "'s", "'ll", "<|endoftext|>"]  # made up for this test
+    rows = [(k, "".join(draw.choices(parts, k=draw.randrange(14)))) for k in range(5000)]
+    rows += [(5000 + k, f"a{chr(k)}b {chr(k)}1{chr(k)}. {chr(k)}{chr(k)} x") for k in range(1, 0x800)]
+    texts = dict(rows)
+    for r in token_files.tokenize(spark.createDataFrame(rows, "doc_id long, text string"), name).collect():
+        assert np.frombuffer(r.ids, f"<u{r.id_bytes}").tolist() == tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids + [0]
+
+
 def test_written_out_special_tokens_keep_their_ids(spark):
     from tokenizers import Tokenizer
 

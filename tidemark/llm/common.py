@@ -61,13 +61,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_text_columns(docs: DataFrame, fields: str, setup: Callable[[], Callable[[pa.Array], Iterable]],
-                      keep: Iterable[str] | None = None, text: str = "text") -> DataFrame:
+                      keep: Iterable[str] | None = None, text: str = "text", most: int = SLICE_BYTES) -> DataFrame:
     """Append columns computed from the text column, one Arrow slice at a time.
 
     ``setup`` runs once per task and returns the function of a text column that
     yields one array per field of the DDL string ``fields``. An input column
     with the name of an added one is replaced. ``keep`` names the input
-    columns to return (all by default).
+    columns to return (all by default). Slices hold about ``most`` bytes of text.
     """
     added = StructType.fromDDL(fields)
     taken = {f.name.lower() for f in added}
@@ -78,7 +78,7 @@ def with_text_columns(docs: DataFrame, fields: str, setup: Callable[[], Callable
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, most):
                 compute = compute or setup()
                 new = [pa.array(a, t) if not isinstance(a, pa.Array) else a.cast(t)
                        for a, t in zip(compute(part.column(text)), arrow.types)]

@@ -15,6 +15,8 @@ Folder layout, all Parquet: ``frequencies`` (``token``, ``frequency``) and
 from __future__ import annotations
 
 import re
+import string
+import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -22,9 +24,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidemark.llm.common import slices, with_text_columns
+from tidemark.llm.common import offsets, slices, text_bytes, with_text_columns
 
 SCALE_BITS = 20
 BLOCK = 1024
@@ -33,11 +36,65 @@ PART = 4 << 20
 LOW = np.uint64(1 << 32)
 BITS, WORD = np.uint64(SCALE_BITS), np.uint64(32)
 
-_BEFORE_WORD = re.compile(r"(?= \S)")
+TEXT_SLICE = 8 << 20
 
+# Kinds of bytes: what the split pattern of byte-level BPE tells apart. Other bytes are unknown.
+_SPACE, _BREAK, _LETTER, _DIGIT, _SIGN, _APOSTROPHE = range(1, 7)
+_OLD_LETTERS = "".join(c for c in map(chr, range(0xC0, 0x800))
+                       if unicodedata.ucd_3_2_0.category(c)[0] == unicodedata.category(c)[0] == "L")
+_ONE_TOKEN = re.compile(rf" ?(?:[A-Za-z{_OLD_LETTERS}]+|[0-9]+|[!-&(-/:-@\[-`{{-~]+)")
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-_LATIN = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+
+def _byte_kinds() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each ASCII byte, and whether two bytes are one letter."""
+    kinds, letters = np.zeros(256, np.uint8), np.zeros(1 << 16, bool)
+    kinds[33:127] = _SIGN
+    for kind, chars in ((_SPACE, b" "), (_BREAK, b"\t\n\v\f\r"), (_LETTER, string.ascii_letters.encode()),
+                        (_DIGIT, string.digits.encode()), (_APOSTROPHE, b"'")):
+        kinds[list(chars)] = kind
+    letters[[int.from_bytes(c.encode(), "big") for c in _OLD_LETTERS]] = True
+    return kinds, letters
+
+
+def _cuts_between() -> np.ndarray:
+    """Whether a token always ends between two bytes, by 8 times the kind of the first plus that of the second."""
+    cuts = np.zeros((8, 8), bool)
+    visible = [_LETTER, _DIGIT, _SIGN, _APOSTROPHE]
+    for a in visible:
+        cuts[a, [_SPACE, _BREAK, *(b for b in visible if b != a)]] = True
+    cuts[_BREAK, visible] = True
+    cuts[_SIGN, _APOSTROPHE] = cuts[_APOSTROPHE, _SIGN] = False
+    cuts[_APOSTROPHE, _LETTER] = False  # as in "it's"
+    return cuts.ravel()
+
+
+_KINDS, _LETTER_PAIRS = _byte_kinds()
+_CUTS = _cuts_between()
+_WORD_STARTS = np.array([a in (_SPACE, _BREAK) and b > _BREAK for a in range(8) for b in range(8)])
+
+
+def piece_ends(data: np.ndarray, ends: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Cut texts where byte-level BPE always starts a new token, so that pieces encode the same on their own.
+
+    ``data`` holds the UTF-8 bytes of all texts, which end at ``ends``; texts
+    marked in ``whole`` stay in one piece. Around characters of unknown kind
+    nothing is cut but a last white space before a visible character.
+    """
+    kinds = _KINDS[data]
+    lead = np.flatnonzero((data >= 0xC3) & (data < 0xE0))
+    lead = lead[_LETTER_PAIRS[(data[lead].astype(np.uint16) << 8) | data[lead + 1]]]
+    kinds[lead] = kinds[lead + 1] = _LETTER
+    pairs = kinds[:-1] * np.uint8(8) + kinds[1:]
+    inner = ends[(ends > 0) & (ends < len(data))]
+    cut = np.zeros(len(data) + 1, bool)  # before each byte, and at the end
+    cut[1:-1] = _CUTS[pairs]
+    pairs[inner - 1] = 0  # the next text does not tell how this one's last white space is read
+    cut[:-2] |= _WORD_STARTS[pairs]
+    for k in np.flatnonzero(whole):
+        cut[(ends[k - 1] if k else 0):ends[k]] = False
+    cut[ends] = True
+    cut[0] = False
+    return np.flatnonzero(cut)
 
 
 def _byte_letters() -> dict[int, str]:
@@ -48,15 +105,10 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _PieceIds(dict):
-    """Ids (as bytes) of a space and the piece after it, encoded on first sight.
-
-    The split pattern of byte-level BPE always starts a new token at a space
-    that a visible character follows, so such pieces encode the same on their
-    own as in their text. Pieces that are empty or start with white space may
-    not; they are refused and the text takes :func:`_encode_spaced`. A token
-    also ends with each run of letters, so what follows a word is looked up
-    apart from it. Latin words are one unit for the split pattern, so they go
-    straight to the library's BPE model, which takes half the time.
+    """Ids (as bytes) of pieces of text, encoded on first sight.
+
+    A word, number or run of signs is one unit for the split pattern, so it
+    goes straight to the library's BPE model, which takes half the time.
     """
 
     LIMIT = 1_000_000
@@ -65,25 +117,15 @@ class _PieceIds(dict):
         super().__init__()
         self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.ids = lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, kind).tobytes()
-        self.after_word = lru_cache(1 << 14)(self.ids)
         self.merge, self.letters = tokenizer.model.tokenize, _byte_letters()
         self.packed = [i.to_bytes(kind.itemsize, "little") for i in range(tokenizer.get_vocab_size())]
 
-    def word(self, word: str) -> bytes:
-        """Ids of a space and a Latin word."""
-        text = f"Ġ{word}" if word.isascii() else f" {word}".encode().decode("latin-1").translate(self.letters)
-        return b"".join([self.packed[t.id] for t in self.merge(text)])
-
     def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace():
-            raise LookupError(piece)
-        word = _LETTERS.match(piece)
-        if word and word[0].isalpha() and word.end() < len(piece):
-            return self[word[0]] + self.after_word(piece[word.end():])
-        if _LATIN.fullmatch(piece):
-            found = self.word(piece)
+        if _ONE_TOKEN.fullmatch(piece):
+            text = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            found = b"".join([self.packed[t.id] for t in self.merge(text)])
         else:
-            found = self.ids(" " + piece)
+            found = self.ids(piece)
         if len(piece) <= 40 and len(self) < self.LIMIT:
             self[piece] = found
         return found
@@ -99,11 +141,6 @@ def _encoder(tokenizer_file: str) -> tuple[_PieceIds, np.dtype]:
     return _PieceIds(tokenizer, kind), kind
 
 
-def _encode_spaced(text: str, pieces: _PieceIds) -> bytes:
-    return b"".join(pieces[u[1:]] if u[:1] == " " and u[1:2].strip() else pieces.ids(u)
-                    for u in _BEFORE_WORD.split(text) if u)
-
-
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned integers of ``id_bytes`` bytes).
 
@@ -112,27 +149,27 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
     """
 
     def setup():
-        pieces, kind = _encoder(tokenizer_file)
+        known, kind = _encoder(tokenizer_file)
         end = np.array([end_id], kind).tobytes()
 
-        def encode(text: str | None) -> bytes:
-            if not text:
-                return end
-            if any(t in text for t in pieces.added):  # they can stand inside a piece or reach over several
-                return pieces.ids(text) + end
-            first, *rest = text.split(" ")
-            try:
-                return b"".join((pieces.ids(first) if first else b"", *map(pieces.__getitem__, rest), end))
-            except LookupError:
-                return _encode_spaced(text, pieces) + end
-
         def run(texts: pa.Array):
-            ids = [encode(t) for t in texts.to_pylist()]
-            return [len(i) // kind.itemsize for i in ids], [kind.itemsize] * len(ids), ids
+            data, at = text_bytes(texts)
+            whole = np.zeros(len(texts), bool)
+            for token in known.added:  # they can stand inside a piece or reach over several
+                whole |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+            ends = piece_ends(data, at[1:], whole)
+            pieces = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.append(0, ends)), pa.py_buffer(data)).dictionary_encode()
+            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+            last = np.searchsorted(ends, at[1:], "right")  # pieces up to the end of each text
+            order = np.insert(pieces.indices.to_numpy(), last, len(distinct))
+            ids = pa.array([*map(known.__getitem__, distinct), end], pa.large_binary()).take(pa.array(order))
+            stops = np.append(0, offsets(ids)[last + np.arange(1, len(last) + 1)])
+            return (np.diff(stops) // kind.itemsize, np.full(len(texts), kind.itemsize),
+                    pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(stops), ids.buffers()[2]]))
 
         return run
 
-    return with_text_columns(docs, "n_tokens long, id_bytes int, ids binary", setup, keep=("doc_id",))
+    return with_text_columns(docs, "n_tokens long, id_bytes int, ids binary", setup, keep=("doc_id",), most=TEXT_SLICE)
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:
@@ -200,16 +237,17 @@ def decode_blocks(states: np.ndarray, lengths: np.ndarray, words: np.ndarray, si
     first = np.concatenate(([0], np.cumsum(freq)[:-1])).astype(np.uint64)
     order = np.argsort(-sizes, kind="stable")
     at, state, ends = (np.cumsum(lengths) - lengths)[order], states[order].copy(), sizes[order]
-    words = np.append(words, np.uint32(0)).astype(np.uint64)
-    table = np.zeros((int(ends[0]) if len(ends) else 0, len(ends)), np.int64)
+    words = np.append(words, np.uint32(0))
+    table = np.zeros((int(ends[0]) if len(ends) else 0, len(ends)), np.uint32)
     for i in range(len(table)):
         n = int(np.searchsorted(-ends, -i, "left"))
         slot = state[:n] & np.uint64((1 << SCALE_BITS) - 1)
-        s = symbols[slot]
-        x = freq[s] * (state[:n] >> BITS) + slot - first[s]
-        low = x < LOW
-        state[:n] = np.where(low, (x << WORD) | words[np.minimum(at[:n], len(words) - 1)], x)
-        at[:n] += low
+        s = symbols.take(slot.view(np.int64))
+        x = freq.take(s) * (state[:n] >> BITS) + slot - first.take(s)
+        low = np.flatnonzero(x < LOW)
+        x[low] = (x[low] << WORD) | words.take(np.minimum(at[low], len(words) - 1))
+        at[low] += 1
+        state[:n] = x
         table[i, :n] = s
     back = np.argsort(order, kind="stable")
     return table.T[back][np.arange(len(table)) < sizes[:, None]]
